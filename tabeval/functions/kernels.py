@@ -26,6 +26,17 @@ _TEMPORAL = (T.TimestampType, T.TimestampNTZType, T.DateType)
 ROWS_PER_BUCKET = 2_000_000
 MAX_BUCKETS = 1024
 SAMPLE_PER_BUCKET = 64
+# Inputs the optimizer estimates below this size are numbered with one window
+# per group and skip the counting and sampling passes.
+SMALL_INPUT_BYTES = 256 * 1024 * 1024
+
+
+def estimated_bytes(df: DataFrame) -> int:
+    """Catalyst's size estimate of the optimized plan (no job is run); huge when unknown."""
+    try:
+        return int(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes().toString())
+    except Exception:
+        return 1 << 62
 
 
 def _literal(value, dtype: T.DataType) -> Column:
@@ -98,9 +109,11 @@ def prefix_sums(
     order = list(order)
     names = list(sums)
     base = df.withColumns({f"_v_{k}": (F.col(v) if isinstance(v, str) else v) for k, v in sums.items()})
-    n = base.count()
-    n_buckets = max(1, min(MAX_BUCKETS, math.ceil(n / rows_per_bucket)))
-    bounds = _bucket_bounds(base, groups + order, n, n_buckets, seed) if n_buckets > 1 else []
+    bounds = []
+    if estimated_bytes(base) > SMALL_INPUT_BYTES:
+        n = base.count()
+        n_buckets = max(1, min(MAX_BUCKETS, math.ceil(n / rows_per_bucket)))
+        bounds = _bucket_bounds(base, groups + order, n, n_buckets, seed) if n_buckets > 1 else []
     if bounds:
         key = F.struct(*[F.col(k) for k in groups + order])
         base = base.withColumn("_bucket", _bucket_expr(key, bounds))

@@ -150,10 +150,10 @@ def leader_history(cycles: DataFrame, flat_band: float = 0.001) -> DataFrame:
     pool = F.flatten(F.collect_list(F.coalesce("_top2", F.array().cast(per_cycle.schema["_top2"].dataType))).over(w))
     cyc = cyc.withColumn("_pool", F.slice(F.array_sort(F.transform(pool, lambda e: F.struct(
         (-e["s"]).alias("ns"), e["fp"].alias("fp"), e["c"].alias("c"), e["s"].alias("s")))), 1, 2))
-    leader = F.element_at("_pool", 1)
-    second = F.when(F.size("_pool") > 1, F.element_at("_pool", 2))
+    leader = F.get("_pool", 0)
+    second = F.when(F.size("_pool") > 1, F.get("_pool", 1))
     cyc = cyc.withColumns({
-        "cycle_best": F.element_at("_top2", 1)["c"],
+        "cycle_best": F.get("_top2", 0)["c"],
         "leader": leader["c"],
         "leader_score": leader["s"],
         "margin": leader["s"] - second["s"],

@@ -206,7 +206,7 @@ def class_weights(df: DataFrame, label: str) -> DataFrame:
     )
 
 
-def rule_score(df: DataFrame, rules: Sequence[tuple[Column, float]], base: float = 0.05, scale: float = 0.9,
+def rule_score(rules: Sequence[tuple[Column, float]], base: float = 0.05, scale: float = 0.9,
                lo: float = 0.05, hi: float = 0.95) -> Column:
     """clip(base + scale · Σ weight·[rule], lo, hi); a NULL rule counts as false."""
     s = sum((F.when(F.coalesce(r, F.lit(False)), F.lit(float(w))).otherwise(F.lit(0.0)) for r, w in rules), F.lit(0.0))

@@ -110,7 +110,7 @@ def merge_findings(findings: DataFrame, cap: int = 8) -> DataFrame:
 
     def step(acc, x):
         dup = F.exists(x["_groups"], lambda g: F.array_contains(acc["used"], g))
-        first_free = F.element_at(F.filter(x["_groups"], lambda g: ~F.array_contains(acc["used"], g)), 1)
+        first_free = F.get(F.filter(x["_groups"], lambda g: ~F.array_contains(acc["used"], g)), 0)
         used = F.when(first_free.isNotNull(), F.concat(acc["used"], F.array(first_free))).otherwise(acc["used"])
         return F.when(dup, acc).otherwise(F.struct(used.alias("used"), F.concat(acc["kept"], F.array(x)).alias("kept")))
 

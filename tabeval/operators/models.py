@@ -79,7 +79,7 @@ def fit_preprocessor(df: DataFrame, numeric: Sequence[str], categorical: Sequenc
     if categorical:
         long = to_long(train.withColumn(split_col, F.lit("train")), [split_col], categorical, value_type="string")
         prep.modes = {r["feature"]: r["mode"] for r in train_modes(long, split_col).collect()}
-        filled = long.withColumn("value", F.coalesce("value", F.element_at(F.create_map(*[
+        filled = long.withColumn("value", F.coalesce("value", F.try_element_at(F.create_map(*[
             x for k, v in prep.modes.items() for x in (F.lit(k), F.lit(v))]), F.col("feature")) if prep.modes else F.col("value")))
         cats = filled.where(F.col("value").isNotNull()).select("feature", "value").distinct().collect()
         vocab: dict[str, list[str]] = {}
@@ -141,7 +141,8 @@ def fit_gbt_classifier(df: DataFrame, label: str, split_col: str = "split", feat
                         subsamplingRate=subsample, seed=seed)
     if early_stop:
         fit_rows = fit_rows.withColumn("_is_val", F.col(split_col) == "validation")
-        gbt.setValidationIndicatorCol("_is_val").setValidationTol(0.001)
+        gbt.setValidationIndicatorCol("_is_val")
+        gbt.set(gbt.validationTol, 0.001)
     return gbt.fit(fit_rows.withColumn(label, F.col(label).cast("double")))
 
 
@@ -195,7 +196,7 @@ def fit_calibrated_svm(df: DataFrame, label: str, key: str, folds: int = 5, spli
         fit_part = train.where(F.col("_fold") != k)
         held = train.where(F.col("_fold") == k)
         svm = LinearSVC(featuresCol=features, labelCol=label, regParam=reg, maxIter=100).fit(fit_part)
-        held_m = svm.transform(held).withColumn("_m", vector_to_array("rawPrediction")[1])
+        held_m = svm.transform(held).withColumn("_m", vector_to_array("rawPrediction")[1]).drop("rawPrediction", "prediction")
         held_m = VectorAssembler(inputCols=["_m"], outputCol="_mv").transform(held_m)
         platt = LogisticRegression(featuresCol="_mv", labelCol=label, regParam=0.0, maxIter=100).fit(held_m)
         all_m = svm.transform(data.select(key, split_col, features, label)).withColumn("_m", vector_to_array("rawPrediction")[1])

@@ -124,12 +124,12 @@ def interval_width(hyperparameters: Column, objective_metric: Column) -> Column:
 
     def width(e):
         b = F.from_json(e["value"], "array<double>")
-        return F.when(F.size(b) == 2, b[1] - b[0])
+        return F.when(F.size(b) == 2, F.get(b, 1) - F.get(b, 0))
 
     widths = F.transform(entries, lambda e: F.struct(e["key"].alias("k"), width(e).alias("w")))
     positive = F.filter(widths, lambda s: s["w"] > 0)
     own = F.filter(positive, lambda s: s["k"] == F.concat(objective_metric, F.lit("_ci_95")))
-    return F.coalesce(F.element_at(own, 1)["w"], F.element_at(positive, 1)["w"])
+    return F.coalesce(F.get(own, 0)["w"], F.get(positive, 0)["w"])
 
 
 def with_widths(ranked: DataFrame) -> DataFrame:
