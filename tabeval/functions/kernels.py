@@ -245,13 +245,13 @@ _POISSON1_CDF = [sum(math.exp(-1.0) / math.factorial(j) for j in range(k + 1)) f
 
 
 def poisson_weight(seed: int | str, replicate: Column, key: Column) -> Column:
-    """Poisson(1) bootstrap weight from a hash of ``seed:replicate:key``.
+    """Poisson(1) bootstrap weight from a 64-bit hash of (seed, replicate, key).
 
     The weight depends only on the row key and the replicate number, so it is
     independent of partitioning and pairs models evaluated on the same rows.
     """
-    h = F.md5(F.concat_ws(":", F.lit(str(seed)), replicate.cast("string"), key.cast("string")))
-    u = F.conv(F.substring(h, 1, 8), 16, 10).cast("double") / F.lit(4294967296.0)
+    h = F.xxhash64(F.lit(str(seed)), replicate.cast("int"), key)
+    u = h.bitwiseAND(F.lit((1 << 53) - 1)).cast("double") / F.lit(float(1 << 53))
     expr = F.lit(12)
     for k in reversed(range(12)):
         expr = F.when(u < F.lit(_POISSON1_CDF[k]), F.lit(k)).otherwise(expr)

@@ -195,10 +195,10 @@ def fit_calibrated_svm(df: DataFrame, label: str, key: str, folds: int = 5, spli
     for k in range(folds):
         fit_part = train.where(F.col("_fold") != k)
         held = train.where(F.col("_fold") == k)
-        svm = LinearSVC(featuresCol=features, labelCol=label, regParam=reg, maxIter=100).fit(fit_part)
+        svm = LinearSVC(featuresCol=features, labelCol=label, regParam=reg, maxIter=50, tol=1e-5).fit(fit_part)
         held_m = svm.transform(held).withColumn("_m", vector_to_array("rawPrediction")[1]).drop("rawPrediction", "prediction")
         held_m = VectorAssembler(inputCols=["_m"], outputCol="_mv").transform(held_m)
-        platt = LogisticRegression(featuresCol="_mv", labelCol=label, regParam=0.0, maxIter=100).fit(held_m)
+        platt = LogisticRegression(featuresCol="_mv", labelCol=label, regParam=0.0, maxIter=50).fit(held_m)
         all_m = svm.transform(data.select(key, split_col, features, label)).withColumn("_m", vector_to_array("rawPrediction")[1])
         all_m = VectorAssembler(inputCols=["_m"], outputCol="_mv").transform(all_m.drop("probability", "prediction"))
         probs = platt.transform(all_m.drop("rawPrediction")).select(key, split_col, vector_to_array("probability")[1].alias(f"_p{k}"))
