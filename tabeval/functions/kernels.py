@@ -26,8 +26,9 @@ _TEMPORAL = (T.TimestampType, T.TimestampNTZType, T.DateType)
 ROWS_PER_BUCKET = 2_000_000
 MAX_BUCKETS = 1024
 SAMPLE_PER_BUCKET = 64
-# Inputs the optimizer estimates below this size are numbered with one window
-# per group and skip the counting and sampling passes.
+# Inputs the optimizer estimates above this size are counted exactly to size
+# the buckets; smaller ones use the plan's estimate and one bucket per
+# shuffle partition.
 SMALL_INPUT_BYTES = 256 * 1024 * 1024
 
 
@@ -109,11 +110,16 @@ def prefix_sums(
     order = list(order)
     names = list(sums)
     base = df.withColumns({f"_v_{k}": (F.col(v) if isinstance(v, str) else v) for k, v in sums.items()})
-    bounds = []
-    if estimated_bytes(base) > SMALL_INPUT_BYTES:
+    size = estimated_bytes(base)
+    if size > SMALL_INPUT_BYTES:
         n = base.count()
         n_buckets = max(1, min(MAX_BUCKETS, math.ceil(n / rows_per_bucket)))
-        bounds = _bucket_bounds(base, groups + order, n, n_buckets, seed) if n_buckets > 1 else []
+    else:
+        # Small input: skip the exact count, estimate rows from the plan and
+        # still cut the order into about one bucket per shuffle partition.
+        n = max(1, size // max(1, base._jdf.schema().defaultSize()))
+        n_buckets = min(MAX_BUCKETS, max(2, int(base.sparkSession.conf.get("spark.sql.shuffle.partitions", "8"))))
+    bounds = _bucket_bounds(base, groups + order, n, n_buckets, seed) if n_buckets > 1 else []
     if bounds:
         key = F.struct(*[F.col(k) for k in groups + order])
         base = base.withColumn("_bucket", _bucket_expr(key, bounds))
