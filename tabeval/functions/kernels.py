@@ -35,7 +35,8 @@ SMALL_INPUT_BYTES = 256 * 1024 * 1024
 def estimated_bytes(df: DataFrame) -> int:
     """Catalyst's size estimate of the optimized plan (no job is run); huge when unknown."""
     try:
-        return int(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes().toString())
+        size = df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+        return int(size if isinstance(size, int) else size.toString())
     except Exception:
         return 1 << 62
 
@@ -111,14 +112,15 @@ def prefix_sums(
     names = list(sums)
     base = df.withColumns({f"_v_{k}": (F.col(v) if isinstance(v, str) else v) for k, v in sums.items()})
     size = estimated_bytes(base)
+    parallel = max(2, int(base.sparkSession.conf.get("spark.sql.shuffle.partitions", "8")))
     if size > SMALL_INPUT_BYTES:
         n = base.count()
-        n_buckets = max(1, min(MAX_BUCKETS, math.ceil(n / rows_per_bucket)))
     else:
-        # Small input: skip the exact count, estimate rows from the plan and
-        # still cut the order into about one bucket per shuffle partition.
+        # Small input: skip the exact count and take the row count from the
+        # plan's size estimate; it only sets the sample fraction.
         n = max(1, size // max(1, base._jdf.schema().defaultSize()))
-        n_buckets = min(MAX_BUCKETS, max(2, int(base.sparkSession.conf.get("spark.sql.shuffle.partitions", "8"))))
+    # At least one bucket per shuffle partition, more when buckets would be large.
+    n_buckets = min(MAX_BUCKETS, max(parallel, math.ceil(n / rows_per_bucket)))
     bounds = _bucket_bounds(base, groups + order, n, n_buckets, seed) if n_buckets > 1 else []
     if bounds:
         key = F.struct(*[F.col(k) for k in groups + order])
@@ -130,7 +132,7 @@ def prefix_sums(
     w = Window.partitionBy(*groups, "_bucket").orderBy(*order).rowsBetween(*frame)
     out = base.withColumns({f"_in_{k}": F.coalesce(F.sum(f"_v_{k}").over(w), F.lit(0)) for k in names})
     if bounds:
-        totals = out.groupBy(*groups, "_bucket").agg(*[F.sum(f"_v_{k}").alias(f"_t_{k}") for k in names])
+        totals = base.groupBy(*groups, "_bucket").agg(*[F.sum(f"_v_{k}").alias(f"_t_{k}") for k in names])
         wt = Window.partitionBy(*groups).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
         offsets = totals.select(
             *groups, "_bucket", *[F.coalesce(F.sum(f"_t_{k}").over(wt), F.lit(0)).alias(f"_o_{k}") for k in names]
