@@ -11,8 +11,10 @@ with distributed tree aggregation.
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
+from typing import TypeVar
 
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import (
@@ -28,6 +30,8 @@ from tabeval.functions.columns import finite
 from tabeval.functions.kernels import exact_quantiles, scalar_row
 from tabeval.operators.transforms import to_long, train_modes
 
+T = TypeVar("T")
+
 
 @dataclass
 class Preprocessor:
@@ -142,7 +146,7 @@ def fit_gbt_classifier(df: DataFrame, label: str, split_col: str = "split", feat
     if early_stop:
         fit_rows = fit_rows.withColumn("_is_val", F.col(split_col) == "validation")
         gbt.setValidationIndicatorCol("_is_val")
-        gbt.set(gbt.validationTol, 0.001)
+        gbt.set(gbt.validationTol, 0.0)
     return gbt.fit(fit_rows.withColumn(label, F.col(label).cast("double")))
 
 
@@ -176,6 +180,20 @@ def fit_gaussian_nb(df: DataFrame, label: str, split_col: str = "split", feature
     return NaiveBayes(featuresCol=features, labelCol=label, modelType="gaussian").fit(train)
 
 
+def run_concurrently(fits: Sequence[Callable[[], T]], workers: int = 8) -> list[T]:
+    """Run independent fits as concurrent Spark jobs and return their results in order.
+
+    Small fits spend most of their time in per-iteration job overhead; running
+    folds, grid points or architectures side by side keeps the cluster busy,
+    as ``CrossValidator(parallelism=...)`` does. Results do not depend on the
+    order in which jobs finish.
+    """
+    if len(fits) <= 1:
+        return [f() for f in fits]
+    with ThreadPoolExecutor(max_workers=min(workers, len(fits))) as pool:
+        return list(pool.map(lambda f: f(), fits))
+
+
 def fold_of(key: Column, folds: int, seed: int = 3) -> Column:
     """Deterministic fold number from a hash of the key."""
     return F.pmod(F.xxhash64(F.lit(seed), key), F.lit(folds)).cast("int")
@@ -191,18 +209,23 @@ def fit_calibrated_svm(df: DataFrame, label: str, key: str, folds: int = 5, spli
     """
     data = df.withColumn("_fold", fold_of(F.col(key), folds)).withColumn(label, F.col(label).cast("double"))
     train = data.where(F.col(split_col) == "train")
-    scored = None
-    for k in range(folds):
+
+    def fit_fold(k: int):
         fit_part = train.where(F.col("_fold") != k)
         held = train.where(F.col("_fold") == k)
         svm = LinearSVC(featuresCol=features, labelCol=label, regParam=reg, maxIter=50, tol=1e-5).fit(fit_part)
         held_m = svm.transform(held).withColumn("_m", vector_to_array("rawPrediction")[1]).drop("rawPrediction", "prediction")
         held_m = VectorAssembler(inputCols=["_m"], outputCol="_mv").transform(held_m)
         platt = LogisticRegression(featuresCol="_mv", labelCol=label, regParam=0.0, maxIter=50).fit(held_m)
-        all_m = svm.transform(data.select(key, split_col, features, label)).withColumn("_m", vector_to_array("rawPrediction")[1])
-        all_m = VectorAssembler(inputCols=["_m"], outputCol="_mv").transform(all_m.drop("probability", "prediction"))
-        probs = platt.transform(all_m.drop("rawPrediction")).select(key, split_col, vector_to_array("probability")[1].alias(f"_p{k}"))
-        scored = probs if scored is None else scored.join(probs, [key, split_col])
+        return svm, float(platt.coefficients[0]), float(platt.intercept)
+
+    scored = data.select(key, split_col, features)
+    for k, (svm, a, c) in enumerate(run_concurrently([lambda k=k: fit_fold(k) for k in range(folds)])):
+        # Every fold model scores the same rows in one narrow projection: no join between folds.
+        svm.setRawPredictionCol(f"_r{k}").setPredictionCol(f"_y{k}")
+        margin = vector_to_array(F.col(f"_r{k}"))[1]
+        scored = svm.transform(scored).withColumn(f"_p{k}", 1.0 / (1.0 + F.exp(-(F.lit(a) * margin + F.lit(c)))))
+        scored = scored.drop(f"_r{k}", f"_y{k}")
     avg = sum((F.col(f"_p{k}") for k in range(folds)), F.lit(0.0)) / folds
     return scored.select(key, split_col, avg.alias("probability"))
 
@@ -267,5 +290,5 @@ def fit_mlp(df: DataFrame, label: str, hidden: Sequence[int], n_inputs: int, spl
 __all__ = [
     "Preprocessor", "fit_preprocessor", "with_features", "positive_probability", "fit_logistic", "fit_ridge",
     "fit_gbt_classifier", "fit_gbt_regressor", "fit_tweedie", "fit_random_forest", "fit_gaussian_nb", "fit_calibrated_svm",
-    "random_fourier_features", "fit_mlp", "fold_of", "Pipeline",
+    "random_fourier_features", "fit_mlp", "fold_of", "run_concurrently", "Pipeline",
 ]

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from tabeval.operators.splits import time_split
 from tabeval.sources.snapshots import RAW_COLUMNS, clean_snapshots
-from tabeval.sources.tables import read_table
+from tabeval.sources.tables import read_table, write_sized
 
 TIME_COL = "snapshot_date"
 KEY = "row_id"
@@ -40,9 +40,15 @@ def clean(spark: SparkSession, root: str) -> DataFrame:
 
 
 def labelled_split(spark: SparkSession, root: str) -> DataFrame:
-    """Labelled cleaned snapshots with ``position`` and ``split`` in (snapshot_date, row_id) order."""
+    """Labelled cleaned snapshots with ``position`` and ``split`` in (snapshot_date, row_id) order.
+
+    The split is written once under the shared output folder and read back:
+    reports make several passes over it (fitted statistics, then the
+    transform), and each pass then reads files with the split filter pushed
+    into the scan instead of repeating copy removal and the ordering.
+    """
     c = clean(spark, root).where(F.col("is_labelled"))
-    return time_split(c, TIME_COL, KEY)
+    return write_sized(spark, time_split(c, TIME_COL, KEY), "labelled_split")
 
 
 def split_keys(spark: SparkSession, root: str) -> DataFrame:

@@ -18,7 +18,7 @@ from tabeval.operators import models as md
 from tabeval.operators import splits as sp
 from tabeval.operators.features import rule_score as rule_expr
 from tabeval.plans.data import CATEGORICAL_FEATURES, KEY, LABEL, REVENUE, SCALED_FEATURES, TIME_COL, clean, labelled_split
-from tabeval.sources.tables import run_folder
+from tabeval.sources.tables import run_folder, write_sized
 
 MLP_ARCHITECTURES = {"mlp_shallow": (32,), "mlp_wide": (64, 32), "mlp_deep": (128, 64)}
 GRID = (
@@ -48,8 +48,8 @@ def _write(spark: SparkSession, df: DataFrame, job: str) -> DataFrame:
 def _frame(spark: SparkSession, data_dir: str, scale: bool = True, extra_numeric=()):
     lab = labelled_split(spark, data_dir)
     prep = md.fit_preprocessor(lab, list(SCALED_FEATURES) + list(extra_numeric), CATEGORICAL_FEATURES, scale=scale)
-    frame = md.with_features(lab, prep).select(KEY, "split", TIME_COL, LABEL, REVENUE, "contract_value_t0", "features").persist()
-    return frame, prep
+    frame = md.with_features(lab, prep).select(KEY, "split", TIME_COL, LABEL, REVENUE, "contract_value_t0", "features")
+    return write_sized(spark, frame, "model_frame").persist(), prep
 
 
 def _prob(model, df: DataFrame) -> DataFrame:
@@ -170,11 +170,13 @@ def fit_rbf_svm(spark: SparkSession, data_dir: str, components: int = 100) -> Da
     """Kernel SVM through random Fourier features of the scaled inputs, then per-fold Platt calibration."""
     lab = labelled_split(spark, data_dir).where(F.col("split") != "test")
     prep = md.fit_preprocessor(lab, SCALED_FEATURES, CATEGORICAL_FEATURES)
-    wide = lab.withColumns(prep.columns())
+    # The prepared inputs are written first, so each random feature is a short expression over plain columns.
+    wide = write_sized(spark, lab.withColumns(prep.columns()).select(KEY, "split", LABEL, *prep.output_columns), "rbf_inputs")
     rff, cols = md.random_fourier_features(wide, prep.output_columns, n_components=components)
     from pyspark.ml.feature import VectorAssembler
 
-    frame = VectorAssembler(inputCols=cols, outputCol="features").transform(rff).select(KEY, "split", LABEL, "features").persist()
+    frame = VectorAssembler(inputCols=cols, outputCol="features").transform(rff).select(KEY, "split", LABEL, "features")
+    frame = write_sized(spark, frame, "model_frame").persist()
     out = _write(spark, md.fit_calibrated_svm(frame, LABEL, KEY), "fit_rbf_svm")
     frame.unpersist()
     return out
@@ -190,8 +192,8 @@ def fit_mlp(spark: SparkSession, data_dir: str) -> DataFrame:
     frame, prep = _frame(spark, data_dir)
     n_in = len(prep.output_columns)
     rows = []
-    for name, hidden in MLP_ARCHITECTURES.items():
-        model, best_auc, epochs = md.fit_mlp(frame, LABEL, hidden, n_in)
+    fits = md.run_concurrently([lambda h=hidden: md.fit_mlp(frame, LABEL, h, n_in) for hidden in MLP_ARCHITECTURES.values()])
+    for name, (model, best_auc, epochs) in zip(MLP_ARCHITECTURES, fits):
         scored = _prob(model, frame.where(F.col("split") != "test"))
         auc = _split_auc(scored, frame, name).withColumns({"best_validation_auc": F.lit(best_auc), "epochs": F.lit(epochs)})
         rows.append(auc)
@@ -207,12 +209,15 @@ def grid_select(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit each boosted-tree configuration on train; the best validation AUC wins, the first on ties."""
     frame, _ = _frame(spark, data_dir, scale=False)
     val = frame.where(F.col("split") == "validation")
-    results = []
-    for order, cfg in enumerate(GRID):
+
+    def fit_one(cfg):
         model = md.fit_gbt_classifier(frame, LABEL, max_iter=cfg["max_iter"], max_depth=cfg["max_depth"], step=cfg["step"],
                                       early_stop=False)
         auc = _split_auc(_prob(model, val), frame, cfg["config"]).collect()[0]["auc"]
-        results.append((order, cfg["config"], float(auc) if auc is not None else None))
+        return float(auc) if auc is not None else None
+
+    aucs = md.run_concurrently([lambda c=cfg: fit_one(c) for cfg in GRID])
+    results = [(order, cfg["config"], auc) for order, (cfg, auc) in enumerate(zip(GRID, aucs))]
     best = max((r for r in results if r[2] is not None), key=lambda r: (r[2], -r[0]), default=None)
     rows = [(o, c, a, best is not None and o == best[0]) for o, c, a in results]
     frame.unpersist()
@@ -276,8 +281,10 @@ def evaluate_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
     seen = frame.where(F.col("split") != "test")
     rate = seen.where(F.col("split") == "train").agg(F.avg(F.col(LABEL).cast("double"))).collect()[0][0]
     base = seen.select(KEY, "split", F.lit(rate).alias("probability"), F.lit("majority_baseline").alias("candidate_id"))
-    logit = _prob(md.fit_logistic(seen, LABEL), seen).withColumn("candidate_id", F.lit("logistic"))
-    trees = _prob(md.fit_gbt_classifier(seen, LABEL, early_stop=False, max_iter=40), seen).withColumn("candidate_id", F.lit("boosted_trees"))
+    logit_model, tree_model = md.run_concurrently([lambda: md.fit_logistic(seen, LABEL),
+                                                   lambda: md.fit_gbt_classifier(seen, LABEL, early_stop=False, max_iter=40)])
+    logit = _prob(logit_model, seen).withColumn("candidate_id", F.lit("logistic"))
+    trees = _prob(tree_model, seen).withColumn("candidate_id", F.lit("boosted_trees"))
     scores = base.unionByName(logit).unionByName(trees)
     folder = run_folder(spark, "evaluate_candidates")
     scores.write.partitionBy("candidate_id").parquet(f"{folder}/scores")

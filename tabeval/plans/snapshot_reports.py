@@ -223,20 +223,22 @@ def category_slices(spark: SparkSession, data_dir: str) -> DataFrame:
     return prof.category_slices(val, SLICE_COLUMNS, LABEL)
 
 
-def _ranked_features(spark, data_dir, top):
-    rows = target_correlation(spark, data_dir).orderBy("rank").limit(top).collect()
+def _ranked_features(lab: DataFrame, top: int):
+    train = lab.where(F.col("split") == "train")
+    rows = prof.target_correlation(train, PROFILED_FEATURES, LABEL).orderBy("rank").limit(top).collect()
     return [(r["feature"], r["abs_corr"]) for r in rows]
 
 
 def quantile_slices(spark: SparkSession, data_dir: str) -> DataFrame:
-    top = [f for f, _ in _ranked_features(spark, data_dir, 2)]
-    val = labelled_split(spark, data_dir).where(F.col("split") == "validation")
-    return prof.quantile_slices(val, top, LABEL)
+    lab = labelled_split(spark, data_dir)
+    top = [f for f, _ in _ranked_features(lab, 2)]
+    return prof.quantile_slices(lab.where(F.col("split") == "validation"), top, LABEL)
 
 
 def interaction_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
-    ranked = _ranked_features(spark, data_dir, 6)
-    return prof.interaction_candidates(_train(spark, data_dir), ranked, LABEL)
+    lab = labelled_split(spark, data_dir)
+    ranked = _ranked_features(lab, 6)
+    return prof.interaction_candidates(lab.where(F.col("split") == "train"), ranked, LABEL)
 
 
 def univariate_auc(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -260,10 +262,14 @@ def stability_flags(spark: SparkSession, data_dir: str) -> DataFrame:
 def feature_shortlist(spark: SparkSession, data_dir: str, top: int = 30) -> DataFrame:
     """Non-constant features ranked by univariate AUC, best of each rank-correlation cluster, top 30."""
     order = {f: i for i, f in enumerate(PROFILED_FEATURES)}
-    profile = feature_profile(spark, data_dir).where(~F.col("constant") & ~F.col("near_constant")).select("feature")
-    auc = univariate_auc(spark, data_dir).join(profile, "feature")
-    clusters = cluster_features(spark, data_dir)
-    flags = stability_flags(spark, data_dir).select("feature", "flag")
+    lab = labelled_split(spark, data_dir)
+    train = lab.where(F.col("split") == "train")
+    profile = prof.feature_profile(train, [c for c in RAW if c != KEY])
+    profile = profile.where(~F.col("constant") & ~F.col("near_constant")).select("feature")
+    auc = prof.univariate_auc(train, PROFILED_FEATURES, LABEL).join(profile, "feature")
+    clusters = prof.cluster_features(prof.spearman_matrix(train, PROFILED_FEATURES), PROFILED_FEATURES)
+    periods = lab.where(F.col("split").isin("train", "validation")).withColumn("period", sp.year_period(TIME_COL))
+    flags = prof.stability_flags(periods, PROFILED_FEATURES, LABEL).select("feature", "flag")
     order_df = spark.createDataFrame(list(order.items()), "feature string, _ord int")
     j = auc.join(clusters, "feature", "left").join(flags, "feature", "left").join(order_df, "feature")
     from pyspark.sql import Window

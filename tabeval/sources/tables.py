@@ -130,3 +130,27 @@ def output_root(spark: SparkSession) -> str:
 def run_folder(spark: SparkSession, job: str) -> str:
     """A new, unique folder for one run of ``job`` under the output root."""
     return os.path.join(output_root(spark), job, uuid.uuid4().hex)
+
+
+# Bytes of written data one partition of an iterative fit should read.
+FIT_PARTITION_BYTES = 128 * 1024 * 1024
+
+
+def write_sized(spark: SparkSession, df: DataFrame, job: str, partition_bytes: int = FIT_PARTITION_BYTES) -> DataFrame:
+    """Write ``df`` to a new folder under the output root and read it back in partitions of about ``partition_bytes``.
+
+    The written copy cuts the lineage (a lost executor re-reads files instead
+    of recomputing splits and fitted transforms). Iterative fits run one job
+    per iteration, so the read-back copy is coalesced to as many partitions
+    as its size needs: tiny inputs become one partition, large ones keep the
+    file scan's own split. The size comes from the file listing, not a job.
+    """
+    from tabeval.functions.kernels import estimated_bytes
+
+    path = run_folder(spark, job)
+    df.write.parquet(path)
+    back = spark.read.parquet(path)
+    parts = max(1, -(-estimated_bytes(back) // partition_bytes))
+    if parts < back.rdd.getNumPartitions():
+        back = back.coalesce(parts)
+    return back
