@@ -136,9 +136,10 @@ def process_signals(spark: SparkSession, data_dir: str) -> DataFrame:
     return missing.unionByName(thin)
 
 
-def _review(spark, data_dir) -> DataFrame:
+def _review(spark, data_dir, lab: DataFrame | None = None) -> DataFrame:
     r = ranked(spark, data_dir)
-    return fi.review_findings(snapr.row_overlap(spark, data_dir), snapr.split_reliability(spark, data_dir),
+    lab = lab if lab is not None else labelled_split(spark, data_dir)
+    return fi.review_findings(snapr.row_overlap(spark, data_dir, lab), snapr.split_reliability(spark, data_dir, lab),
                               rs.instability_concern(r), rs.metric_fit_concern(r))
 
 
@@ -148,9 +149,10 @@ def evaluation_review(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def diagnostic_findings(spark: SparkSession, data_dir: str) -> DataFrame:
-    return fi.diagnostic_findings(snapr.feature_drift(spark, data_dir), snapr.missingness(spark, data_dir),
-                                  snapr.category_slices(spark, data_dir), snapr.interaction_candidates(spark, data_dir),
-                                  _review(spark, data_dir))
+    lab = labelled_split(spark, data_dir)
+    return fi.diagnostic_findings(snapr.feature_drift(spark, data_dir, lab), snapr.missingness(spark, data_dir, lab),
+                                  snapr.category_slices(spark, data_dir, lab), snapr.interaction_candidates(spark, data_dir, lab),
+                                  _review(spark, data_dir, lab))
 
 
 def merge_findings(spark: SparkSession, data_dir: str) -> DataFrame:

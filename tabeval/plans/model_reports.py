@@ -260,14 +260,17 @@ def select_then_refit(spark: SparkSession, data_dir: str) -> DataFrame:
     c = clean(spark, data_dir).where("is_labelled").withColumn("period", sp.year_period(TIME_COL))
     periods = sp.period_split(c, "period", {"train": ["2023"], "validation": ["2024"], "development": ["2023", "2024"],
                                             "test": ["2025"]})
-    results = []
-    for fit_split, eval_split in (("train", "validation"), ("development", "test")):
+    periods = write_sized(spark, periods, "period_split")
+
+    def fit_and_score(fit_split: str, eval_split: str) -> DataFrame:
         prep = md.fit_preprocessor(periods, SCALED_FEATURES, CATEGORICAL_FEATURES, fit_split=fit_split)
         sub = md.with_features(periods.where(F.col("split").isin(fit_split, eval_split)), prep)
         sub = sub.withColumn("split", F.when(F.col("split") == fit_split, "train").otherwise(F.col("split")))
         model = md.fit_logistic(sub, LABEL)
         scored = _prob(model, sub.where(F.col("split") == eval_split))
-        results.append(_split_auc(scored, sub, "logistic").withColumn("fitted_on", F.lit(fit_split)))
+        return _split_auc(scored, sub, "logistic").withColumn("fitted_on", F.lit(fit_split))
+
+    results = md.run_concurrently([lambda: fit_and_score("train", "validation"), lambda: fit_and_score("development", "test")])
     return results[0].unionByName(results[1]).select("fitted_on", "split", "rows", "positives", "auc")
 
 

@@ -193,8 +193,13 @@ def split_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return prof.split_profile(labelled_split(spark, data_dir), RAW, TIME_COL, LABEL, REVENUE)
 
 
-def missingness(spark: SparkSession, data_dir: str) -> DataFrame:
-    return prof.missingness(labelled_split(spark, data_dir), RAW)
+def _split_or(spark: SparkSession, data_dir: str, lab: DataFrame | None) -> DataFrame:
+    """The given labelled split, or the one written from ``data_dir``; jobs combining reports share one."""
+    return lab if lab is not None else labelled_split(spark, data_dir)
+
+
+def missingness(spark: SparkSession, data_dir: str, lab: DataFrame | None = None) -> DataFrame:
+    return prof.missingness(_split_or(spark, data_dir, lab), RAW)
 
 
 def feature_profile(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -206,8 +211,8 @@ def target_shift(spark: SparkSession, data_dir: str) -> DataFrame:
     return prof.target_shift(labelled_split(spark, data_dir), [LABEL, REVENUE])
 
 
-def feature_drift(spark: SparkSession, data_dir: str) -> DataFrame:
-    return prof.feature_drift(labelled_split(spark, data_dir), PROFILED_FEATURES)
+def feature_drift(spark: SparkSession, data_dir: str, lab: DataFrame | None = None) -> DataFrame:
+    return prof.feature_drift(_split_or(spark, data_dir, lab), PROFILED_FEATURES)
 
 
 def _train(spark, data_dir):
@@ -218,8 +223,8 @@ def target_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
     return prof.target_correlation(_train(spark, data_dir), PROFILED_FEATURES, LABEL)
 
 
-def category_slices(spark: SparkSession, data_dir: str) -> DataFrame:
-    val = labelled_split(spark, data_dir).where(F.col("split") == "validation")
+def category_slices(spark: SparkSession, data_dir: str, lab: DataFrame | None = None) -> DataFrame:
+    val = _split_or(spark, data_dir, lab).where(F.col("split") == "validation")
     return prof.category_slices(val, SLICE_COLUMNS, LABEL)
 
 
@@ -235,8 +240,8 @@ def quantile_slices(spark: SparkSession, data_dir: str) -> DataFrame:
     return prof.quantile_slices(lab.where(F.col("split") == "validation"), top, LABEL)
 
 
-def interaction_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
-    lab = labelled_split(spark, data_dir)
+def interaction_candidates(spark: SparkSession, data_dir: str, lab: DataFrame | None = None) -> DataFrame:
+    lab = _split_or(spark, data_dir, lab)
     ranked = _ranked_features(lab, 6)
     return prof.interaction_candidates(lab.where(F.col("split") == "train"), ranked, LABEL)
 
@@ -281,16 +286,16 @@ def feature_shortlist(spark: SparkSession, data_dir: str, top: int = 30) -> Data
     return ranked.select("rank", "feature", "auc", "cluster_id", "flag")
 
 
-def row_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
-    splits = labelled_split(spark, data_dir).select(KEY, "split")
+def row_overlap(spark: SparkSession, data_dir: str, lab: DataFrame | None = None) -> DataFrame:
+    splits = _split_or(spark, data_dir, lab).select(KEY, "split")
     raw = raw_snapshots(spark, data_dir).join(splits, KEY)
     compare = [c for c in RAW if c not in OVERLAP_EXCLUDED]
     return prof.row_overlap(raw, compare)
 
 
-def split_reliability(spark: SparkSession, data_dir: str) -> DataFrame:
+def split_reliability(spark: SparkSession, data_dir: str, lab: DataFrame | None = None) -> DataFrame:
     """Concerns from target shift and top drift, all carrying 90 + the worst severity."""
-    lab = labelled_split(spark, data_dir)
+    lab = _split_or(spark, data_dir, lab)
     shift = prof.target_shift(lab, [LABEL, REVENUE])
     train_std = lab.where(F.col("split") == "train").agg(F.stddev_pop(REVENUE)).collect()[0][0] or 0.0
     rate = shift.where((F.col("target") == LABEL) & (F.abs("shift") >= 0.05)).select(
