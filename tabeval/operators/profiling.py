@@ -246,10 +246,15 @@ def spearman_matrix(df: DataFrame, features: Sequence[str]) -> DataFrame:
     long = wide.select(F.explode(F.array(*stacks)).alias("p")).select("p.*")
     long = long.where(F.col("x").isNotNull() & F.col("y").isNotNull())
 
+    # Both sides of every pair are ranked in one pass of the running-count kernel.
+    sides = long.select("a", "b", F.lit("x").alias("side"), F.col("x").alias("v")).unionByName(
+        long.select("a", "b", F.lit("y").alias("side"), F.col("y").alias("v")))
+    counts = sides.groupBy("a", "b", "side", "v").agg(F.count(F.lit(1)).alias("_c"))
+    cum = prefix_sums(counts, ["v"], {"_below": "_c"}, groups=["a", "b", "side"])
+    mid = cum.select("a", "b", "side", "v", (F.col("_below") + (F.col("_c") + 1) / 2.0).alias("r"))
+
     def midranks(side: str) -> DataFrame:
-        c = long.groupBy("a", "b", side).agg(F.count(F.lit(1)).alias("_c"))
-        cum = prefix_sums(c, [side], {"_below": "_c"}, groups=["a", "b"])
-        return cum.select("a", "b", side, (F.col("_below") + (F.col("_c") + 1) / 2.0).alias(f"r{side}"))
+        return mid.where(F.col("side") == side).select("a", "b", F.col("v").alias(side), F.col("r").alias(f"r{side}"))
 
     ranked = long.join(midranks("x"), ["a", "b", "x"]).join(midranks("y"), ["a", "b", "y"])
     rho = ranked.groupBy("a", "b").agg(F.coalesce(F.abs(pearson(F.col("rx"), F.col("ry"))), F.lit(0.0)).alias("rho"))

@@ -39,16 +39,18 @@ def clean(spark: SparkSession, root: str) -> DataFrame:
     return clean_snapshots(raw_snapshots(spark, root))[0]
 
 
-def labelled_split(spark: SparkSession, root: str) -> DataFrame:
+def labelled_split(spark: SparkSession, root: str, written: bool = True) -> DataFrame:
     """Labelled cleaned snapshots with ``position`` and ``split`` in (snapshot_date, row_id) order.
 
     The split is written once under the shared output folder and read back:
     reports make several passes over it (fitted statistics, then the
     transform), and each pass then reads files with the split filter pushed
-    into the scan instead of repeating copy removal and the ordering.
+    into the scan instead of repeating copy removal and the ordering. A
+    single-pass job passes ``written=False`` and gets the plan itself.
     """
     c = clean(spark, root).where(F.col("is_labelled"))
-    return write_sized(spark, time_split(c, TIME_COL, KEY), "labelled_split")
+    split = time_split(c, TIME_COL, KEY)
+    return write_sized(spark, split, "labelled_split") if written else split
 
 
 def split_keys(spark: SparkSession, root: str) -> DataFrame:

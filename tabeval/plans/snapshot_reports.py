@@ -71,7 +71,7 @@ def as_of_snapshot_view(spark: SparkSession, data_dir: str, as_of: dt.datetime =
 
 
 def time_split(spark: SparkSession, data_dir: str) -> DataFrame:
-    return labelled_split(spark, data_dir).select(KEY, TIME_COL, "position", "split")
+    return labelled_split(spark, data_dir, written=False).select(KEY, TIME_COL, "position", "split")
 
 
 def boundary_split(spark: SparkSession, data_dir: str) -> DataFrame:
