@@ -69,12 +69,13 @@ def _bucket_bounds(df: DataFrame, keys: Sequence[str], n: int, n_buckets: int, s
         return []
 
     def sort_key(row):
+        # Spark's ascending order: NULL first, strings by UTF-8 bytes.
         out = []
         for k in keys:
             v = row[k]
             if isinstance(v, str):
                 v = v.encode("utf-8")
-            out.append(v)
+            out.append((False, 0) if v is None else (True, v))
         return tuple(out)
 
     rows = sorted(sample, key=sort_key)

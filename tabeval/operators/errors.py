@@ -99,7 +99,9 @@ def residual_signal(scored: DataFrame, by: Sequence[str], flag: str, min_band: i
 
 
 def temporal_errors(scored: DataFrame, by: Sequence[str], time_col: str, key: str = "row_id", threshold: float = 0.5) -> DataFrame:
-    pos = ordered_position(scored, [time_col, key], groups=by, name="_pos")
+    # Rows without a time sort after all dated rows.
+    flagged = scored.withColumn("_undated", F.col(time_col).isNull())
+    pos = ordered_position(flagged, ["_undated", time_col, key], groups=by, name="_pos")
     sizes = scored.groupBy(*by).agg(F.count(F.lit(1)).alias("_n"))
     pos = pos.join(sizes, list(by)).withColumn("half", F.when(F.col("_pos") < F.floor(F.col("_n") / 2), "early").otherwise("late"))
     wrong = ((F.col("score") >= threshold) != (F.col("label") == 1)).cast("double")

@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 
 from tabeval.functions.columns import finite
 from tabeval.functions.kernels import exact_quantiles, scalar_row
-from tabeval.operators.transforms import to_long, train_modes
+from tabeval.operators.transforms import to_long
 
 T = TypeVar("T")
 
@@ -81,15 +81,17 @@ def fit_preprocessor(df: DataFrame, numeric: Sequence[str], categorical: Sequenc
             s = stats[f"s{i}"]
             prep.stds[c] = s if s and s > 0 and not math.isnan(s) else 1.0
     if categorical:
-        long = to_long(train.withColumn(split_col, F.lit("train")), [split_col], categorical, value_type="string")
-        prep.modes = {r["feature"]: r["mode"] for r in train_modes(long, split_col).collect()}
-        filled = long.withColumn("value", F.coalesce("value", F.try_element_at(F.create_map(*[
-            x for k, v in prep.modes.items() for x in (F.lit(k), F.lit(v))]), F.col("feature")) if prep.modes else F.col("value")))
-        cats = filled.where(F.col("value").isNotNull()).select("feature", "value").distinct().collect()
-        vocab: dict[str, list[str]] = {}
-        for r in cats:
-            vocab.setdefault(r["feature"], []).append(r["value"])
-        prep.vocab = {k: sorted(v, key=lambda s: s.encode("utf-8")) for k, v in vocab.items()}
+        # One table of (feature, value, count) gives both the mode (most frequent, smallest on
+        # ties) and the sorted vocabulary; it has one row per train category.
+        long = to_long(train, [], categorical, value_type="string")
+        counts = long.where(F.col("value").isNotNull()).groupBy("feature", "value").count().collect()
+        by_feature: dict[str, list[tuple[str, int]]] = {}
+        for r in counts:
+            by_feature.setdefault(r["feature"], []).append((r["value"], r["count"]))
+        for c in categorical:
+            seen = by_feature.get(c, [])
+            prep.modes[c] = min(seen, key=lambda vc: (-vc[1], vc[0].encode("utf-8")))[0] if seen else None
+            prep.vocab[c] = sorted((v for v, _ in seen), key=lambda v: v.encode("utf-8"))
     return prep
 
 
