@@ -9,7 +9,7 @@ def sigmoid(z: np.ndarray) -> np.ndarray:
     return 1 / (1 + np.exp(-np.clip(z, -35, 35)))
 
 
-def fit_logistic(x: np.ndarray, y: np.ndarray, l2: float = 1.0, steps: int = 12) -> np.ndarray:
+def fit_logistic(x: np.ndarray, y: np.ndarray, l2: float = 0.1, steps: int = 12) -> np.ndarray:
     """Weights of a logistic regression by Newton steps, the intercept last; ``y`` may hold probabilities.
 
     With one class only, or no rows, the weights are 0 and the intercept gives the share of that class.
