@@ -12,11 +12,11 @@ def sigmoid(z: np.ndarray) -> np.ndarray:
 def fit_logistic(x: np.ndarray, y: np.ndarray, l2: float = 0.1, steps: int = 12) -> np.ndarray:
     """Weights of a logistic regression by Newton steps, the intercept last; ``y`` may hold probabilities.
 
-    With one class only, or no rows, the weights are 0 and the intercept gives the share of that class.
+    With one class only the weights are 0 and the intercept gives about its share, and less than a half without rows.
     """
     weights = np.zeros(x.shape[1] + 1)
     if not len(y) or y.min() == y.max():
-        share = (y.sum() + 0.5) / (len(y) + 1) if len(y) else 0.5
+        share = (y.sum() + 0.5) / (len(y) + 2)
         weights[-1] = np.log(share / (1 - share))
         return weights
     x = np.hstack([x, np.ones((len(x), 1), x.dtype)])
