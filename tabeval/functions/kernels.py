@@ -26,11 +26,6 @@ _TEMPORAL = (T.TimestampType, T.TimestampNTZType, T.DateType)
 ROWS_PER_BUCKET = 2_000_000
 MAX_BUCKETS = 1024
 SAMPLE_PER_BUCKET = 64
-# Inputs the optimizer estimates above this size are counted exactly to size
-# the buckets; smaller ones use the plan's estimate and one bucket per
-# shuffle partition.
-SMALL_INPUT_BYTES = 256 * 1024 * 1024
-
 
 def estimated_bytes(df: DataFrame) -> int:
     """Catalyst's size estimate of the optimized plan (no job is run); huge when unknown."""
@@ -64,7 +59,7 @@ def _bucket_bounds(df: DataFrame, keys: Sequence[str], n: int, n_buckets: int, s
     fields = {f.name: f.dataType for f in df.schema.fields}
     frac = min(1.0, n_buckets * SAMPLE_PER_BUCKET / max(n, 1))
     sel = [F.col(k).cast("string").alias(k) if isinstance(fields[k], _TEMPORAL) else F.col(k) for k in keys]
-    sample = df.select(*sel).sample(False, frac, seed).limit(n_buckets * SAMPLE_PER_BUCKET * 2).collect()
+    sample = df.select(*sel).sample(False, frac, seed).collect()
     if not sample:
         return []
 
@@ -112,14 +107,8 @@ def prefix_sums(
     order = list(order)
     names = list(sums)
     base = df.withColumns({f"_v_{k}": (F.col(v) if isinstance(v, str) else v) for k, v in sums.items()})
-    size = estimated_bytes(base)
     parallel = max(2, int(base.sparkSession.conf.get("spark.sql.shuffle.partitions", "8")))
-    if size > SMALL_INPUT_BYTES:
-        n = base.count()
-    else:
-        # Small input: skip the exact count and take the row count from the
-        # plan's size estimate; it only sets the sample fraction.
-        n = max(1, size // max(1, base._jdf.schema().defaultSize()))
+    n = base.count()
     # At least one bucket per shuffle partition, more when buckets would be large.
     n_buckets = min(MAX_BUCKETS, max(parallel, math.ceil(n / rows_per_bucket)))
     bounds = _bucket_bounds(base, groups + order, n, n_buckets, seed) if n_buckets > 1 else []

@@ -160,7 +160,7 @@ def segment_r2(scored: DataFrame, by: Sequence[str], segments: Sequence[str], mi
     y, p = F.col("label"), F.col("score")
     agg = long.groupBy(*by, "column_name", "value").agg(
         F.count(F.lit(1)).alias("rows"), F.stddev_pop(y).alias("_std"),
-        (1 - F.avg((y - p) * (y - p)) / F.var_pop(y)).alias("r2"),
+        (1 - F.try_divide(F.avg((y - p) * (y - p)), F.var_pop(y))).alias("r2"),
         F.avg(y).alias("mean_label"), F.avg(p).alias("mean_score"),
     )
     return agg.where((F.col("rows") >= min_rows) & (F.col("_std") >= min_std)).drop("_std")

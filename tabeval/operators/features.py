@@ -37,9 +37,9 @@ def derive_expression(df: DataFrame, spec: Mapping) -> Column:
     if op in UNARY_OPS:
         x = _number(df, spec["source"])
         if op == "log1p":
-            return zero_if_undefined(F.log1p(F.greatest(x, F.lit(float(spec.get("lower", 0.0))))))
+            return zero_if_undefined(F.log1p(clip(x, spec.get("lower", 0.0))))
         if op == "sqrt":
-            return zero_if_undefined(F.sqrt(F.greatest(x, F.lit(float(spec.get("lower", 0.0))))))
+            return zero_if_undefined(F.sqrt(clip(x, spec.get("lower", 0.0))))
         if op == "square":
             return zero_if_undefined(x * x)
         return zero_if_undefined(clip(x, spec.get("min"), spec.get("max")))
@@ -161,7 +161,7 @@ def transform_target(y: Column, anchor: Column) -> dict[str, Column]:
         "log_y": F.log1p(y),
         "log_ratio": F.when(anchor > -1, F.log((y + 1.0) / (anchor + 1.0))),
         "diff": y - anchor,
-        "rate": y / F.greatest(anchor, F.lit(1.0)),
+        "rate": y / clip(anchor, 1.0),
     }
 
 

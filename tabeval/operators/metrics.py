@@ -172,9 +172,9 @@ def _weighted_r2(df: DataFrame, by: Sequence[str]) -> DataFrame:
     agg = df.groupBy(*by).agg(
         F.sum(w).alias("_sw"), F.sum(w * y).alias("_sy"), F.sum(w * y * y).alias("_syy"), F.sum(w * (y - p) * (y - p)).alias("_se"),
     )
-    var = F.col("_syy") / F.col("_sw") - (F.col("_sy") / F.col("_sw")) ** 2
+    var = F.try_divide(F.col("_syy"), F.col("_sw")) - F.try_divide(F.col("_sy"), F.col("_sw")) ** 2
     std = F.sqrt(F.greatest(var, F.lit(0.0)))
-    return agg.select(*by, std.alias("_std"), (1 - (F.col("_se") / F.col("_sw")) / var).alias("r2"))
+    return agg.select(*by, std.alias("_std"), (1 - F.try_divide(F.try_divide(F.col("_se"), F.col("_sw")), var)).alias("r2"))
 
 
 def bootstrap_r2(scores: DataFrame, by: Sequence[str], n: int = 2000, seed: int = 42, key: str = "row_id") -> DataFrame:

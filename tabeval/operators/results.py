@@ -38,7 +38,7 @@ def spec_metric(docs: DataFrame) -> DataFrame:
 
 def validate_results(results: DataFrame, specs: DataFrame) -> DataFrame:
     """Errors and warnings per result row; ``valid`` when there are no errors."""
-    r = results.join(F.broadcast(specs), "experiment_id", "left") if specs is not None else results.withColumn("spec_metric", F.lit(None))
+    r = results.join(specs, "experiment_id", "left") if specs is not None else results.withColumn("spec_metric", F.lit(None))
     bad_metric = F.exists(
         F.map_values(F.coalesce(F.col("metrics"), F.create_map().cast("map<string,map<string,double>>"))),
         lambda m: F.exists(F.map_values(m), lambda v: F.coalesce(_non_finite(v), F.lit(False))),
@@ -79,7 +79,7 @@ def upsert_results(results: DataFrame, frozen: DataFrame) -> tuple[DataFrame, Da
     Rejected rows carry ``reason`` = blank_candidate_id or frozen.
     """
     r = dedupe_results(results)
-    r = r.join(F.broadcast(freeze_instants(frozen)), "experiment_id", "left")
+    r = r.join(freeze_instants(frozen), "experiment_id", "left")
     blank = _blank(F.col("candidate_id"))
     refused = F.coalesce(F.col("recorded_at") > F.col("frozen_from"), F.lit(False))
     reason = F.when(blank, "blank_candidate_id").when(refused, "frozen")

@@ -39,7 +39,7 @@ def train_medians(long: DataFrame, split_col: str = "split") -> DataFrame:
 
 def impute_median(long: DataFrame, split_col: str = "split", add_indicator: bool = True) -> DataFrame:
     """Fill NULL values with the train median; ``was_missing`` only for features with train gaps."""
-    stats = F.broadcast(train_medians(long, split_col))
+    stats = train_medians(long, split_col)
     out = long.join(stats, "feature", "left")
     filled = F.coalesce(F.col("value"), F.col("median"))
     flag = F.when(F.col("train_has_null"), F.col("value").isNull().cast("int")) if add_indicator else F.lit(None).cast("int")
@@ -54,7 +54,7 @@ def train_modes(long: DataFrame, split_col: str = "split") -> DataFrame:
 
 
 def impute_mode(long: DataFrame, split_col: str = "split") -> DataFrame:
-    stats = F.broadcast(train_modes(long, split_col))
+    stats = train_modes(long, split_col)
     return long.join(stats, "feature", "left").withColumn("value", F.coalesce("value", "mode")).drop("mode")
 
 
@@ -63,7 +63,7 @@ def standardize(long: DataFrame, split_col: str = "split") -> DataFrame:
     stats = _train(long, split_col).groupBy("feature").agg(
         F.avg("value").alias("_mean"), F.stddev_pop("value").alias("_std")
     )
-    out = long.join(F.broadcast(stats), "feature", "left")
+    out = long.join(stats, "feature", "left")
     scale = F.when((F.col("_std") == 0) | F.col("_std").isNull(), F.lit(1.0)).otherwise(F.col("_std"))
     return out.withColumn("z", (F.col("value") - F.col("_mean")) / scale).drop("_mean", "_std")
 
@@ -77,7 +77,7 @@ def vocabulary(long: DataFrame, split_col: str = "split") -> DataFrame:
 
 def one_hot(long: DataFrame, key: str, split_col: str = "split") -> DataFrame:
     """One row per (key, feature, category) of the train vocabulary; unseen values are all 0."""
-    vocab = F.broadcast(vocabulary(long, split_col).select("feature", "category"))
+    vocab = vocabulary(long, split_col).select("feature", "category")
     out = long.join(vocab, "feature", "inner")
     ind = F.coalesce((F.col("value") == F.col("category")).cast("int"), F.lit(0))
     return out.select(key, split_col, "feature", "category", ind.alias("indicator"))
@@ -85,7 +85,7 @@ def one_hot(long: DataFrame, key: str, split_col: str = "split") -> DataFrame:
 
 def ordinal_encode(long: DataFrame, split_col: str = "split") -> DataFrame:
     """``code`` from the sorted train vocabulary; NULL or unseen is -1."""
-    vocab = F.broadcast(vocabulary(long, split_col).withColumnRenamed("category", "value"))
+    vocab = vocabulary(long, split_col).withColumnRenamed("category", "value")
     return long.join(vocab, ["feature", "value"], "left").withColumn("code", F.coalesce("code", F.lit(-1)).cast("int"))
 
 
@@ -94,9 +94,9 @@ def target_encode(long: DataFrame, label: str, split_col: str = "split") -> Data
     train = _train(long, split_col)
     means = train.groupBy("feature", "value").agg(F.avg(label).alias("_m"))
     overall = train.groupBy("feature").agg(F.avg(label).alias("_g"))
-    out = long.join(F.broadcast(means), (long["feature"] == means["feature"]) & long["value"].eqNullSafe(means["value"]), "left")
+    out = long.join(means, (long["feature"] == means["feature"]) & long["value"].eqNullSafe(means["value"]), "left")
     out = out.drop(means["feature"]).drop(means["value"])
-    out = out.join(F.broadcast(overall), "feature", "left")
+    out = out.join(overall, "feature", "left")
     return out.withColumn("encoded", F.coalesce("_m", "_g")).drop("_m", "_g")
 
 
@@ -107,7 +107,7 @@ def ecdf_rank(long: DataFrame, split_col: str = "split") -> DataFrame:
     )
     cum = prefix_sums(values, ["value"], {"_below": "_train"}, groups=["feature"])
     totals = values.groupBy("feature").agg(F.sum("_train").alias("_n"))
-    ranks = cum.join(F.broadcast(totals), "feature").select(
+    ranks = cum.join(totals, "feature").select(
         "feature", "value", F.try_divide(F.col("_below").cast("double"), F.col("_n").cast("double")).alias("rank")
     )
     return long.join(ranks, ["feature", "value"], "left")

@@ -20,7 +20,7 @@ def _results(spark, data_dir):
 
 
 def _frozen(spark, data_dir):
-    return read_table(spark, data_dir, "frozen_candidates").dropDuplicates(["experiment_id", "candidate_id"])
+    return read_table(spark, data_dir, "frozen_candidates")
 
 
 def current_results(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -126,7 +126,7 @@ def freeze_batches(
         F.format_string(f"SELECT * FROM {source_name} WHERE {batch_col} = '%s'", F.col(batch_col)).alias("source_query"),
         F.lit(source_type).alias("source_type"),
         F.lit(json.dumps([f.name for f in raw.schema.fields])).alias("columns_json"),
-        F.lit(pulled_at.strftime("%Y-%m-%d %H:%M:%S")).cast("timestamp").alias("pulled_at"),
+        F.lit(pulled_at).alias("pulled_at"),
         F.concat(F.lit(f"data/{batch_col}="), F.col(batch_col)).alias("snapshot_filename"),
     )
     manifest_path = os.path.join(out_dir, "manifest")
@@ -153,13 +153,11 @@ class SnapshotVerificationError(RuntimeError):
     """Raised when one or more frozen batches no longer match their manifest."""
 
 
-def require_verified(report: DataFrame, limit: int = 50) -> None:
-    """Fail naming the batches that do not verify (the first ``limit`` of them)."""
-    bad = report.where(~F.col("verified")).select("batch_id").orderBy("batch_id")
-    n_bad = bad.count()
-    if n_bad:
-        names = [r[0] for r in bad.limit(limit).collect()]
-        raise SnapshotVerificationError(f"{n_bad} batches do not verify: {', '.join(names)}")
+def require_verified(report: DataFrame) -> None:
+    """Fail naming the batches that do not verify."""
+    names = [r[0] for r in report.where(~F.col("verified")).select("batch_id").orderBy("batch_id").collect()]
+    if names:
+        raise SnapshotVerificationError(f"{len(names)} batches do not verify: {', '.join(names)}")
 
 
 def as_of_view(df: DataFrame, as_of: dt.datetime | str, time_col: str = "loaded_at") -> DataFrame:

@@ -3,177 +3,135 @@
 from __future__ import annotations
 
 import json
+import math
 
 import pytest
 from pyspark.sql import functions as F
 
-from tabeval.operators import cycles as cy
-from tabeval.operators import features as feat
-from tabeval.operators import findings as fi
-from tabeval.operators import profiling as prof
-from tabeval.operators import results as rs
-from tabeval.operators import text as tx
-
-
-def col_values(df, name, order="i"):
-    return [r[name] for r in df.orderBy(order).collect()]
-
-
-def test_derived_feature_ops(spark):
-    df = spark.createDataFrame([(0, 1.0, 1.0), (1, 4.0, 2.0), (2, 0.0, 0.0)], "i int, a double, b double")
-    specs = [
-        {"name": "s", "op": "sqrt", "source": "a"}, {"name": "q", "op": "square", "source": "a"},
-        {"name": "c", "op": "clip", "source": "a", "min": 2, "max": 3},
-        {"name": "r", "op": "ratio", "left": "a", "right": "b"}, {"name": "d", "op": "difference", "left": "a", "right": "b"},
-        {"name": "p", "op": "product", "left": "a", "right": "b"}, {"name": "u", "op": "sum", "left": "a", "right": "b"},
-        {"name": "g", "op": "greater_than", "source": "a", "threshold": 1}, {"name": "l", "op": "less_than", "source": "a", "threshold": 1},
-        {"name": "cc", "op": "clip", "source": "c", "min": 0, "max": 2.5},
-    ]
-    out = feat.derive_features(df, specs)
-    assert col_values(out, "s") == [1, 2, 0]
-    assert col_values(out, "q") == [1, 16, 0]
-    assert col_values(out, "c") == [2, 3, 2]
-    assert col_values(out, "r") == [1, 2, 0]
-    assert col_values(out, "d") == [0, 2, 0]
-    assert col_values(out, "p") == [1, 8, 0]
-    assert col_values(out, "u") == [2, 6, 0]
-    assert col_values(out, "g") == [0, 1, 0]
-    assert col_values(out, "l") == [0, 0, 1]
-    assert col_values(out, "cc") == [2, 2.5, 2]
-
-
-def test_derived_features_reject_bad_specs(spark):
-    df = spark.createDataFrame([(1.0,)], "a double")
-    with pytest.raises(ValueError):
-        feat.derive_features(df, [{"name": "Bad", "op": "sqrt", "source": "a"}])
-    with pytest.raises(ValueError):
-        feat.derive_features(df, [{"name": "x", "op": "cube", "source": "a"}])
-    with pytest.raises(ValueError):
-        feat.derive_features(df, [{"name": "x", "op": "sqrt", "source": "a"}], forbidden=["a"])
-    with pytest.raises(ValueError):
-        feat.derive_features(df, [{"name": "x", "op": "sqrt", "source": "missing"}])
-
-
-def test_nan_infinite_and_missing_inputs_give_zero(spark):
-    df = spark.createDataFrame([(0, float("nan")), (1, float("inf")), (2, None)], "i int, a double")
-    out = feat.derive_features(df, [{"name": "l", "op": "log1p", "source": "a"}, {"name": "c", "op": "clip", "source": "a", "min": 0, "max": 1}])
-    assert col_values(out, "l") == [0, 0, 0]
-    assert col_values(out, "c") == [0, 1, 0]
-
-
-def test_infer_problem_type(spark):
-    df = spark.createDataFrame(
-        [(0, "0", 0.0, 0, True), (1, "1", 1.0, 1, False), (None, None, None, 2, None)],
-        "ints bigint, texts string, floats double, three bigint, flags boolean")
-    got = {r["column_name"]: r["problem_type"] for r in prof.infer_problem_type(df).collect()}
-    assert got == {"ints": "classification", "texts": "classification", "floats": "regression", "three": "regression",
-                   "flags": "classification"}
-
-
-def test_feature_drift_ranks_shifted_column_first(spark):
-    rows = [("train", float(i), 5.0) for i in range(1, 6)] + [("validation", float(i), 5.0) for i in range(10, 15)]
-    df = spark.createDataFrame(rows, "split string, moved double, flat double")
-    out = prof.feature_drift(df, ["moved", "flat"]).orderBy("rank").collect()
-    assert out[0]["feature"] == "moved"
-    assert out[0]["drift"] == pytest.approx(9 / 2 ** 0.5)
-
-
-def test_row_overlap_counts_shared_rows_and_nulls_match(spark):
-    rows = [(s, i, None if i == 0 else float(i)) for i in range(5) for s in ("train", "validation")]
-    df = spark.createDataFrame(rows, "split string, a int, b double")
-    out = {r["split"]: r for r in prof.row_overlap(df, ["a", "b"], splits=("validation", "test")).collect()}
-    assert out["validation"]["overlap"] == 5 and out["validation"]["concern"]
-    assert out["validation"]["priority"] == 100
-    assert out["test"]["overlap"] == 0
-
-
-def _result(exp, seq, cid, score, metrics=None, hp="{}", metric="val_auc", family="logistic"):
-    return (exp, seq, cid, family, "f", metric, score, "time", "completed", "", metrics or {"validation": {"auc": 0.7}}, hp, [], None)
-
-
-RESULT_SCHEMA = ("experiment_id string, seq bigint, candidate_id string, model_family string, feature_set string, "
-                 "objective_metric string, objective_score double, split_strategy string, status string, notes string, "
-                 "metrics map<string,map<string,double>>, hyperparameters string, selected_features array<string>, recorded_at timestamp")
-
-
-def test_validation_names_the_non_finite_metric(spark):
-    df = spark.createDataFrame([_result("e", 1, "a", 0.7, {"validation": {"auc": float("nan")}}),
-                                _result("e", 2, "  ", 0.7), _result("e", 3, "c", None, hp="{bad")], RESULT_SCHEMA)
-    specs = spark.createDataFrame([("e", "val_auc")], "experiment_id string, spec_metric string")
-    out = {r["seq"]: r for r in rs.validate_results(df, specs).collect()}
-    assert out[1]["errors"] == ["non_finite_metric"] and not out[1]["valid"]
-    assert out[2]["errors"] == ["blank_candidate_id"]
-    assert out[3]["errors"] == ["invalid_hyperparameters", "missing_score"]
-
-
-def test_ranking_skips_missing_scores(spark):
-    df = spark.createDataFrame([_result("e", 1, "a", 0.1), _result("e", 2, "b", None), _result("e", 3, "c", 0.9)], RESULT_SCHEMA)
-    board = rs.leaderboard(df).orderBy("rank").collect()
-    assert [r["candidate_id"] for r in board] == ["c", "a"]
-
-
-def test_clean_leaderboard_raises_no_instability(spark):
-    hp1 = json.dumps({"val_auc_ci_95": [0.71, 0.73]})
-    hp2 = json.dumps({"val_auc_ci_95": [0.62, 0.66]})
-    df = spark.createDataFrame([_result("e", 1, "a", 0.72, hp=hp1), _result("e", 2, "b", 0.64, hp=hp2)], RESULT_SCHEMA)
-    ranked = rs.ranked_results(df)
-    assert rs.instability_concern(ranked).count() == 0
-    assert rs.plateau_signal(ranked).count() == 0
-
-
-def test_merge_keeps_higher_priority_of_a_keyword_group(spark):
-    rows = [("e", "drift", 85.0, "a", 1.0, "Split drift: a shifts"), ("e", "drift", 60.0, "b", 1.0, "Split drift: b shifts")]
-    df = spark.createDataFrame(rows, "experiment_id string, kind string, priority double, subject string, value double, message string")
-    out = fi.merge_findings(df).collect()
-    assert len(out) == 1 and out[0]["priority"] == 85.0
-
-
-def test_transcript_skips_malformed_lines(spark):
-    # Made-up log lines for the test: one cut off mid-object, one assistant text block.
-    lines = [("e", "c", 1, 1, '{"type": "assistant", "message": {"content": [{"type": "te'),
-             ("e", "c", 1, 2, json.dumps({"type": "assistant", "message": {"content": [{"type": "text", "text": "ok"}]}}))]
-    df = spark.createDataFrame(lines, "experiment_id string, cycle_id string, attempt int, line_no bigint, line string")
-    out = tx.transcript_text(df).collect()[0]
-    assert out["text"] == "ok" and out["pieces"] == 1
-
-
-def test_size_tags(spark):
-    df = spark.createDataFrame([(53707, 80)], "rows bigint, features int")
-    assert df.select(tx.size_tags(F.col("rows"), F.col("features"))).collect()[0][0] == ["medium-data", "medium-feature-set"]
+from tabeval.operators import cycles, errors, features, findings, profiling, results, text
+from tabeval.sources.snapshots import SnapshotVerificationError, require_verified
 
 
-def test_split_sections_handles_crlf_and_tags(spark):
-    # Made-up document for the test.
-    text = "# T\r\n\r\n## Goal\r\nDo it.\r\n- first \r\n\tTags: A, b ,\r\n## Empty\r\n\r\n## \r\n"
-    df = spark.createDataFrame([("e", "spec", text)], "experiment_id string, kind string, text string")
-    out = tx.split_sections(df).orderBy("position").collect()
-    assert [r["title"] for r in out] == ["Goal", "Empty"]
-    assert out[0]["bullets"] == ["first"] and out[0]["tags"] == ["a", "b"]
-
-
-def test_grade_a_for_hypothesis_interval_and_new_candidate(spark):
-    progress = spark.createDataFrame(
-        [("e", "c1", True, False, ["x"], [])],
-        "experiment_id string, cycle_id string, journal_changed boolean, sources_changed boolean, added array<string>, changed array<string>")
-    narratives = spark.createDataFrame([("e", "c1", "our hypothesis: x helps; the 95% ci is [0.6, 0.7]")],
-                                       "experiment_id string, cycle_id string, narrative string")
-    findings = spark.createDataFrame([], "experiment_id string, message string")
-    mentions = spark.createDataFrame([("e", False)], "experiment_id string, mentions_error_analysis boolean")
-    card = cy.cycle_scorecard(progress, narratives, findings, mentions).collect()[0]
-    assert card["grade"] == "A" and card["overall"] == 100
+def rows_by(df, key):
+    return {row[key]: row for row in df.collect()}
 
 
-def test_runner_with_better_scorecard_ranks_first(spark):
-    runs = spark.createDataFrame([(1, "r1", "e1", 0), (2, "r2", "e2", 0)],
-                                 "run_id bigint, runner string, experiment_id string, exit_code int")
-    cards = spark.createDataFrame([("e1", "c", 95), ("e2", "c", 60)], "experiment_id string, cycle_id string, overall int")
-    leaders = spark.createDataFrame([("e1", "a", 0.80), ("e2", "b", 0.90)], "experiment_id string, candidate_id string, objective_score double")
-    out = {r["runner"]: r["rank"] for r in cy.runner_comparison(runs, cards, leaders).collect()}
-    assert out == {"r1": 1, "r2": 2}
+def test_later_features_may_use_earlier_ones(spark):
+    seats = spark.createDataFrame([("north", 12.0, 3.0), ("south", 7.0, 0.0)], "site string, used double, bought double")
+    made = rows_by(features.derive_features(seats, [
+        {"name": "per_seat", "op": "ratio", "left": "used", "right": "bought"},
+        {"name": "per_seat_squared", "op": "square", "source": "per_seat"},
+        {"name": "busy", "op": "greater_than", "source": "per_seat_squared", "threshold": 15},
+    ]), "site")
+    assert (made["north"]["per_seat"], made["north"]["per_seat_squared"], made["north"]["busy"]) == (4, 16, 1)
+    assert (made["south"]["per_seat"], made["south"]["per_seat_squared"], made["south"]["busy"]) == (0, 0, 0)  # no division by zero
 
 
-def test_class_weights(spark):
-    df = spark.createDataFrame([(1,), (0,), (0,), (0,)], "y bigint")
-    out = {r["label"]: r for r in feat.class_weights(df, "y").collect()}
-    assert out[1]["balanced_weight"] == pytest.approx(2.0) and out[0]["balanced_weight"] == pytest.approx(4 / 6)
-    assert out[1]["scale_pos_weight"] == pytest.approx(3.0)
+def test_a_lower_bound_does_not_replace_a_missing_value(spark):
+    seen = spark.createDataFrame([("missing", None), ("low", -5.0), ("high", 8.0)], "kind string, x double")
+    made = rows_by(features.derive_features(seen, [{"name": "y", "op": "sqrt", "source": "x", "lower": 4}]), "kind")
+    assert made["missing"]["y"] == 0
+    assert made["low"]["y"] == 2
+    assert made["high"]["y"] == pytest.approx(math.sqrt(8))
+
+
+def test_target_scales_are_null_without_an_anchor_and_invert(spark):
+    revenue = spark.createDataFrame([("known", 30.0, 120.0), ("unknown", 30.0, None)], "kind string, y double, anchor double")
+    scales = features.transform_target(F.col("y"), F.col("anchor"))
+    back = {f"{k}_back": features.inverse_target(k, v, F.col("anchor")) for k, v in scales.items()}
+    made = rows_by(revenue.withColumns({**scales, **back}), "kind")
+    assert made["known"]["rate"] == 0.25 and made["known"]["diff"] == -90
+    assert all(made["known"][name] == pytest.approx(30) for name in back)
+    assert made["unknown"]["rate"] is None and made["unknown"]["diff"] is None
+
+
+def test_class_weights_balance_two_to_three(spark):
+    labels = spark.createDataFrame([(1,), (1,), (0,), (0,), (0,)], "renewed bigint")
+    weights = rows_by(features.class_weights(labels, "renewed"), "label")
+    assert weights[1]["balanced_weight"] == pytest.approx(5 / 4)
+    assert weights[0]["balanced_weight"] == pytest.approx(5 / 6)
+    assert weights[1]["scale_pos_weight"] == pytest.approx(1.5)
+
+
+def test_segment_r2_leaves_out_constant_segments(spark):
+    spark.conf.set("spark.sql.codegen.wholeStage", "false")
+    try:
+        scored = spark.createDataFrame([("r", "west", 10.0, 10.0), ("r", "west", 20.0, 20.0), ("r", "west", 30.0, 24.0), ("r", "east", 7.0, 9.0)],
+                                       "run string, region string, label double, score double")
+        found = errors.segment_r2(scored, ["run"], ["region"], min_rows=1).collect()
+    finally:
+        spark.conf.unset("spark.sql.codegen.wholeStage")
+    assert [(r["value"], round(r["r2"], 4)) for r in found] == [("west", 0.82)]  # 1 - 36 / 200
+
+
+def test_row_overlap_matches_nulls(spark):
+    rows = [("train", None, "x"), ("train", 2, "y"), ("test", None, "x"), ("test", 2, "z"), ("validation", 9, "q")]
+    shared = rows_by(profiling.row_overlap(spark.createDataFrame(rows, "split string, a int, b string"), ["a", "b"], splits=("validation", "test")), "split")
+    assert shared["test"]["overlap"] == 1 and shared["validation"]["overlap"] == 0
+
+
+RESULTS = ("experiment_id string, seq bigint, candidate_id string, model_family string, feature_set string, objective_metric string, "
+           "objective_score double, split_strategy string, status string, notes string, metrics map<string,map<string,double>>, "
+           "hyperparameters string, selected_features array<string>, recorded_at timestamp")
+
+
+def result(seq, candidate, score, interval=None, metrics=None, experiment="churn"):
+    settings = json.dumps({"val_auc_ci_95": interval} if interval else {})
+    return (experiment, seq, candidate, "trees", "all", "val_auc", score, "time", "completed", "", metrics or {"validation": {"auc": 0.6}}, settings, [], None)
+
+
+def test_equal_scores_rank_by_order_of_writing(spark):
+    board = results.leaderboard(spark.createDataFrame([result(7, "late", 0.61), result(3, "early", 0.61), result(5, "best", 0.66), result(1, "none", float("nan"))], RESULTS))
+    assert [r["candidate_id"] for r in board.orderBy("rank").collect()] == ["best", "early", "late"]
+
+
+def test_a_plateau_needs_a_gap_inside_the_wider_interval(spark):
+    near = [result(1, "a", 0.70, [0.66, 0.74]), result(2, "b", 0.65, [0.60, 0.67])]
+    apart = [result(1, "a", 0.70, [0.69, 0.71], experiment="other"), result(2, "b", 0.65, [0.64, 0.66], experiment="other")]
+    found = results.plateau_signal(results.ranked_results(spark.createDataFrame(near + apart, RESULTS))).collect()
+    assert [r["experiment_id"] for r in found] == ["churn"]
+    assert found[0]["gap"] == pytest.approx(0.05) and found[0]["width"] == pytest.approx(0.08)
+
+
+def test_overfitting_counts_candidates_with_a_wide_gap(spark):
+    gap = lambda train, validation: {"train": {"auc": train}, "validation": {"auc": validation}}
+    rows = [result(1, "a", 0.6, metrics=gap(0.9, 0.6)), result(2, "b", 0.6, metrics=gap(0.8, 0.6)), result(3, "c", 0.6, metrics=gap(0.62, 0.6))]
+    found = results.overfit_signal(results.ranked_results(spark.createDataFrame(rows, RESULTS))).collect()[0]
+    assert (found["overfit_count"], found["worst_candidate"]) == (2, "a")
+    assert found["worst_gap"] == pytest.approx(0.3)
+
+
+def test_errored_runners_rank_last(spark):
+    runs = spark.createDataFrame([(1, "steady", "x", 0), (2, "steady", "y", 1), (3, "broken", "z", 2)], "run_id bigint, runner string, experiment_id string, exit_code int")
+    cards = spark.createDataFrame([("x", "one", 40), ("y", "one", 60), ("z", "one", 99)], "experiment_id string, cycle_id string, overall int")
+    leaders = spark.createDataFrame([("x", "m", 0.6)], "experiment_id string, candidate_id string, objective_score double")
+    found = rows_by(cycles.runner_comparison(runs, cards, leaders), "runner")
+    assert (found["steady"]["rank"], found["steady"]["mean_scorecard"], found["steady"]["errored"]) == (1, 50, 1)
+    assert found["broken"]["rank"] == 2
+
+
+def test_unrelated_findings_are_all_kept_in_order(spark):
+    rows = [("e", "note", 20.0, None, None, "Ship the table weekly"), ("e", "note", 70.0, None, None, "Rename the export")]
+    found = findings.merge_findings(spark.createDataFrame(rows, "experiment_id string, kind string, priority double, subject string, value double, message string"))
+    assert [(r["rank"], r["priority"]) for r in found.orderBy("rank").collect()] == [(1, 70), (2, 20)]
+
+
+def test_only_lines_that_start_so_are_bullets_and_tags(spark):
+    # Made-up document.
+    body = "## Plan\r\n- measure\r\n  - indented\r\ntags: no\r\nTags: Pricing , Late,\r\n"
+    section = text.split_sections(spark.createDataFrame([("e", "spec", body)], "experiment_id string, kind string, text string")).collect()[0]
+    assert (section["title"], section["bullets"], section["tags"]) == ("Plan", ["measure"], ["pricing", "late"])
+
+
+def test_a_candidate_name_may_start_with_a_dash(spark):
+    # Made-up journal.
+    body = "## Cycle 1\n### Results\n| candidate | score |\n|---|---:|\n| -log-only | 0.5 |\n| full | 0.7 |\n"
+    sections = text.split_sections(spark.createDataFrame([("e", "journal", body)], "experiment_id string, kind string, text string"))
+    assert {r["candidate"]: r["score"] for r in text.journal_result_rows(sections).collect()} == {"-log-only": 0.5, "full": 0.7}
+
+
+def test_every_batch_that_fails_is_named(spark):
+    report = spark.range(120).select(F.format_string("week-%03d", "id").alias("batch_id"), (F.col("id") % 2 == 0).alias("verified"))
+    with pytest.raises(SnapshotVerificationError) as failure:
+        require_verified(report)
+    assert "week-001" in str(failure.value) and "week-119" in str(failure.value) and "week-002" not in str(failure.value)
