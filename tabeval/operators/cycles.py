@@ -136,27 +136,29 @@ def candidate_first_scores(cycles: DataFrame) -> tuple[DataFrame, DataFrame]:
 def leader_history(cycles: DataFrame, flat_band: float = 0.001) -> DataFrame:
     """Per cycle: its best new candidate, the running leader, leader changes, margin and trend.
 
-    Each cycle keeps its two best new candidates; the running leader and
-    runner-up are the top two of those lists over all earlier cycles.
+    The leader is the running best of the cycles' best new candidates. The
+    runner-up is the running best of all that were beaten: each cycle's second
+    candidate, and the worse of its best and the leader before it. Equal scores
+    go to the earlier cycle, then to the smaller candidate id.
     """
     first, pos = candidate_first_scores(dedupe_cycles(cycles))
     ranked = first.where(F.col("score").isNotNull())
-    per_cycle = ranked.groupBy("experiment_id", F.col("first_pos").alias("cycle_pos")).agg(
-        F.slice(F.array_sort(F.collect_list(F.struct((-F.col("score")).alias("ns"), F.col("candidate").alias("c"),
-                                                         F.col("score").alias("s"), F.col("first_pos").alias("fp")))), 1, 2).alias("_top2")
-    )
+    entry = F.struct((-F.col("score")).alias("ns"), F.col("first_pos").alias("fp"), F.col("candidate").alias("c"), F.col("score").alias("s"))
+    order = Window.partitionBy("experiment_id", "first_pos").orderBy(F.desc("score"), "candidate")
+    best = ranked.withColumn("_e", entry).withColumn("_r", F.row_number().over(order)).where(F.col("_r") <= 2)
+    per_cycle = best.groupBy("experiment_id", F.col("first_pos").alias("cycle_pos")).agg(
+        F.min(F.when(F.col("_r") == 1, F.col("_e"))).alias("_best"), F.min(F.when(F.col("_r") == 2, F.col("_e"))).alias("_next"))
     cyc = pos.select("experiment_id", "cycle_id", "cycle_pos").join(per_cycle, ["experiment_id", "cycle_pos"], "left")
-    w = Window.partitionBy("experiment_id").orderBy("cycle_pos").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    pool = F.flatten(F.collect_list(F.coalesce("_top2", F.array().cast(per_cycle.schema["_top2"].dataType))).over(w))
-    cyc = cyc.withColumn("_pool", F.slice(F.array_sort(F.transform(pool, lambda e: F.struct(
-        (-e["s"]).alias("ns"), e["fp"].alias("fp"), e["c"].alias("c"), e["s"].alias("s")))), 1, 2))
-    leader = F.get("_pool", 0)
-    second = F.when(F.size("_pool") > 1, F.get("_pool", 1))
+    by_time = Window.partitionBy("experiment_id").orderBy("cycle_pos")
+    so_far = by_time.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    cyc = cyc.withColumn("_lead", F.min("_best").over(so_far)).withColumn("_before", F.lag("_lead").over(by_time))
+    beaten = F.when(F.col("_before").isNotNull() & F.col("_best").isNotNull(), F.greatest("_before", "_best"))
+    cyc = cyc.withColumn("_second", F.min(F.least("_next", beaten)).over(so_far))
     cyc = cyc.withColumns({
-        "cycle_best": F.get("_top2", 0)["c"],
-        "leader": leader["c"],
-        "leader_score": leader["s"],
-        "margin": leader["s"] - second["s"],
+        "cycle_best": F.col("_best.c"),
+        "leader": F.col("_lead.c"),
+        "leader_score": F.col("_lead.s"),
+        "margin": F.col("_lead.s") - F.col("_second.s"),
     })
     wl = Window.partitionBy("experiment_id").orderBy("cycle_pos")
     prev_leader, prev_score = F.lag("leader").over(wl), F.lag("leader_score").over(wl)
