@@ -19,7 +19,7 @@ def brute_auc(y, s):
     return total / (len(pos) * len(neg))
 
 
-def test_prefix_sums_bucketed_equals_single_window(spark, monkeypatch):
+def test_prefix_sums_do_not_depend_on_bucket_size(spark):
     rng = np.random.default_rng(1)
     # One group holds most rows and many ties in the first order key.
     g = np.where(rng.random(3000) < 0.7, "hot", rng.choice(["a", "b", "c"], 3000))
@@ -27,7 +27,6 @@ def test_prefix_sums_bucketed_equals_single_window(spark, monkeypatch):
     pdf = pd.DataFrame({"g": g, "t": t.astype("int64"), "k": np.arange(3000, dtype="int64"), "v": rng.integers(0, 5, 3000)})
     df = spark.createDataFrame(pdf)
     single = K.prefix_sums(df, ["t", "k"], {"s": "v"}, groups=["g"]).toPandas()
-    monkeypatch.setattr(K, "SMALL_INPUT_BYTES", -1)
     bucketed = K.prefix_sums(df, ["t", "k"], {"s": "v"}, groups=["g"], rows_per_bucket=97).toPandas()
     a = single.sort_values("k").reset_index(drop=True)
     b = bucketed.sort_values("k").reset_index(drop=True)
@@ -38,6 +37,13 @@ def test_prefix_sums_bucketed_equals_single_window(spark, monkeypatch):
     assert (b["s"] == pdf["expect"]).all()
 
 
+def test_bounds_are_even_for_rows_in_time_order(spark):
+    rows = spark.range(40_000, numPartitions=8)
+    bounds = K._bucket_bounds(rows, ["id"], 40_000, 8, seed=3)
+    sizes = [r["count"] for r in rows.groupBy(K._bucket_expr(F.struct("id"), bounds).alias("b")).count().collect()]
+    assert len(sizes) == 8 and max(sizes) < 2 * 40_000 / 8
+
+
 def test_exact_quantiles_match_numpy_linear(spark):
     rng = np.random.default_rng(2)
     vals = np.concatenate([rng.normal(size=500), np.full(200, 1.5), [np.nan] * 5])
