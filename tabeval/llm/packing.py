@@ -7,6 +7,7 @@ window has tokens, whatever the size of the corpus.
 
 from __future__ import annotations
 
+import json
 import struct
 import zlib
 from bisect import bisect_right
@@ -25,18 +26,26 @@ from tabeval.llm.storage import number_within, stored
 
 @lru_cache(maxsize=2)
 def encoder(spec: str):
-    """A function from text to its token ids as little-endian 32-bit integers, equal to those of ``Tokenizer.encode``."""
-    from tokenizers import Tokenizer
+    """A function from text to its token ids as little-endian 32-bit integers, equal to those of ``Tokenizer.encode``.
 
-    model, vocabulary = Tokenizer.from_str(spec).model, Vocabulary(spec)
-    letters = dict(enumerate(byte_letters()))
+    Merging by the id of the result gives the same tokens as the list of merges, if that list is in the order of ids.
+    """
+    import tiktoken
+
+    vocabulary, numbers = Vocabulary(spec), {letter: byte for byte, letter in enumerate(byte_letters())}
+    made = [merged for _, merged in vocabulary.by_rank]
+    if made != sorted(set(made)):
+        raise ValueError("the merges of the vocabulary aren't in the order of their ids")
+    ranks = {bytes(map(numbers.__getitem__, token)): i for token, i in json.loads(spec)["model"]["vocab"].items() if token not in vocabulary.special}
+    # Pre-tokens are cut before, as this library's own cutting fails on millions of spaces in a row.
+    merges = tiktoken.Encoding("merges", pat_str="(?s:.+)", mergeable_ranks=ranks, special_tokens={})
 
     def measure(word: str) -> bytes:
-        ids = [token.id for token in model.tokenize(word.encode().decode("latin-1").translate(letters))]
+        ids = merges.encode_ordinary(word)
         return struct.pack(f"<{len(ids)}I", *ids)
 
     read = PieceReader(measure, b"".join)
-    special = {text: np.uint32(i).astype("<u4").tobytes() for text, i in vocabulary.special.items()}
+    special = {text: struct.pack("<I", i) for text, i in vocabulary.special.items()}
 
     def encode(text: str | None) -> bytes:
         text, out, at = text or "", [], 0
