@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tabeval.functions.kernels import exact_quantiles, ordered_position, pearson
@@ -86,16 +86,19 @@ def regression_error_shift(scored: DataFrame, by: Sequence[str], features: Seque
     return _best(s, by).select(*by, "feature", "shift")
 
 
-def residual_signal(scored: DataFrame, by: Sequence[str], flag: str, min_band: int = 5, min_side: int = 3) -> DataFrame:
-    """Actual rate with and without a flag inside low, middle and high score bands."""
-    band = F.when(F.col("score") < 0.45, "low").when(F.col("score") <= 0.55, "middle").otherwise("high")
-    f = F.coalesce(F.col(flag).cast("boolean"), F.lit(False))
-    agg = scored.withColumn("band", band).groupBy(*by, "band").agg(
-        F.count(F.lit(1)).alias("rows"),
-        F.count_if(f).alias("flagged"), F.count_if(~f).alias("unflagged"),
-        F.avg(F.when(f, F.col("label"))).alias("rate_flagged"), F.avg(F.when(~f, F.col("label"))).alias("rate_unflagged"),
+def residual_signal(scored: DataFrame, by: Sequence[str], flags: Sequence[str], min_band: int = 5, min_side: int = 3) -> DataFrame:
+    """Actual rate with and without each flag inside low, middle and high score bands.
+
+    A missing flag is on neither side. Bands and sides with too few rows are left out.
+    """
+    band = F.when(F.col("score") < 0.45, "low").when(F.col("score") <= 0.55, "mid").otherwise("high")
+    long = to_long(scored.withColumn("band", band), [*by, "band", "label"], flags, value_type="boolean", name="flag")
+    on, off = F.col("value"), ~F.col("value")
+    sides = long.groupBy(*by, "band", "flag").agg(
+        F.count("*").alias("_rows"), F.count_if(on).alias("rows_with"), F.count_if(off).alias("rows_without"),
+        F.avg(F.when(on, F.col("label"))).alias("rate_with"), F.avg(F.when(off, F.col("label"))).alias("rate_without"),
     )
-    return agg.where((F.col("rows") >= min_band) & (F.col("flagged") >= min_side) & (F.col("unflagged") >= min_side))
+    return sides.where((F.col("_rows") >= min_band) & (F.least("rows_with", "rows_without") >= min_side)).drop("_rows")
 
 
 def temporal_errors(scored: DataFrame, by: Sequence[str], time_col: str, key: str = "row_id", threshold: float = 0.5) -> DataFrame:
@@ -178,15 +181,35 @@ def residual_correlations(scored: DataFrame, by: Sequence[str], variables: Seque
 
 
 def error_profile(scored: DataFrame, by: Sequence[str], features: Sequence[str], threshold: float = 0.5) -> DataFrame:
-    """Feature means of false negatives and false positives beside overall, positive and negative means."""
-    pred = F.col("score") >= threshold
-    pos = F.col("label") == 1
-    long = to_long(scored.withColumn("_fn", ~pred & pos).withColumn("_fp", pred & ~pos).withColumn("_pos", pos),
-                   list(by) + ["_fn", "_fp", "_pos"], features)
-    return long.groupBy(*by, "feature").agg(
-        F.avg("value").alias("overall_mean"),
-        F.avg(F.when(F.col("_pos"), F.col("value"))).alias("positive_mean"),
-        F.avg(F.when(~F.col("_pos"), F.col("value"))).alias("negative_mean"),
-        F.avg(F.when(F.col("_fn"), F.col("value"))).alias("fn_mean"),
-        F.avg(F.when(F.col("_fp"), F.col("value"))).alias("fp_mean"),
+    """Feature means of false negatives and of false positives beside those of all, positive and negative rows.
+
+    One row per group, kind of error (``fn``, ``fp``) and feature, if the group has such errors.
+    ``errors`` counts them whether or not they have the feature; means leave missing values out.
+    """
+    predicted, positive = F.col("score") >= threshold, F.col("label") == 1
+    error = F.when(positive & ~predicted, "fn").when(~positive & predicted, "fp")
+    long = to_long(scored.withColumns({"_error": error, "_positive": positive}), [*by, "_error", "_positive"], features)
+    value = F.col("value")
+
+    def errors_of(kind: str) -> Column:
+        is_kind = F.col("_error") == kind
+        return F.struct(F.lit(kind).alias("error"), F.count_if(is_kind).alias("errors"), F.avg(F.when(is_kind, value)).alias("error_mean"))
+
+    means = long.groupBy(*by, "feature").agg(
+        F.array(errors_of("fn"), errors_of("fp")).alias("_errors"), F.avg(value).alias("overall_mean"),
+        F.avg(F.when(F.col("_positive"), value)).alias("positive_mean"), F.avg(F.when(~F.col("_positive"), value)).alias("negative_mean"),
+    )
+    return (means.withColumn("_e", F.explode("_errors")).where("_e.errors > 0")
+            .select(*by, "_e.error", "feature", "_e.errors", "_e.error_mean", "overall_mean", "positive_mean", "negative_mean"))
+
+
+def error_overlap(scored: DataFrame, group: str, run: str = "run_id", key: str = "row_id", threshold: float = 0.5) -> DataFrame:
+    """Shared and separate mistakes of every two runs of a ``group`` on the rows that both scored."""
+    wrong = (F.col("score") >= threshold) != (F.col("label") == 1)
+    a = scored.select(group, key, F.col(run).alias("run_a"), wrong.alias("_a"))
+    b = scored.select(group, key, F.col(run).alias("run_b"), wrong.alias("_b"))
+    counts = a.join(b, [group, key]).where("run_a < run_b").groupBy(group, "run_a", "run_b").agg(
+        F.count("*").alias("shared_rows"), F.count_if(F.col("_a") & F.col("_b")).alias("both_wrong"),
+        F.count_if(F.col("_a") & ~F.col("_b")).alias("only_a_wrong"), F.count_if(~F.col("_a") & F.col("_b")).alias("only_b_wrong"),
     )
+    return counts.withColumn("overlap", F.try_divide("both_wrong", F.col("both_wrong") + F.col("only_a_wrong") + F.col("only_b_wrong")))

@@ -11,18 +11,20 @@ with distributed tree aggregation.
 from __future__ import annotations
 
 import math
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
 from typing import TypeVar
 
+import numpy as np
+import pandas as pd
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import (
     GBTClassifier, LinearSVC, LogisticRegression, MultilayerPerceptronClassifier, NaiveBayes,
 )
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.ml.regression import GBTRegressor, GeneralizedLinearRegression, LinearRegression, RandomForestRegressor
+from pyspark.ml.regression import GBTRegressor, LinearRegression, RandomForestRegressor
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -162,11 +164,51 @@ def fit_gbt_regressor(df: DataFrame, label: str, split_col: str = "split", featu
     return gbt.fit(train)
 
 
-def fit_tweedie(df: DataFrame, label: str, power: float = 1.5, split_col: str = "split", features: str = "features"):
-    train = df.where((F.col(split_col) == "train") & F.col(label).isNotNull())
-    glm = GeneralizedLinearRegression(featuresCol=features, labelCol=label, family="tweedie", variancePower=power,
-                                      linkPower=0.0, regParam=1e-4, maxIter=50)
-    return glm.fit(train)
+def fit_tweedie(df: DataFrame, label: str, power: float = 1.5, split_col: str = "split", features: str = "features",
+                penalty: float = 1e-4, steps: int = 40) -> Column:
+    """Linear regression on a log link with Tweedie loss of a ``power`` between 1 and 2; returns the predicting column.
+
+    The loss is convex, so Newton steps that are halved when it rises find its minimum, also where the
+    reweighted least squares of MLlib's generalized linear regression diverge on many zeros.
+    Each step is one pass over the train rows.
+    """
+    rows = df.where((F.col(split_col) == "train") & F.col(label).isNotNull()).select(
+        F.col(label).cast("double").alias("y"), F.concat(vector_to_array(features), F.array(F.lit(1.0))).alias("x"))
+    width, mean, n = rows.agg(F.max(F.size("x")), F.avg("y"), F.count("*")).first()
+    ridge = np.append(np.full(width - 1, penalty), 0.0)
+
+    def sums(weights: np.ndarray) -> tuple[float, np.ndarray, np.ndarray]:
+        """Mean loss, gradient and curvature at ``weights``."""
+        def partial(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+            total = np.zeros(1 + width + width * width)
+            for batch in batches:
+                x, y = np.array(batch["x"].tolist()).reshape(-1, width), batch["y"].to_numpy()
+                eta = np.clip(x @ weights, -100, 100)
+                up, down = np.exp((2 - power) * eta), y * np.exp((1 - power) * eta)
+                bend = (2 - power) * up + (power - 1) * down
+                total += np.concatenate([[np.sum(up / (2 - power) + down / (power - 1))], x.T @ (up - down), ((x * bend[:, None]).T @ x).ravel()])
+            yield pd.DataFrame({"at": np.arange(len(total)), "value": total})
+
+        found = rows.mapInPandas(partial, "at int, value double").groupBy("at").agg(F.sum("value").alias("value")).toPandas()
+        total = found.sort_values("at")["value"].to_numpy() / n
+        return (total[0] + ridge @ weights**2 / 2, total[1:1 + width] + ridge * weights,
+                total[1 + width:].reshape(width, width) + np.diag(ridge))
+
+    weights = np.append(np.zeros(width - 1), math.log(max(mean, 1e-9)))
+    loss, slope, curve = sums(weights)
+    step = np.linalg.lstsq(curve, -slope, rcond=None)[0]
+    for _ in range(steps):
+        tried = sums(weights + step)
+        if tried[0] > loss:
+            step = step / 2
+            continue
+        weights, gain = weights + step, loss - tried[0]
+        loss, slope, curve = tried
+        if gain < 1e-9 * abs(loss):
+            break
+        step = np.linalg.lstsq(curve, -slope, rcond=None)[0]
+    products = F.zip_with(vector_to_array(features), F.lit(weights[:-1].tolist()), lambda x, w: x * w)
+    return F.exp(F.aggregate(products, F.lit(float(weights[-1])), lambda total, x: total + x))
 
 
 def fit_random_forest(df: DataFrame, label: str, split_col: str = "split", features: str = "features", trees: int = 260,

@@ -4,8 +4,9 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tabeval.functions.kernels import ordered_position, scalar_literals
 
@@ -84,6 +85,33 @@ def expanding_folds(df: DataFrame, period_col: str, eval_from: str, min_train: i
     return joined.withColumn("role", role)
 
 
+def usable_for_training(least_contract: float = 1000.0, filled: float = 0.4, tolerance: float = 0.001) -> Column:
+    """Whether a snapshot has a date, a large enough contract and usage that was measured.
+
+    Gaps in usage were filled with ``filled`` times the seats, so such a ratio gives them away. No
+    ratio at all, from a missing value or 0 users of 0 seats, isn't usable either.
+    """
+    users, seats, contract = F.col("avg_weekly_active_users"), F.col("seat_count"), F.col("contract_value_t0")
+    measured = F.when(F.isnan(users), False).when(seats == 0, users != 0).otherwise(F.abs(F.try_divide(users, seats) - filled) >= tolerance)
+    return F.coalesce(F.col("snapshot_date").isNotNull() & ~F.isnan(contract) & (contract >= least_contract) & measured, F.lit(False))
+
+
+def select_features(df: DataFrame, key: str, forbidden: Sequence[str], requested: Sequence[str] = (), strict: bool = True) -> DataFrame:
+    """``key`` and the columns that a model may use: all numeric and boolean ones but ``forbidden``, or those ``requested``.
+
+    Requested columns that are missing or forbidden are an error that names them; without ``strict``
+    they are left out, and only having none left is an error.
+    """
+    barred = {key, *forbidden}
+    if not requested:
+        return df.select(key, *[f.name for f in df.schema if isinstance(f.dataType, (T.NumericType, T.BooleanType)) and f.name not in barred])
+    refused = [c for c in requested if c not in df.columns or c in barred]
+    kept = [c for c in dict.fromkeys(requested) if c not in refused]
+    if refused and (strict or not kept):
+        raise ValueError(f"missing or forbidden features: {refused}")
+    return df.select(key, *kept)
+
+
 def eligibility_filter(df: DataFrame, allowed: Mapping[str, Sequence[str]]) -> DataFrame:
     """AND of IN-lists; an empty list means no restriction; NULL never matches."""
     out = df

@@ -11,6 +11,7 @@ from tabeval.operators import results as rs
 from tabeval.operators import text as tx
 from tabeval.plans import snapshot_reports as snapr
 from tabeval.plans.data import labelled_split
+from tabeval.sources.artifacts import scan_artifacts
 from tabeval.sources.snapshots import export_tables
 from tabeval.sources.tables import read_table, run_folder
 
@@ -183,3 +184,8 @@ def cycle_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
     facts = tx.journal_facts(docs, tx.split_sections(docs)).select("experiment_id", "mentions_error_analysis")
     progress = cy.cycle_progress(_cycles(spark, data_dir))
     return cy.cycle_scorecard(progress, _narratives(spark, data_dir), process_signals(spark, data_dir), facts)
+
+
+def scan_run_artifacts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Results, cycle summaries and scorecards from the files of all experiments, with unreadable files flagged."""
+    return scan_artifacts(read_table(spark, data_dir, "run_artifacts"))

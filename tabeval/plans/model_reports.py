@@ -45,8 +45,9 @@ def _write(spark: SparkSession, df: DataFrame, job: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
-def _frame(spark: SparkSession, data_dir: str, scale: bool = True, extra_numeric=()):
+def _frame(spark: SparkSession, data_dir: str, scale: bool = True, extra_numeric=(), on_log_scale=()):
     lab = labelled_split(spark, data_dir)
+    lab = lab.withColumns({c: F.log1p(F.col(c).cast("double")) for c in on_log_scale})
     prep = md.fit_preprocessor(lab, list(SCALED_FEATURES) + list(extra_numeric), CATEGORICAL_FEATURES, scale=scale)
     frame = md.with_features(lab, prep).select(KEY, "split", TIME_COL, LABEL, REVENUE, "contract_value_t0", "features")
     return write_sized(spark, frame, "model_frame").persist(), prep
@@ -150,6 +151,27 @@ def fit_gbt_regressor(spark: SparkSession, data_dir: str, recency: bool = True)
     return out
 
 
+def fit_random_forest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A random forest for the log revenue change, fitted on train; predictions are on the log scale."""
+    frame, _ = _frame(spark, data_dir, scale=False)
+    model = md.fit_random_forest(frame.withColumn("target", F.log1p(REVENUE)), "target")
+    out = _write(spark, model.transform(frame).select(KEY, "split", "prediction"), "fit_random_forest")
+    frame.unpersist()
+    return out
+
+
+def fit_tweedie(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One model for the revenue change, zeros included, by Tweedie loss on a log link.
+
+    Amounts enter on the log scale too: the link would raise their long tails to a power.
+    """
+    frame, _ = _frame(spark, data_dir, on_log_scale=("contract_value_t0", "seat_count", "avg_weekly_active_users"))
+    prediction = md.fit_tweedie(frame, REVENUE)
+    out = _write(spark, frame.select(KEY, "split", prediction.alias("prediction")), "fit_tweedie")
+    frame.unpersist()
+    return out
+
+
 def fit_gaussian_nb(spark: SparkSession, data_dir: str) -> DataFrame:
     frame, _ = _frame(spark, data_dir)
     model = md.fit_gaussian_nb(frame, LABEL)

@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 from tabeval.operators import errors as err
 from tabeval.operators import metrics as me
 from tabeval.plans.data import KEY, PROFILED_FEATURES, RUN_SET, SEGMENT_COLUMNS, TIME_COL, clean, raw_snapshots, scored_rows
-from tabeval.sources.tables import read_table
+from tabeval.sources.snapshots import clean_values
+from tabeval.sources.tables import read_table, run_folder
 
 CLS, REG = "classification", "regression"
 BOOTSTRAP_REPLICATES = 2000
@@ -174,3 +175,49 @@ def residual_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
     out = err.residual_correlations(s, ["run_id"], list(PROFILED_FEATURES) + ["label_value", "score_value"])
     name = F.when(F.col("variable") == "label_value", "label").when(F.col("variable") == "score_value", "score").otherwise(F.col("variable"))
     return out.select("run_id", name.alias("variable"), "corr")
+
+
+ACCOUNT_FLAGS = ("has_exec_sponsor", "is_sales_touched", "multi_product", "previous_expansion")
+
+
+def error_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Account features of each run's false negatives and false positives beside the run's averages."""
+    features = [*PROFILED_FEATURES, "has_exec_sponsor"]
+    accounts = clean_values(raw_snapshots(spark, data_dir)).select(KEY, *features)
+    return err.error_profile(_validation(spark, data_dir, CLS).join(accounts, KEY), ["run_id"], features)
+
+
+def residual_signal(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Account flags that still separate outcomes among rows with similar scores."""
+    accounts = raw_snapshots(spark, data_dir).select(KEY, *ACCOUNT_FLAGS)
+    return err.residual_signal(_validation(spark, data_dir, CLS).join(accounts, KEY), ["run_id"], ACCOUNT_FLAGS)
+
+
+def error_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mistakes that the classification runs of an experiment share, pair by pair."""
+    scores = read_table(spark, data_dir, "validation_scores").where((F.col("task") == CLS) & F.col("score").isNotNull())
+    return err.error_overlap(scores.dropDuplicates(["run_id", KEY]), "experiment_id")
+
+
+def score_holdout_with_reasons(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Test metrics of runs whose candidate was frozen before and whose holdout was unread, and why others are refused.
+
+    They are written to a folder of their own, apart from the candidate results.
+    """
+    test = scored_rows(spark, data_dir, eval_set="test")
+    times = read_table(spark, data_dir, "scored_rows").where("eval_set = 'test'").groupBy("run_id").agg(F.min("scored_at").alias("scored_at"))
+    runs = test.groupBy("run_id", "candidate_id", "task").agg(F.count("*").alias("rows")).join(times, "run_id")
+    frozen = read_table(spark, data_dir, "frozen_candidates").select("candidate_id", "frozen_at", "holdout_read_at")
+    early = F.col("frozen_at") > F.col("scored_at")
+    unread = F.col("holdout_read_at").isNull() | (F.col("holdout_read_at") >= F.col("scored_at"))
+    judged = runs.join(frozen, "candidate_id", "left").groupBy("run_id", "candidate_id", "task", "rows").agg(
+        F.when(F.count("frozen_at") == 0, "not_frozen").when(F.bool_or(~early & unread), "ok")
+        .when(F.bool_and(early), "too_early").otherwise("already_read").alias("status"))
+    values = (me.roc_auc(test.where(F.col("task") == CLS), ["run_id"]).select("run_id", F.col("auc").alias("_value"))
+              .union(me.regression_metrics(test.where(F.col("task") == REG), ["run_id"]).select("run_id", "r2")))
+    out = judged.join(values, "run_id", "left").select(
+        "run_id", "candidate_id", "status", "rows", F.when(F.col("task") == CLS, "auc").otherwise("r2").alias("metric"),
+        F.when(F.col("status") == "ok", F.col("_value")).alias("value"))
+    path = run_folder(spark, "holdout_scores")
+    out.write.parquet(path)
+    return spark.read.parquet(path)

@@ -9,8 +9,9 @@ under the session's shared output folder.
 from __future__ import annotations
 
 import datetime as dt
+import logging
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from tabeval.operators import features as feat
@@ -349,3 +350,19 @@ def diagnostics_report(spark: SparkSession, data_dir: str) -> DataFrame:
     for p in parts[1:]:
         out = out.unionByName(p)
     return out
+
+
+def filter_training_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Snapshots fit for training. They are written; the log says how many were dropped."""
+    counts = Observation("training_rows")
+    judged = raw_snapshots(spark, data_dir).select(
+        KEY, "account_id", TIME_COL, "contract_value_t0", "avg_weekly_active_users", "seat_count", sp.usable_for_training().alias("_usable"))
+    path = run_folder(spark, "training_rows")
+    judged.observe(counts, F.count("*").alias("rows"), F.count_if(~F.col("_usable")).alias("dropped")).where("_usable").drop("_usable").write.parquet(path)
+    logging.getLogger(__name__).warning("dropped %(dropped)d of %(rows)d snapshots before training", counts.get)
+    return spark.read.parquet(path)
+
+
+def select_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every snapshot with the columns a model may use: no labels, and not the incumbent's score."""
+    return sp.select_features(raw_snapshots(spark, data_dir), KEY, [LABEL, REVENUE, "health_score"])
