@@ -187,17 +187,33 @@ def bootstrap_r2(scores: DataFrame, by: Sequence[str], n: int = 2000, seed: int
     return out.select(*by, "r2", "mean_r2", F.col("ci_0").alias("lo"), F.col("ci_1").alias("hi"))
 
 
-def paired_bootstrap_auc(pairs: DataFrame, n: int = 2000, seed: int = 42, key: str = "row_id") -> DataFrame:
-    """Paired AUC difference of two runs on their shared rows.
+def _auc_differences(weighted: DataFrame, by: Sequence[str]) -> DataFrame:
+    a, b = (grouped_auc(weighted.withColumnRenamed(f"score_{run}", "score"), by, weight="_w").select(*by, F.col("auc").alias(f"_{run}")) for run in "ab")
+    return a.join(b, list(by)).select(*by, (F.col("_a") - F.col("_b")).alias("diff")).where(F.col("diff").isNotNull())
+
+
+def _r2_differences(weighted: DataFrame, by: Sequence[str]) -> DataFrame:
+    """Both runs share the labels, so only their squared errors differ. Equal labels are told by their range, as their variance is rounded."""
+    w, y = F.col("_w"), F.col("label")
+    error = lambda score: F.sum(w * (y - F.col(score)) * (y - F.col(score)))
+    agg = weighted.groupBy(*by).agg(
+        F.sum(w).alias("_sw"), F.sum(w * y).alias("_sy"), F.sum(w * y * y).alias("_syy"), (error("score_b") - error("score_a")).alias("_less"),
+        (F.max(y) - F.min(y)).alias("_range"),
+    )
+    var = F.col("_syy") / F.col("_sw") - (F.col("_sy") / F.col("_sw")) ** 2
+    return agg.withColumn("_var", var).where((F.col("_range") > 0) & (F.col("_var") >= 1e-16)).select(
+        *by, (F.col("_less") / F.col("_sw") / F.col("_var")).alias("diff"))
+
+
+def paired_bootstrap(pairs: DataFrame, metric: str, n: int = 2000, seed: int = 42, key: str = "row_id") -> DataFrame:
+    """Paired difference of two runs on their shared rows in ``metric``, ``auc`` or ``r2``.
 
     ``pairs`` holds (run_a, run_b, row_id, label, score_a, score_b). Both runs
     use the same weight per (row, replicate), so the resamples are paired.
+    Resamples with one class, or with equal labels for ``r2``, are skipped.
     """
-    weighted = bootstrap_weights(pairs, n, seed, key)
-    by = ["run_a", "run_b", "replicate"]
-    a = grouped_auc(weighted.withColumnRenamed("score_a", "score"), by, weight="_w").select(*by, F.col("auc").alias("_a"))
-    b = grouped_auc(weighted.withColumnRenamed("score_b", "score"), by, weight="_w").select(*by, F.col("auc").alias("_b"))
-    diff = a.join(b, by).where(F.col("_a").isNotNull() & F.col("_b").isNotNull()).withColumn("diff", F.col("_a") - F.col("_b"))
+    differences = {"auc": _auc_differences, "r2": _r2_differences}[metric]
+    diff = differences(bootstrap_weights(pairs, n, seed, key), ["run_a", "run_b", "replicate"])
     ci = _percentiles(diff, ["run_a", "run_b"], "diff", [0.025, 0.975], "ci")
     stats = diff.groupBy("run_a", "run_b").agg(F.avg("diff").alias("mean_diff"), F.avg((F.col("diff") > 0).cast("double")).alias("share_a_better"))
     return stats.join(ci, ["run_a", "run_b"]).select(
@@ -208,5 +224,5 @@ def paired_bootstrap_auc(pairs: DataFrame, n: int = 2000, seed: int = 42, key: s
 __all__ = [
     "roc_auc", "average_precision", "probability_losses", "confusion_metrics", "top_k_metrics", "regression_metrics",
     "log_scale_metrics", "score_distribution", "calibration_table", "quantile_bin", "bootstrap_auc", "bootstrap_r2",
-    "paired_bootstrap_auc", "prefix_sums",
+    "paired_bootstrap", "prefix_sums",
 ]

@@ -7,6 +7,9 @@ once.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -57,19 +60,20 @@ def split_keys(spark: SparkSession, root: str) -> DataFrame:
     return labelled_split(spark, root).select(KEY, "split")
 
 
-def scored_rows(spark: SparkSession, root: str, task: str | None = None, eval_set: str | None = None) -> DataFrame:
-    """Scored rows with a (run_id, row_id) pair once and no NULL score.
+def scored_rows(spark: SparkSession, root: str, task: str | None = None, eval_set: str | None = None,
+                tables: Sequence[str] = ("scored_rows",)) -> DataFrame:
+    """Scored rows of all ``tables`` with a (run_id, row_id) pair once and no NULL score.
 
     Of repeated pairs the row with the smallest ``score_id`` is the one kept,
     so the choice does not depend on partitioning; rows whose kept copy has no
     score are then dropped.
     """
-    s = read_table(spark, root, "scored_rows")
+    cols = ["candidate_id", "eval_set", "task", "label", "score"]
+    s = reduce(DataFrame.unionByName, [read_table(spark, root, t).select("score_id", "run_id", KEY, *cols) for t in tables])
     if task is not None:
         s = s.where(F.col("task") == task)
     if eval_set is not None:
         s = s.where(F.col("eval_set") == eval_set)
-    cols = ["candidate_id", "eval_set", "task", "label", "score"]
     first = s.groupBy("run_id", KEY).agg(F.min_by(F.struct(*cols), "score_id").alias("_kept"))
     s = first.select("run_id", KEY, *[F.col(f"_kept.{c}").alias(c) for c in cols]).where(F.col("score").isNotNull())
     return s.select("run_id", "candidate_id", KEY, "eval_set", "task", "label", "score")

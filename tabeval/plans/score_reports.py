@@ -14,7 +14,7 @@ from tabeval.operators import errors as err
 from tabeval.operators import metrics as me
 from tabeval.plans.data import KEY, PROFILED_FEATURES, RUN_SET, SEGMENT_COLUMNS, TIME_COL, clean, raw_snapshots, scored_rows
 from tabeval.sources.snapshots import clean_values
-from tabeval.sources.tables import read_table, run_folder
+from tabeval.sources.tables import read_table, run_folder, write_sized
 
 CLS, REG = "classification", "regression"
 BOOTSTRAP_REPLICATES = 2000
@@ -84,22 +84,22 @@ def bootstrap_r2(spark: SparkSession, data_dir: str, replicates: int = BOOTSTRAP
 
 
 def paired_bootstrap(spark: SparkSession, data_dir: str, replicates: int = BOOTSTRAP_REPLICATES, min_shared: int = 50) -> DataFrame:
-    """Paired AUC comparison of classification runs that share at least ``min_shared`` validation rows.
+    """Paired comparison of runs of one task that share at least ``min_shared`` validation rows: AUC, or R squared for amounts.
 
     Run pairs are found from per-row run lists; the pair table is one row per
     (pair, shared row), which is the input the paired resampling needs.
     """
-    v = scored_rows(spark, data_dir, task=CLS, eval_set="validation").select("run_id", KEY, "label", "score")
+    v = scored_rows(spark, data_dir, eval_set="validation", tables=("scored_rows", "validation_scores")).select("run_id", KEY, "task", "label", "score")
     a, b = v.alias("a"), v.alias("b")
-    shared = a.join(b, (F.col("a.row_id") == F.col("b.row_id")) & (F.col("a.run_id") < F.col("b.run_id"))).select(
-        F.col("a.run_id").alias("run_a"), F.col("b.run_id").alias("run_b"), F.col("a.row_id").alias(KEY),
-        F.col("a.label").alias("label"), F.col("a.score").alias("score_a"), F.col("b.score").alias("score_b"),
+    shared = a.join(b, (F.col("a.row_id") == F.col("b.row_id")) & (F.col("a.task") == F.col("b.task")) & (F.col("a.run_id") < F.col("b.run_id"))).select(
+        F.col("a.run_id").alias("run_a"), F.col("b.run_id").alias("run_b"), F.when(F.col("a.task") == CLS, "auc").otherwise("r2").alias("metric"),
+        F.col("a.row_id").alias(KEY), F.col("a.label").alias("label"), F.col("a.score").alias("score_a"), F.col("b.score").alias("score_b"),
     )
-    counts = shared.groupBy("run_a", "run_b").agg(F.count(F.lit(1)).alias("shared_rows")).where(F.col("shared_rows") >= min_shared)
-    pairs = shared.join(counts.select("run_a", "run_b"), ["run_a", "run_b"], "left_semi")
-    res = me.paired_bootstrap_auc(pairs, n=replicates, seed=BOOTSTRAP_SEED)
-    return counts.join(res, ["run_a", "run_b"], "left").select(
-        "run_a", "run_b", F.col("shared_rows").cast("long"), "mean_diff", "lo", "hi", "share_a_better")
+    counts = shared.groupBy("run_a", "run_b", "metric").agg(F.count(F.lit(1)).alias("shared_rows")).where(F.col("shared_rows") >= min_shared)
+    pairs = write_sized(spark, shared.join(counts.select("run_a", "run_b"), ["run_a", "run_b"], "left_semi"), "run_pairs")
+    auc, r2 = (me.paired_bootstrap(pairs.where(F.col("metric") == m), m, n=replicates, seed=BOOTSTRAP_SEED) for m in ("auc", "r2"))
+    return pairs.groupBy("run_a", "run_b", "metric").agg(F.count(F.lit(1)).alias("shared_rows")).join(auc.unionByName(r2), ["run_a", "run_b"], "left").select(
+        "run_a", "run_b", "metric", F.col("shared_rows").cast("long"), "mean_diff", "lo", "hi", "share_a_better")
 
 
 def score_holdout(spark: SparkSession, data_dir: str) -> DataFrame:

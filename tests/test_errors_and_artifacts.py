@@ -95,6 +95,38 @@ def test_refused_holdout_runs_name_the_reason(spark, tmp_path):
     assert found == {"open": ("not_frozen", 2, None), "good": ("ok", 2, 1), "late": ("too_early", 2, None), "used": ("already_read", 2, None)}
 
 
+def test_runs_of_both_score_tables_are_compared(spark, tmp_path):
+    # Invented runs: amounts and yes/no outcomes, "a" and "c" in one table and "b" and "d" in the other; "e" shares too few rows.
+    rng = np.random.default_rng(4)
+    labels = {"regression": rng.gamma(1, 500, 60) * (rng.random(60) < 0.6), "classification": (rng.random(60) < 0.4).astype(float)}
+    scores = {r: labels[t] + rng.normal(size=60) * noise * labels[t].std()
+              for r, t, noise in (("a", "regression", 0.5), ("b", "regression", 0.7), ("c", "classification", 2), ("d", "classification", 1), ("e", "regression", 1))}
+    task = lambda r: "classification" if r in "cd" else "regression"
+    for table, runs in (("scored_rows", "ace"), ("validation_scores", "bd")):
+        rows = [(i, r, r, i, "validation", task(r), float(labels[task(r)][i]), float(scores[r][i])) for r in runs for i in range(49 if r == "e" else 60)]
+        again = [(100 + row[0], *row[1:]) for row in rows[:9]]
+        spark.createDataFrame(rows + again, "score_id long, run_id string, candidate_id string, row_id long, eval_set string, task string, label double, score double"
+                              ).write.parquet(str(tmp_path / f"{table}.parquet"))
+
+    def r2(y, p):
+        return 1 - ((y - p) ** 2).mean() / y.var()
+
+    def auc(y, p):
+        above = p[y == 1][:, None] - p[y == 0]
+        return ((above > 0) + 0.5 * (above == 0)).mean()
+
+    found = {(r["run_a"], r["run_b"]): r for r in score_reports.paired_bootstrap(spark, str(tmp_path), replicates=1000).collect()}
+    assert set(found) == {("a", "b"), ("c", "d")}
+    for (a, b), metric in ((("a", "b"), r2), (("c", "d"), auc)):
+        y, row = labels[task(a)], found[a, b]
+        drawn = [rng.integers(0, 60, 60) for _ in range(2000)]
+        plain = np.array([metric(y[i], scores[a][i]) - metric(y[i], scores[b][i]) for i in drawn])
+        lo, hi = np.percentile(plain, [2.5, 97.5])
+        assert (row["metric"], row["shared_rows"]) == (metric.__name__, 60)
+        assert [row["mean_diff"], row["lo"], row["hi"]] == pytest.approx([plain.mean(), lo, hi], abs=max(0.02, (hi - lo) / 5))
+        assert row["share_a_better"] == pytest.approx((plain > 0).mean(), abs=0.05)
+
+
 def test_tweedie_finds_the_rates_behind_zero_heavy_amounts(spark):
     rng = np.random.default_rng(3)
     x = rng.normal(size=(4000, 2))
