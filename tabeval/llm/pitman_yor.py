@@ -1,20 +1,22 @@
 """Scoring texts with a hierarchical Pitman-Yor language model.
 
-Every context is a restaurant: its customers are the words that followed the context in training, and
-the tables they sit at are the customers of one parent restaurant, shared by all contexts. The base
-measure is even over the training words and one outcome for all others. The context of a word is
-the latest word of at most three letters before it: in running text a function word, which tells
-the language and the construction. Contexts are hashed to 4,096 restaurants.
+Every word is the context of the word after it, and every context is a restaurant: its customers are the
+words that followed the context in training, and the tables they sit at are the customers of one parent
+restaurant, shared by all contexts. The base measure is even over the training words and one outcome
+for all others.
 
 Gibbs sampling seats the customers. All customers of a word leave a restaurant and are seated again
 one by one, given the tables of everybody else; many seatings are averaged when texts are scored.
 
-Words are dealt over parts by a hash, with all their contexts. A part seats its own words and needs only
-the totals of each restaurant from the others. The number of parts follows the amount of text.
+Contexts are dealt over parts by a hash, each with all its customers and totals. The parent's words are
+dealt over as many parts. The two kinds exchange only what each part has of each word. The number of
+parts follows the amount of text. Pairs of words that only held-out texts have are kept with no
+customers, so that each part knows the parent's probability of every word it is asked for.
 """
 
 from __future__ import annotations
 
+import zlib
 from collections import defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -27,9 +29,7 @@ from pyspark.sql import functions as F
 
 from tabeval.llm.storage import stored
 
-CONTEXTS = 4096
-PARENT = CONTEXTS  # its place in totals, after the contexts
-START = 0  # the context of a text's first words
+START = b""  # the context of a text's first word; no word is empty
 END = b"\n"  # no word is white space
 STRENGTH = 1.0
 SAMPLES = 2
@@ -48,76 +48,104 @@ def chunks(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             yield from (chunk[i:i + CHUNK_TEXTS] for i in range(0, len(chunk), CHUNK_TEXTS))
 
 
-def count_words(texts: list[str | None], parts: int, by_text: bool) -> Iterator[dict]:
-    """Count words by context, and by text if ``by_text``: a record of arrays for each part.
+CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
-    ``words`` are hashes in ascending order; for each combination ``word`` is a place in them,
-    beside ``context``, ``text`` and ``count``.
+
+def stored_alone(df: DataFrame, job: str) -> DataFrame:
+    """``stored``, after which Spark drops the job's shuffle files: they are about as large as the texts."""
+    conf = df.sparkSession.conf
+    before = conf.get(CLEANUP, "false")
+    conf.set(CLEANUP, "true")
+    try:
+        return stored(df, job)
+    finally:
+        conf.set(CLEANUP, before)
+
+
+def pack(values: np.ndarray) -> bytes:
+    """Whole numbers from 0 on, compressed, in as few bytes each as the largest needs, after that number of bytes."""
+    kind = np.min_scalar_type(int(values.max(initial=0)))
+    return zlib.compress(bytes([kind.itemsize]) + values.astype(kind).tobytes(), 1)
+
+
+def unpack(packed: bytes) -> np.ndarray:
+    plain = zlib.decompress(packed)
+    return np.frombuffer(plain, f"u{plain[0]}", offset=1).astype(np.int64)
+
+
+def hashes_of(column: pd.Series) -> list[np.ndarray]:
+    return [np.frombuffer(h, np.uint64) for h in column]
+
+
+def count_pairs(texts: list[str | None], parts: int, learned: np.ndarray | None = None) -> Iterator[dict]:
+    """Count words by the word before them: a record of arrays for each part of the contexts.
+
+    ``contexts`` and ``words`` are hashes in ascending order. The pairs are in the order of their contexts:
+    ``runs`` tells how many each context has, ``word`` is a place in ``words``. They are counted for each
+    ``text``, or over the texts that are ``learned``; pairs that only others have then count 0.
     """
     numbers: defaultdict[bytes, int] = defaultdict()
     numbers.default_factory = numbers.__len__
+    start = numbers[START]
     read = [np.array(list(map(numbers.__getitem__, [*(t or "").encode().lower().split(), END])), np.int64) for t in texts]
     sizes = np.array([len(r) for r in read])
-    word, text = np.concatenate(read), np.repeat(np.arange(len(read)), sizes)
     hashes = np.array([xxhash.xxh64_intdigest(w) for w in numbers], np.uint64)
-    restaurant = np.array([1 + xxhash.xxh32_intdigest(w) % (CONTEXTS - 1) if len(w) <= 3 else START for w in numbers])
-
-    here = restaurant[word]
-    latest = np.maximum.accumulate(np.where(here > 0, np.arange(len(word)), 0))
-    latest = np.concatenate([[0], latest[:-1]])
-    first = np.repeat(np.cumsum(sizes) - sizes, sizes)
-    context = np.where((latest >= first) & (np.arange(len(word)) > first), here[latest], START)
-
-    order = np.lexsort((hashes, hashes % np.uint64(parts)))
-    place = np.empty_like(order)
-    place[order] = np.arange(len(order))
-    key = place[word] << 26 | context << 14 | (text if by_text else 0)
-    key, count = np.unique(key, return_counts=True)
-    hashes = hashes[order]
+    order = np.argsort(hashes)
+    rank = np.empty_like(order)
+    rank[order] = np.arange(len(order))
+    hashes, word = hashes[order], rank[np.concatenate(read)]
+    context = np.roll(word, 1)
+    context[np.cumsum(sizes) - sizes] = rank[start]
+
     part = (hashes % np.uint64(parts)).astype(np.int64)
-    starts = np.flatnonzero(np.diff(part, prepend=-1))
-    ends = np.append(starts[1:], len(part))
-    for start, end, low, high in zip(starts, ends, np.searchsorted(key, starts << 26), np.searchsorted(key, ends << 26)):
-        some = key[low:high]
-        yield {"part": int(part[start]), "words": hashes[start:end].tobytes(), "word": ((some >> 26) - start).astype(np.uint32).tobytes(),
-               "context": (some >> 14 & 0xFFF).astype(np.uint16).tobytes(), "text": (some & 0x3FFF).astype(np.uint16).tobytes() if by_text else b"",
-               "count": count[low:high].astype(np.uint32).tobytes()}
+    dealt = np.argsort(part, kind="stable")
+    place = np.empty_like(dealt)
+    place[dealt] = np.arange(len(dealt))
+    labels = np.arange(len(texts)) if learned is None else learned.astype(np.int64)
+    width = int(labels.max()) + 1
+    key, count = np.unique((place[context] * len(hashes) + word) * width + np.repeat(labels, sizes), return_counts=True)
+    pair, label = np.divmod(key, width)
+    context, word = np.divmod(pair, len(hashes))
+    owner = part[dealt[context]]
+    starts = np.flatnonzero(np.diff(owner, prepend=-1))
+    for low, high in zip(starts, np.append(starts[1:], len(owner))):
+        first = np.flatnonzero(np.diff(context[low:high], prepend=-1))
+        words, at = np.unique(word[low:high], return_inverse=True)
+        counted = {"count": pack(count[low:high]), "text": pack(label[low:high])} if learned is None else {"count": pack(count[low:high] * label[low:high])}
+        yield {"part": int(owner[low]), "contexts": hashes[dealt[context[low:high][first]]].tobytes(), "words": hashes[words].tobytes(),
+               "runs": pack(np.diff(first, append=high - low)), "word": pack(at), **counted}
 
 
 def merge_counts(rows: pd.DataFrame) -> pd.DataFrame:
     """Add up the counts of one part; the result has the same form."""
-    words = np.unique(np.concatenate([np.frombuffer(w, np.uint64) for w in rows["words"]]))
-    keys = np.concatenate([np.searchsorted(words, np.frombuffer(w, np.uint64))[np.frombuffer(i, np.uint32)] << 12 | np.frombuffer(c, np.uint16)
-                           for w, i, c in zip(rows["words"], rows["word"], rows["context"])])
-    counts = np.concatenate([np.frombuffer(c, np.int64 if rows["count_bytes"].iloc[0] == 8 else np.uint32) for c in rows["count"]])
+    contexts, words = (np.unique(np.concatenate(hashes_of(rows[c]))) for c in ("contexts", "words"))
+    keys = np.concatenate([np.repeat(np.searchsorted(contexts, c), unpack(r)) << 32 | np.searchsorted(words, w)[unpack(i)]
+                           for c, r, w, i in zip(hashes_of(rows["contexts"]), rows["runs"], hashes_of(rows["words"]), rows["word"])])
+    counts = np.concatenate([unpack(c) for c in rows["count"]])
     keys, at = np.unique(keys, return_inverse=True)
-    total = np.bincount(at, counts, len(keys)).astype(np.int64)
-    return pd.DataFrame([{"part": rows["part"].iloc[0], "words": words.tobytes(), "word": (keys >> 12).astype(np.uint32).tobytes(),
-                          "context": (keys & 0xFFF).astype(np.uint16).tobytes(), "count": total.tobytes(), "count_bytes": 8}])
+    return pd.DataFrame([{"part": rows["part"].iloc[0], "salt": 0, "contexts": contexts.tobytes(), "words": words.tobytes(),
+                          "runs": pack(np.bincount(keys >> 32)), "word": pack(keys & 0xFFFFFFFF), "count": pack(np.bincount(at, counts).astype(np.int64))}])
 
 
-COUNTS = "part int, salt int, words binary, word binary, context binary, count binary, count_bytes int"
+PAIRS = "part int, salt int, contexts binary, words binary, runs binary, word binary"
+COUNTS = f"{PAIRS}, count binary"
 
 
 @dataclass
 class Totals:
-    """What one part has to know of all others: customers and tables of each restaurant, and the discounts."""
+    """What all parts have to know: the discounts, and customers and tables of the parent restaurant."""
 
-    customers: np.ndarray
-    tables: np.ndarray  # a row for each seating
-    vocabulary: float
-    words: float
     discount: float
-    parent_discount: float
-
-    def new_table(self, sample: int) -> np.ndarray:
-        """The weight of opening a table, by restaurant."""
-        discounts = np.append(np.full(CONTEXTS, self.discount), self.parent_discount)
-        return STRENGTH + discounts * self.tables[sample]
+    parent_discount: float = 0.5
+    guests: float = 0
+    tables: float = 0
+    vocabulary: float = 0
+    words: float = 0
 
     @property
-    def base(self) -> float:
-        return 1 / (self.vocabulary + 1)
+    def new_table(self) -> float:
+        """The weight of opening a table in the parent restaurant for one word."""
+        return (STRENGTH + self.parent_discount * self.tables) / (self.vocabulary + 1)
 
 
 def draw_tables(customers: np.ndarray, opening: np.ndarray, discount: float, random: np.random.Generator) -> np.ndarray:
@@ -139,118 +167,134 @@ def draw_tables(customers: np.ndarray, opening: np.ndarray, discount: float, ran
     return tables
 
 
-def seatings(row: pd.Series, totals: Totals, random_state: int) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
-    """Seatings of one part: tables by word and context, then customers and tables of each word in the parent.
+class Part:
+    """Some contexts with all their customers."""
+
+    def __init__(self, row: pd.Series):
+        self.number, self.words = int(row["part"]), np.frombuffer(row["words"], np.uint64)
+        runs, self.word, self.count = unpack(row["runs"]), unpack(row["word"]), unpack(row["count"])
+        self.context = np.repeat(np.arange(len(runs)), runs)
+
+    def by_owner(self, parts: int) -> tuple[np.ndarray, np.ndarray]:
+        """Places of the words in the order of the parts that have them in the parent restaurant, and those parts."""
+        owner = (self.words % np.uint64(parts)).astype(np.int64)
+        order = np.argsort(owner, kind="stable")
+        return order, owner[order]
+
+    def reports(self, tables: np.ndarray, parts: int) -> pd.DataFrame:
+        """Tables and customers of each word here, for the parts that have the word in the parent restaurant."""
+        order, owner = self.by_owner(parts)
+        guests, count = (np.bincount(self.word, v, len(self.words)).astype(np.int64)[order] for v in (tables, self.count))
+        starts = np.flatnonzero(np.diff(owner, prepend=-1))
+        return pd.DataFrame([{"part": int(owner[a]), "source": self.number, "words": self.words[order[a:b]].tobytes(), "guests": pack(guests[a:b]), "count": pack(count[a:b])}
+                             for a, b in zip(starts, np.append(starts[1:], len(owner)))])
+
+    def told(self, answers: pd.DataFrame, parts: int) -> list[np.ndarray]:
+        """Customers and tables in the parent restaurant and occurrences in training, by word."""
+        order, out = self.by_owner(parts)[0], []
+        answers = answers.sort_values("owner")
+        for name in ("guests", "parent", "count"):
+            values = np.empty(len(order), np.int64)
+            values[order] = np.concatenate([unpack(v) for v in answers[name]])
+            out.append(values)
+        return out
+
+    def seat(self, above: np.ndarray, discount: float, random: np.random.Generator) -> Iterator[np.ndarray]:
+        """Tables by pair in the last ``SAMPLES`` of ``SWEEPS`` sweeps, which start with one table for each; ``above`` has the parent's probabilities."""
+        tables = (self.count > 0).astype(np.int64)
+        for sweep in range(SWEEPS):
+            opening = STRENGTH + discount * np.bincount(self.context, tables)
+            tables = draw_tables(self.count, opening[self.context] * above[self.word], discount, random)
+            if sweep >= SWEEPS - SAMPLES:
+                yield tables
+
+    def probabilities(self, row: pd.Series, totals: Totals) -> np.ndarray:
+        """The probability of each pair's word after its context; it is linear in the tables, so their mean gives the mean over seatings."""
+        tables, discount = unpack(row["tables"]) / SAMPLES, totals.discount
+        above = parent_probabilities(unpack(row["guests"]), unpack(row["parent"]), totals)
+        customers, opening = np.bincount(self.context, self.count), STRENGTH + discount * np.bincount(self.context, tables)
+        return (self.count - discount * tables + opening[self.context] * above[self.word]) / (STRENGTH + customers[self.context])
+
 
-    The sampler starts with one table for each word and context. The last ``SAMPLES`` of ``SWEEPS``
-    sweeps are returned.
+def parent_probabilities(guests: np.ndarray, tables: np.ndarray, totals: Totals) -> np.ndarray:
+    return (guests - totals.parent_discount * tables / SAMPLES + totals.new_table) / (STRENGTH + totals.guests)
+
+
+def discount(once: float | None, twice: float | None) -> float:
+    """The discount that so many counts of 1 and 2 suggest."""
+    return float(np.clip(((once or 0) + 0.5) / ((once or 0) + 2 * (twice or 0) + 1), 0.05, 0.95))
+
+
+REPORTS = "part int, source int, words binary, guests binary, count binary"
+SUMS = ("guests_sum", "parent_sum", "count_sum", "vocabulary", "alone", "pairs")
+
+
+def seat_parent(reports: DataFrame, totals: Totals, random_state: int) -> tuple[DataFrame, Totals]:
+    """Seat the tables of all contexts in the parent restaurant. Returns what each part of the contexts asked for, and new totals.
+
+    ``parent`` is a sum over ``SAMPLES`` seatings. At first, without totals, each word has one table.
     """
-    word, context = np.frombuffer(row["word"], np.uint32), np.frombuffer(row["context"], np.uint16)
-    count, size = np.frombuffer(row["count"], np.int64), len(row["words"]) // 8
-    random = np.random.default_rng([random_state, int(row["part"])])
-    guests = np.bincount(word, minlength=size)
-    parent = np.ones(size, np.int64)
-    for sweep in range(SWEEPS):
-        sample = max(0, sweep - SWEEPS + SAMPLES)
-        opening = totals.new_table(sample)
-        likely = (guests - totals.parent_discount * parent + opening[PARENT] * totals.base) / (STRENGTH + totals.customers[PARENT])
-        tables = draw_tables(count, opening[context] * likely[word], totals.discount, random)
-        guests = np.bincount(word, tables, size).astype(np.int64)
-        parent = draw_tables(guests, np.full(size, opening[PARENT] * totals.base), totals.parent_discount, random)
-        if sweep >= SWEEPS - SAMPLES:
-            yield tables, guests, parent
-
-
-def summed(rows: DataFrame, describe) -> dict[str, np.ndarray]:
-    """Add up what ``describe`` gives for each part: arrays by name, none longer than there are restaurants."""
-    def told(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            for _, row in batch.iterrows():
-                for name, values in describe(row).items():
-                    at = np.flatnonzero(values)
-                    yield pd.DataFrame({"name": name, "at": at, "value": values[at].astype(float)})
-
-    out: dict[str, np.ndarray] = defaultdict(lambda: np.zeros(CONTEXTS + 1))
-    for name, at, value in rows.mapInPandas(told, "name string, at int, value double").groupBy("name", "at").agg(F.sum("value")).collect():
-        out[name][at] = value
-    return out
-
-
-def first_totals(row: pd.Series) -> dict[str, np.ndarray]:
-    """Totals with one table for each word and context, and how many counts are 1 and 2, which settle the discounts."""
-    word, context = np.frombuffer(row["word"], np.uint32), np.frombuffer(row["context"], np.uint16)
-    count, guests = np.frombuffer(row["count"], np.int64), np.bincount(word)
-    return {"customers": np.append(np.bincount(context, count, CONTEXTS), len(word)),
-            "tables": np.append(np.bincount(context, minlength=CONTEXTS), len(guests)),
-            "counts": np.array([(count == 1).sum(), (count == 2).sum(), (guests == 1).sum(), (guests == 2).sum()])}
-
-
-def fit(restaurants: DataFrame, rounds: int = 2) -> tuple[DataFrame, Totals]:
-    """Seat all customers: ``rounds`` times for better totals, then for good. Returns the seated parts and their totals."""
-    got = summed(restaurants, first_totals)
-    discount = lambda once, twice: float(np.clip((once + 0.5) / (once + 2 * twice + 1), 0.05, 0.95))
-    ones, twos, alone, pairs = got["counts"][:4]
-    totals = Totals(got["customers"], np.tile(got["tables"], (SAMPLES, 1)), got["tables"][PARENT], got["customers"][:CONTEXTS].sum(),
-                    discount(ones, twos), discount(alone, pairs))
-
-    def seated_totals(seated: list) -> dict[str, np.ndarray]:
-        out = {}
-        for sample, (context, tables, guests, parent) in enumerate(seated):
-            out[f"tables{sample}"] = np.append(np.bincount(context, tables, CONTEXTS), parent.sum())
-            out[f"guests{sample}"] = np.append(np.zeros(CONTEXTS), guests.sum())
+    def seat(rows: pd.DataFrame) -> pd.DataFrame:
+        asked = hashes_of(rows["words"])
+        words, at = np.unique(np.concatenate(asked), return_inverse=True)
+        guests, count = (np.bincount(at, np.concatenate([unpack(v) for v in rows[c]]), len(words)).astype(np.int64) for c in ("guests", "count"))
+        random = np.random.default_rng([random_state, int(rows["part"].iloc[0])])
+        parent = sum(draw_tables(guests, np.full(len(words), totals.new_table), totals.parent_discount, random) if totals.vocabulary else (guests > 0).astype(np.int64)
+                     for _ in range(SAMPLES))
+        ends = np.cumsum([len(a) for a in asked])[:-1]
+        out = pd.DataFrame({"part": rows["source"].to_numpy(), "owner": rows["part"].to_numpy(),
+                            **{n: [pack(v[i]) for i in np.split(at, ends)] for n, v in (("guests", guests), ("parent", parent), ("count", count))}})
+        for name, value in zip(SUMS, (guests.sum(), parent.sum(), count.sum(), (count > 0).sum(), (guests == 1).sum(), (guests == 2).sum())):
+            out[name] = np.where(np.arange(len(out)) == 0, value, 0)
         return out
 
-    def known(got: dict[str, np.ndarray]) -> Totals:
-        customers = totals.customers.copy()
-        customers[PARENT] = np.mean([got[f"guests{s}"][PARENT] for s in range(SAMPLES)])
-        return Totals(customers, np.array([got[f"tables{s}"] for s in range(SAMPLES)]), totals.vocabulary, totals.words, totals.discount, totals.parent_discount)
+    answers = stored_alone(reports.groupBy("part").applyInPandas(
+        seat, "part int, owner int, guests binary, parent binary, count binary, " + ", ".join(f"{s} long" for s in SUMS)), "parent")
+    got = answers.agg(*(F.coalesce(F.sum(s), F.lit(0)).alias(s) for s in SUMS)).first()
+    parent_discount = totals.parent_discount if totals.vocabulary else discount(got["alone"], got["pairs"])
+    return answers.drop(*SUMS), Totals(totals.discount, parent_discount, got["guests_sum"], got["parent_sum"] / SAMPLES, got["vocabulary"], got["count_sum"])
 
-    for number in range(rounds):
-        now = totals
-        totals = known(summed(restaurants, lambda row: seated_totals(
-            [(np.frombuffer(row["context"], np.uint16), *s) for s in seatings(row, now, number)])))
 
-    def seat(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+def fit(restaurants: DataFrame, parts: int, rounds: int = 1) -> tuple[DataFrame, Totals]:
+    """Seat all customers, ``rounds`` times for a better parent restaurant and then for good.
+
+    Returns the pairs of each part with their ``tables``, a sum over seatings, what the parent has of each of ``words``, and ``seen``, how
+    often it occurs in training; and the totals.
+    """
+    def first(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             for _, row in batch.iterrows():
-                done = list(seatings(row, totals, rounds))
-                yield pd.DataFrame([{**row[["part", "words", "word", "context", "count"]],
-                                     **{name: np.array([s[i] for s in done], np.uint32).tobytes() for i, name in enumerate(("tables", "guests", "parent"))}}])
+                part = Part(row)
+                yield part.reports(part.count > 0, parts)
 
-    seated = stored(restaurants.mapInPandas(seat, "part int, words binary, word binary, context binary, count binary, tables binary, guests binary, parent binary"), "seated")
-    unpack = lambda row, name: np.frombuffer(row[name], np.uint32).reshape(SAMPLES, -1).astype(np.int64)
-    return seated, known(summed(seated, lambda row: seated_totals(
-        [(np.frombuffer(row["context"], np.uint16), *s) for s in zip(*(unpack(row, n) for n in ("tables", "guests", "parent")))])))
+    def tell(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            counts = [unpack(c) for c in batch["count"]]
+            yield pd.DataFrame({"once": [(c == 1).sum() for c in counts], "twice": [(c == 2).sum() for c in counts]})
 
+    got = restaurants.select("count").mapInPandas(tell, "once long, twice long").agg(F.sum("once"), F.sum("twice")).first()
+    answers, totals = seat_parent(restaurants.mapInPandas(first, REPORTS), Totals(discount(*got)), 0)
 
-class Part:
-    """The words of one part as they are seated, or a part without any."""
-
-    def __init__(self, rows: pd.DataFrame, totals: Totals):
-        self.totals = totals
-        row = rows.iloc[0] if len(rows) else defaultdict(bytes)
-        self.words = np.frombuffer(row["words"], np.uint64)
-        self.keys = np.frombuffer(row["word"], np.uint32).astype(np.int64) << 12 | np.frombuffer(row["context"], np.uint16)
-        self.count = np.append(np.frombuffer(row["count"], np.int64), 0)  # the last one stands for what isn't there
-        self.total = np.append(np.bincount(self.keys >> 12, self.count[:-1], len(self.words)), 0)
-        self.tables, self.guests, self.parent = (
-            np.hstack([np.frombuffer(row[n], np.uint32).reshape(SAMPLES, -1), np.zeros((SAMPLES, 1), np.uint32)]).astype(float) for n in ("tables", "guests", "parent"))
-
-    @staticmethod
-    def find(values: np.ndarray, wanted: np.ndarray) -> np.ndarray:
-        at = np.searchsorted(values, wanted)
-        return np.where(values[np.minimum(at, len(values) - 1)] == wanted, at, len(values)) if len(values) else np.zeros(len(wanted), int)
-
-    def probabilities(self, words: np.ndarray, context: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """How often each word occurs in training, and its probability after the context, averaged over the seatings."""
-        t, word = self.totals, self.find(self.words, words)
-        pair = self.find(self.keys, word << 12 | context)
-        out = np.zeros(len(words))
-        for sample in range(SAMPLES):
-            opening = t.new_table(sample)
-            above = (self.guests[sample][word] - t.parent_discount * self.parent[sample][word] + opening[PARENT] * t.base) / (STRENGTH + t.customers[PARENT])
-            out += (self.count[pair] - t.discount * self.tables[sample][pair] + opening[context] * above) / (STRENGTH + t.customers[context])
-        return self.total[word], out / SAMPLES
+    def seat(rows: pd.DataFrame, answers: pd.DataFrame, number: int) -> tuple[Part, list[np.ndarray], dict[str, list]]:
+        part = Part(rows.iloc[0])
+        guests, parent, seen = part.told(answers, parts)
+        above = parent_probabilities(guests, parent, totals)
+        tables = list(part.seat(above, totals.discount, np.random.default_rng([number, part.number])))
+        return part, tables, {"guests": [pack(guests)], "parent": [pack(parent)], "seen": [pack(seen)]}
+
+    for number in range(1, rounds + 1):
+        def again(rows: pd.DataFrame, answers: pd.DataFrame) -> pd.DataFrame:
+            part, tables, _ = seat(rows, answers, number)
+            return part.reports(tables[-1], parts)
+
+        answers, totals = seat_parent(restaurants.groupBy("part").cogroup(answers.groupBy("part")).applyInPandas(again, REPORTS), totals, number)
+
+    def finish(rows: pd.DataFrame, answers: pd.DataFrame) -> pd.DataFrame:
+        _, tables, parent = seat(rows, answers, rounds + 1)
+        return rows.assign(tables=[pack(sum(tables))], **parent)
+
+    columns = f"{COUNTS}, tables binary, guests binary, parent binary, seen binary"
+    return stored_alone(restaurants.groupBy("part").cogroup(answers.groupBy("part")).applyInPandas(finish, columns), "seated"), totals
 
 
 def score_texts(docs: DataFrame, doc_id: str, text: str, held_out: str) -> DataFrame:
@@ -267,32 +311,36 @@ def score_texts(docs: DataFrame, doc_id: str, text: str, held_out: str) -> DataF
 
     def train(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for chunk in chunks(batches):
-            rows = pd.DataFrame(count_words(chunk["text"].tolist(), parts, by_text=False)).drop(columns="text")
-            yield rows.assign(salt=int(chunk["doc_id"].iloc[0]) % salts, count_bytes=4)
+            yield pd.DataFrame(count_pairs(chunk["text"].tolist(), parts, ~chunk["held_out"].to_numpy(bool))).assign(salt=int(chunk["doc_id"].iloc[0]) % salts)
 
-    counts = docs.where("not held_out").select("doc_id", "text").mapInPandas(train, COUNTS)
+    counts = docs.mapInPandas(train, COUNTS)
     if salts > 1:
-        counts = counts.groupBy("part", "salt").applyInPandas(lambda rows: merge_counts(rows).assign(salt=0), COUNTS)
-    restaurants = stored(counts.groupBy("part").applyInPandas(lambda rows: merge_counts(rows).assign(salt=0), COUNTS), "restaurants")
-    seated, totals = fit(restaurants)
+        counts = counts.groupBy("part", "salt").applyInPandas(merge_counts, COUNTS)
+    seated, totals = fit(stored_alone(counts.groupBy("part").applyInPandas(merge_counts, COUNTS), "restaurants"), parts)
 
     def look_up(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for chunk in chunks(batches):
             ids = chunk["doc_id"].to_numpy(np.int64)
-            yield pd.DataFrame(count_words(chunk["text"].tolist(), parts, by_text=True)).assign(salt=int(ids[0]) % salts, ids=ids.tobytes())
+            yield pd.DataFrame(count_pairs(chunk["text"].tolist(), parts)).assign(salt=int(ids[0]) % salts, ids=ids.tobytes())
 
     def score(asked: pd.DataFrame, known: pd.DataFrame) -> pd.DataFrame:
-        part, out = Part(known, totals), []
+        out = []
+        if len(asked):
+            row = known.iloc[0]
+            contexts, words = (np.frombuffer(row[c], np.uint64) for c in ("contexts", "words"))
+            part, seen = Part(row), unpack(row["seen"])
+            keys, scores = part.context << 32 | part.word, np.log10(part.probabilities(row, totals))
         for _, row in asked.iterrows():
-            ids, at = np.frombuffer(row["ids"], np.int64), np.frombuffer(row["text"], np.uint16)
-            context, count = np.frombuffer(row["context"], np.uint16).astype(np.int64), np.frombuffer(row["count"], np.uint32)
-            seen, probability = part.probabilities(np.frombuffer(row["words"], np.uint64)[np.frombuffer(row["word"], np.uint32)], context)
+            ids, at, count = np.frombuffer(row["ids"], np.int64), unpack(row["text"]), unpack(row["count"])
+            word = np.searchsorted(words, np.frombuffer(row["words"], np.uint64))[unpack(row["word"])]
+            context = np.repeat(np.searchsorted(contexts, np.frombuffer(row["contexts"], np.uint64)), unpack(row["runs"]))
             add = lambda values: np.bincount(at, count * values, len(ids))
-            sums = pd.DataFrame({"doc_id": ids, "n_tokens": add(1), "n_known": add(seen > 0), "base": add(np.log10(seen + 0.1)), "score": add(np.log10(probability))})
+            sums = pd.DataFrame({"doc_id": ids, "n_tokens": add(1), "n_known": add(seen[word] > 0), "base": add(np.log10(seen[word] + 0.1)),
+                                 "score": add(scores[np.searchsorted(keys, context << 32 | word)])})
             out.append(sums[sums["n_tokens"] > 0])
         return pd.concat(out) if out else pd.DataFrame(columns=["doc_id", "n_tokens", "n_known", "base", "score"], dtype=float)
 
-    asked = docs.select("doc_id", "text").mapInPandas(look_up, "part int, salt int, words binary, word binary, context binary, text binary, count binary, ids binary")
+    asked = docs.select("doc_id", "text").mapInPandas(look_up, f"{COUNTS}, text binary, ids binary")
     copies = seated.withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
     partial = asked.groupBy("part", "salt").cogroup(copies.groupBy("part", "salt")).applyInPandas(
         score, "doc_id long, n_tokens double, n_known double, base double, score double")

@@ -168,12 +168,24 @@ def test_model_probabilities_add_up_and_learn_context(spark):
     held = [found[i] for i in range(0, 60, 10)]
     assert sum(r["score"] for r in held) > sum(r["base_score"] for r in held)
 
-    counts = pitman_yor.merge_counts(pd.DataFrame(pitman_yor.count_words(texts, 1, by_text=False)).assign(count_bytes=4, salt=0))
-    seated, totals = pitman_yor.fit(spark.createDataFrame(counts[["part", "words", "word", "context", "count", "count_bytes"]]))
-    part = pitman_yor.Part(seated.toPandas(), totals)
-    words = np.append(part.words, np.uint64(12345))
-    for context in np.unique(np.append(part.keys & 0xFFF, 77)):
-        assert part.probabilities(words, np.full(len(words), context))[1].sum() == pytest.approx(1, abs=0.02)
+    # Texts that aren't learned ask for every known word and an unknown one after every context.
+    known = sorted({w for t in texts for w in (t or "").split()})
+    asked = [f"{a} {b}" for a in [*known, "new"] for b in [*known, "new"]] + known
+    counts = pitman_yor.merge_counts(pd.DataFrame(pitman_yor.count_pairs(texts + asked, 1, np.arange(len(texts + asked)) < len(texts))))
+    seated, totals = pitman_yor.fit(spark.createDataFrame(counts, pitman_yor.COUNTS), 1)
+    row = seated.first()
+    part = pitman_yor.Part(row)
+    sums = np.bincount(part.context, part.probabilities(row, totals))
+    assert len(sums) == len(known) + 2 and sums == pytest.approx(1)
+
+
+def test_every_preceding_word_is_a_context(spark):
+    # Made-up texts: only the long Greek word before the last one tells which it is.
+    texts = [f"{'καλημέρα' if i % 2 else 'καληνύχτα'} {'ουρανός' if i % 2 else 'θάλασσα'}" for i in range(60)]
+    texts += ["καλημέρα ουρανός", "καληνύχτα ουρανός"]
+    docs = spark.createDataFrame([(i, t, i >= 60) for i, t in enumerate(texts)], "id long, text string, held boolean")
+    found = {r["doc_id"]: r["score"] for r in pitman_yor.score_texts(docs, "id", "text", "held").collect()}
+    assert found[60] > found[61] + 1
 
 
 def test_held_out_toxic_documents_are_rejected(spark):
