@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tabeval.llm import chat, decontaminate, packing, pitman_yor, quality, shards, simhash, top_k, toxicity
+from tabeval.llm import best_fit, chat, decontaminate, merkle, packing, pitman_yor, quality, shards, simhash, top_k, toxicity, vector_codes
 from tabeval.llm.storage import number_within, stored
 from tabeval.llm.token_counts import token_count
 from tabeval.sources.tables import read_table
@@ -93,3 +93,39 @@ def find_benchmark_leaks(spark: SparkSession, tables: str) -> DataFrame:
 def search_embeddings(spark: SparkSession, tables: str) -> DataFrame:
     """The ten nearest other vectors, by inner product, of every hundredth vector."""
     return top_k.largest_products(read_table(spark, tables, "embeddings"), "vec_id", "embedding", F.col("vec_id") % 100 == 0, k=10)
+
+
+def prove_documents(spark: SparkSession, tables: str) -> DataFrame:
+    """Merkle roots and proofs of all documents, and whether each still verifies.
+
+    As a test of the proofs, one document in seven, by a checksum of its id, is checked with one character
+    more in ``n_chars`` than it had; it verifies only if it has no such number.
+    """
+    docs = read_table(spark, tables, "documents")
+    changed = (F.crc32(F.col("doc_id").cast("string")) % 7 == 0) & F.col("n_chars").isNotNull()
+    leaves = docs.select("doc_id", "lang", merkle.row_digest("doc_id", "source", "lang", "n_chars", "text").alias("leaf"),
+                         F.when(changed, merkle.row_digest("doc_id", "source", "lang", F.col("n_chars") + 1, "text")).alias("changed"))
+    proved = merkle.manifest(leaves, "doc_id", "lang", "leaf", note="changed")
+    return (proved.withColumn("folded_root", merkle.folded(F.coalesce("note", "leaf"), F.col("proof"), F.col("path")))
+            .select("doc_id", "leaf", "subroot", "root", F.sha2(F.array_join("proof", ""), 256).alias("proof_sha256"),
+                    "folded_root", (F.col("folded_root") == F.col("root")).alias("verified")))
+
+
+def encode_embeddings(spark: SparkSession, tables: str) -> DataFrame:
+    """Every embedding as 16 indexes into learned codebooks, with the error that this makes, alone and by label.
+
+    Components are taken in steps of 1/256.
+    """
+    rows = read_table(spark, tables, "embeddings")
+    codes, books = vector_codes.encode(rows, "vec_id", "embedding", "label", scale=256, parts=16, entries=64, rounds=2)
+    totals = codes.groupBy("label").agg(F.sum("error").cast("long").alias("label_error")).withColumnRenamed("label", "_label")
+    numbers = ",".join(map(str, books.ravel().tolist()))
+    return (codes.join(totals, F.col("label").eqNullSafe(F.col("_label")))
+            .select("vec_id", F.lower(F.hex("code")).alias("code"), "error", "label_error", F.sha2(F.lit(numbers), 256).alias("codebooks_sha256")))
+
+
+def fill_sequences(spark: SparkSession, tables: str) -> DataFrame:
+    """Where each document lies in as few sequences of 4,096 tokens as best fit finds; only longer ones are cut."""
+    vocabulary = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    pieces = best_fit.cut_long(read_table(spark, tables, "documents"), "doc_id", "text", vocabulary, 4096, END_OF_DOCUMENT)
+    return best_fit.pack(pieces, "length", 4096)

@@ -40,3 +40,21 @@ def number_within(df: DataFrame, key: str, order: list[str], name: str) -> DataF
             .join(starts, F.col(key).eqNullSafe(F.col("_key")) & (F.col("_cell") == F.col("_of")))
             .withColumn(name, F.col("_start") + F.col("_row") - 1)
             .drop("_cell", "_row", "_key", "_of", "_start"))
+
+
+def number_in_order(df: DataFrame, order: list[str], name: str) -> DataFrame:
+    """Add ``name``: the place of each row in ascending ``order``, from 0 without gaps.
+
+    The rows are range-sorted over all tasks, so a value that many rows share should be followed by
+    a finer column. Each task numbers its range; the sizes of the ranges before it, one number for
+    each partition, are added. Nulls come first, strings go by their bytes, equal rows in any order.
+    """
+    placed = df.repartitionByRange(*order).sortWithinPartitions(*order).withColumn("_at", F.monotonically_increasing_id())
+    rows = stored(placed, "ordered")
+    # The upper bits of the id are the partition, the lower 33 the row in it.
+    sizes = rows.groupBy(F.shiftright("_at", 33).alias("_range")).agg(F.count("*").alias("_n"))
+    before = Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    starts = sizes.select("_range", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_start"))
+    return (rows.join(F.broadcast(starts), F.shiftright("_at", 33) == F.col("_range"))
+            .withColumn(name, F.col("_start") + F.col("_at").bitwiseAND(F.lit((1 << 33) - 1)))
+            .drop("_at", "_range", "_start"))
