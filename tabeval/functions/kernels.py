@@ -237,25 +237,6 @@ def pearson_or_null(x: Column, y: Column) -> Column:
     return F.when((F.stddev_pop(x) > 0) & (F.stddev_pop(y) > 0), r)
 
 
-# Poisson(1) cumulative probabilities P(K <= k) for k = 0..11; the tail beyond
-# is below 1e-9 and is assigned 12.
-_POISSON1_CDF = [sum(math.exp(-1.0) / math.factorial(j) for j in range(k + 1)) for k in range(12)]
-
-
-def poisson_weight(seed: int | str, replicate: Column, key: Column) -> Column:
-    """Poisson(1) bootstrap weight from a 64-bit hash of (seed, replicate, key).
-
-    The weight depends only on the row key and the replicate number, so it is
-    independent of partitioning and pairs models evaluated on the same rows.
-    """
-    h = F.xxhash64(F.lit(str(seed)), replicate.cast("int"), key)
-    u = h.bitwiseAND(F.lit((1 << 53) - 1)).cast("double") / F.lit(float(1 << 53))
-    expr = F.lit(12)
-    for k in reversed(range(12)):
-        expr = F.when(u < F.lit(_POISSON1_CDF[k]), F.lit(k)).otherwise(expr)
-    return expr.cast("double")
-
-
 def scalar_row(df: DataFrame, **exprs: Column) -> dict:
     """Evaluate a few aggregates in one job and return them as Python values."""
     row = df.agg(*[e.alias(k) for k, e in exprs.items()]).collect()[0]

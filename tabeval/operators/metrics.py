@@ -9,10 +9,13 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tabeval.functions.kernels import exact_quantiles, grouped_auc, grouped_average_precision, poisson_weight, prefix_sums
+from tabeval.functions.kernels import exact_quantiles, grouped_auc, grouped_average_precision, prefix_sums
+from tabeval.operators import resampling as rs
 
 EPS = 1e-9
 
@@ -143,82 +146,55 @@ def calibration_table(scores: DataFrame, by: Sequence[str], bins: int = 5) -> Da
     )
 
 
-def bootstrap_weights(scores: DataFrame, n: int, seed: int, key: str = "row_id") -> DataFrame:
-    """One row per (row, replicate) with a Poisson(1) weight; zero weights are dropped.
+def bootstrap_auc(scores: DataFrame, by: Sequence[str], n: int = 2000, seed: int = 42, key: str = "row_id") -> DataFrame:
+    """AUC with the 2.5 and 97.5 percentiles of its ``n`` Poisson-weighted resamples; one-class resamples are skipped."""
+    def interval(aucs: np.ndarray) -> tuple:
+        return rs.interval(aucs[np.isfinite(aucs)])
 
-    Replicates are generated in place on each partition by exploding a
-    sequence, so the expansion needs neither a join nor a shuffle.
-    """
-    w = scores.withColumn("replicate", F.explode(F.sequence(F.lit(0), F.lit(n - 1))))
-    w = w.withColumn("_w", poisson_weight(seed, F.col("replicate"), F.col(key)))
-    return w.where(F.col("_w") > 0)
+    found = rs.resampled_auc(scores, by, n, seed, key, interval, "lo double, hi double")
+    return roc_auc(scores, by).select(*by, "auc").join(found, list(by), "left").select(*by, "auc", "lo", "hi")
 
 
-def _percentiles(df: DataFrame, by: Sequence[str], value: str, probs: Sequence[float], prefix: str) -> DataFrame:
-    return exact_quantiles(df, value, probs, groups=by, name=prefix)
-
-
-def bootstrap_auc(scores: DataFrame, by: Sequence[str], n: int = 2000, seed: int = 42, key: str = "row_id") -> DataFrame:
-    """2.5 and 97.5 percentiles of the AUC over Poisson-weighted resamples; one-class resamples skipped."""
-    weighted = bootstrap_weights(scores, n, seed, key)
-    rep = grouped_auc(weighted, list(by) + ["replicate"], weight="_w").where(F.col("auc").isNotNull())
-    ci = _percentiles(rep, by, "auc", [0.025, 0.975], "ci")
-    exact = roc_auc(scores, by).select(*by, "auc")
-    return exact.join(ci, list(by), "left").select(*by, "auc", F.col("ci_0").alias("lo"), F.col("ci_1").alias("hi"))
-
-
-def _weighted_r2(df: DataFrame, by: Sequence[str]) -> DataFrame:
-    w, y, p = F.col("_w"), F.col("label"), F.col("score")
-    agg = df.groupBy(*by).agg(
-        F.sum(w).alias("_sw"), F.sum(w * y).alias("_sy"), F.sum(w * y * y).alias("_syy"), F.sum(w * (y - p) * (y - p)).alias("_se"),
-    )
-    var = F.try_divide(F.col("_syy"), F.col("_sw")) - F.try_divide(F.col("_sy"), F.col("_sw")) ** 2
-    std = F.sqrt(F.greatest(var, F.lit(0.0)))
-    return agg.select(*by, std.alias("_std"), (1 - F.try_divide(F.try_divide(F.col("_se"), F.col("_sw")), var)).alias("r2"))
+# Labels whose standard deviation is below this count as equal.
+LEAST_SPREAD = 1e-8
 
 
 def bootstrap_r2(scores: DataFrame, by: Sequence[str], n: int = 2000, seed: int = 42, key: str = "row_id") -> DataFrame:
-    weighted = bootstrap_weights(scores, n, seed, key)
-    rep = _weighted_r2(weighted, list(by) + ["replicate"]).where(F.col("_std") >= 1e-8)
-    ci = _percentiles(rep, by, "r2", [0.025, 0.975], "ci")
-    means = rep.groupBy(*by).agg(F.avg("r2").alias("mean_r2"))
-    exact = regression_metrics(scores, by).select(*by, "r2")
-    out = exact.join(means, list(by), "left").join(ci, list(by), "left")
-    return out.select(*by, "r2", "mean_r2", F.col("ci_0").alias("lo"), F.col("ci_1").alias("hi"))
-
-
-def _auc_differences(weighted: DataFrame, by: Sequence[str]) -> DataFrame:
-    a, b = (grouped_auc(weighted.withColumnRenamed(f"score_{run}", "score"), by, weight="_w").select(*by, F.col("auc").alias(f"_{run}")) for run in "ab")
-    return a.join(b, list(by)).select(*by, (F.col("_a") - F.col("_b")).alias("diff")).where(F.col("diff").isNotNull())
-
-
-def _r2_differences(weighted: DataFrame, by: Sequence[str]) -> DataFrame:
-    """Both runs share the labels, so only their squared errors differ. Equal labels are told by their range, as their variance is rounded."""
-    w, y = F.col("_w"), F.col("label")
-    error = lambda score: F.sum(w * (y - F.col(score)) * (y - F.col(score)))
-    agg = weighted.groupBy(*by).agg(
-        F.sum(w).alias("_sw"), F.sum(w * y).alias("_sy"), F.sum(w * y * y).alias("_syy"), (error("score_b") - error("score_a")).alias("_less"),
-        (F.max(y) - F.min(y)).alias("_range"),
-    )
-    var = F.col("_syy") / F.col("_sw") - (F.col("_sy") / F.col("_sw")) ** 2
-    return agg.withColumn("_var", var).where((F.col("_range") > 0) & (F.col("_var") >= 1e-16)).select(
-        *by, (F.col("_less") / F.col("_sw") / F.col("_var")).alias("diff"))
+    """R squared with the mean and the 2.5 and 97.5 percentiles of its resamples; those with equal labels are skipped."""
+    def interval(variance: np.ndarray, error: np.ndarray) -> tuple:
+        r2 = 1 - error[variance >= LEAST_SPREAD**2] / variance[variance >= LEAST_SPREAD**2]
+        return (r2.mean() if len(r2) else None, *rs.interval(r2))
+
+    found = rs.resampled_errors(scores, by, ["score"], n, seed, key, interval, "mean_r2 double, lo double, hi double")
+    return regression_metrics(scores, by).select(*by, "r2").join(found, list(by), "left").select(*by, "r2", "mean_r2", "lo", "hi")
 
 
 def paired_bootstrap(pairs: DataFrame, metric: str, n: int = 2000, seed: int = 42, key: str = "row_id") -> DataFrame:
     """Paired difference of two runs on their shared rows in ``metric``, ``auc`` or ``r2``.
 
-    ``pairs`` holds (run_a, run_b, row_id, label, score_a, score_b). Both runs
-    use the same weight per (row, replicate), so the resamples are paired.
-    Resamples with one class, or with equal labels for ``r2``, are skipped.
+    ``pairs`` holds (run_a, run_b, row_id, label, score_a, score_b). Both runs use the same weight of a
+    row in a resample, so the resamples are paired. Those with one class, or with equal labels for
+    ``r2``, are skipped.
     """
-    differences = {"auc": _auc_differences, "r2": _r2_differences}[metric]
-    diff = differences(bootstrap_weights(pairs, n, seed, key), ["run_a", "run_b", "replicate"])
-    ci = _percentiles(diff, ["run_a", "run_b"], "diff", [0.025, 0.975], "ci")
-    stats = diff.groupBy("run_a", "run_b").agg(F.avg("diff").alias("mean_diff"), F.avg((F.col("diff") > 0).cast("double")).alias("share_a_better"))
-    return stats.join(ci, ["run_a", "run_b"]).select(
-        "run_a", "run_b", "mean_diff", F.col("ci_0").alias("lo"), F.col("ci_1").alias("hi"), "share_a_better"
-    )
+    by, columns = ["run_a", "run_b"], "mean_diff double, lo double, hi double, share_a_better double"
+
+    def described(difference: np.ndarray) -> tuple:
+        return (difference.mean(), *rs.interval(difference), (difference > 0).mean()) if len(difference) else (None,) * 4
+
+    if metric == "r2":
+        def compare(variance: np.ndarray, error_a: np.ndarray, error_b: np.ndarray) -> tuple:
+            use = variance >= LEAST_SPREAD**2
+            return described((error_b - error_a)[use] / variance[use])
+
+        return rs.resampled_errors(pairs, by, ["score_a", "score_b"], n, seed, key, compare, columns)
+    sides = [pairs.select(*by, F.lit(run).alias("run"), key, "label", F.col(f"score_{run}").alias("score")) for run in "ab"]
+    aucs = rs.resampled_auc(sides[0].unionByName(sides[1]), [*by, "run"], n, seed, key, lambda aucs: (aucs,), "aucs array<double>")
+
+    def compare_aucs(rows: pd.DataFrame) -> pd.DataFrame:
+        a, b = rows.sort_values("run")["aucs"]
+        return pd.DataFrame([[*rows.iloc[0][by], *described((a - b)[np.isfinite(a - b)])]], columns=[*by, "mean_diff", "lo", "hi", "share_a_better"])
+
+    return aucs.groupBy(*by).applyInPandas(compare_aucs, f"run_a {pairs.schema['run_a'].dataType.simpleString()}, run_b {pairs.schema['run_b'].dataType.simpleString()}, {columns}")
 
 
 __all__ = [

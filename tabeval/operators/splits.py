@@ -29,6 +29,29 @@ def time_split(df: DataFrame, time_col: str, key: str, cuts: tuple[float, float]
     return out.withColumn("split", split)
 
 
+def label_splits(df: DataFrame, time_col: str, key: str, cuts: tuple[float, float] = (0.6, 0.8), min_rows: int = 10) -> DataFrame:
+    """Add the ``split`` that ``time_split`` gives, without positions.
+
+    Only the two columns of the order are sorted, to find the first row of validation and of test.
+    All rows are then compared with those two, so nothing else is shuffled. ``df`` is read several
+    times and should be a written table.
+    """
+    n = df.count()
+    if n < min_rows:
+        raise ValueError(f"label_splits needs at least {min_rows} rows, got {n}")
+    firsts = [int(cut * n) for cut in cuts]
+    placed = ordered_position(df.select(time_col, key), [time_col, key]).where(F.col("position").isin(firsts))
+    lits = scalar_literals(placed, **{f"{name}{i}": F.max(F.when(F.col("position") == first, F.col(name)))
+                                      for i, first in enumerate(firsts) for name in (time_col, key)})
+
+    def before(i: int) -> Column:
+        time, row = lits[f"{time_col}{i}"], lits[f"{key}{i}"]
+        earlier = F.coalesce(F.col(time_col) < time, F.col(time_col).isNull() & time.isNotNull())  # rows without a time come first
+        return earlier | (F.col(time_col).eqNullSafe(time) & (F.col(key) < row))
+
+    return df.withColumn("split", F.when(before(0), "train").when(before(1), "validation").otherwise("test"))
+
+
 def boundary_split(df: DataFrame, time_col: str, key: str, cuts: tuple[float, float] = (0.6, 0.8), min_rows: int = 30) -> DataFrame:
     """Split by the times found at positions floor(cuts·n), so equal times stay together."""
     n = df.count()

@@ -13,7 +13,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tabeval.operators.splits import time_split
+from tabeval.operators.splits import label_splits
 from tabeval.sources.snapshots import RAW_COLUMNS, clean_snapshots
 from tabeval.sources.tables import read_table, write_sized
 
@@ -42,18 +42,18 @@ def clean(spark: SparkSession, root: str) -> DataFrame:
     return clean_snapshots(raw_snapshots(spark, root))[0]
 
 
-def labelled_split(spark: SparkSession, root: str, written: bool = True) -> DataFrame:
-    """Labelled cleaned snapshots with ``position`` and ``split`` in (snapshot_date, row_id) order.
+def labelled(spark: SparkSession, root: str) -> DataFrame:
+    """Labelled cleaned snapshots, written once under the shared output folder and read back.
 
-    The split is written once under the shared output folder and read back:
-    reports make several passes over it (fitted statistics, then the
-    transform), and each pass then reads files with the split filter pushed
-    into the scan instead of repeating copy removal and the ordering. A
-    single-pass job passes ``written=False`` and gets the plan itself.
+    Reports make several passes over them; each then reads the columns it needs from files instead
+    of cleaning and removing copies again.
     """
-    c = clean(spark, root).where(F.col("is_labelled"))
-    split = time_split(c, TIME_COL, KEY)
-    return write_sized(spark, split, "labelled_split") if written else split
+    return write_sized(spark, clean(spark, root).where(F.col("is_labelled")), "labelled")
+
+
+def labelled_split(spark: SparkSession, root: str) -> DataFrame:
+    """Labelled cleaned snapshots with their ``split`` in (snapshot_date, row_id) order."""
+    return label_splits(labelled(spark, root), TIME_COL, KEY)
 
 
 def split_keys(spark: SparkSession, root: str) -> DataFrame:

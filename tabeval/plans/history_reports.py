@@ -2,18 +2,23 @@
 
 from __future__ import annotations
 
+import os
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tabeval.functions.kernels import ordered_position
 from tabeval.operators import cycles as cy
 from tabeval.operators import findings as fi
 from tabeval.operators import results as rs
 from tabeval.operators import text as tx
 from tabeval.plans import snapshot_reports as snapr
-from tabeval.plans.data import labelled_split
+from tabeval.plans import score_reports
+from tabeval.plans.data import labelled_split, scored_rows
 from tabeval.sources.artifacts import scan_artifacts
-from tabeval.sources.snapshots import export_tables
-from tabeval.sources.tables import read_table, run_folder
+from tabeval.sources.exports import export
+from tabeval.sources.tables import read_table, run_folder, write_sized
 
 
 def _results(spark, data_dir):
@@ -55,12 +60,35 @@ def upsert_candidate_results(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
     """Top five per experiment; the table is exported as CSV and JSON."""
-    board = rs.leaderboard(current_results(spark, data_dir))
-    export_tables({"leaderboard": board}, run_folder(spark, "export_csv"), fmt="csv")
-    export_tables({"leaderboard": board}, run_folder(spark, "export_json"), fmt="json")
+    board = write_sized(spark, rs.leaderboard(current_results(spark, data_dir)), "leaderboard")
+    export(board, run_folder(spark, "exports"))
     return board
 
 
+def export_tables(spark: SparkSession, data_dir: str, folder: str | None = None, with_scores: bool = False) -> DataFrame:
+    """Write the leaderboard, run metrics and cycle ledger as CSV and JSON, and tell what each file holds when read back.
+
+    They go to ``folder``, or else to a new one. ``with_scores`` adds the row-level scores with their
+    rank in each run. Returns ``export``, ``format``, ``row_count``, ``column_count`` and ``control_total``, a sum over one column.
+    """
+    auc, r2 = score_reports.roc_auc(spark, data_dir), score_reports.regression_metrics(spark, data_dir)
+    metrics = [m.select("run_id", "eval_set", F.lit(task).alias("task"), F.lit(name).alias("metric"), F.col(name).alias("value"))
+               for m, task, name in ((auc, "classification", "auc"), (r2, "regression", "r2"))]
+    tables = {"leaderboard": (rs.leaderboard(current_results(spark, data_dir)), "objective_score"),
+              "run_metrics": (metrics[0].unionByName(metrics[1]), "value"),
+              "cycle_ledger": (cycle_ledger(spark, data_dir), "runtime_seconds")}
+    if with_scores:
+        scored = scored_rows(spark, data_dir).withColumn("_down", -F.col("score"))
+        ranked_rows = ordered_position(scored, ["_down", "row_id"], ["run_id", "eval_set"], "rank")
+        tables["scores"] = (ranked_rows.withColumn("rank", F.col("rank") + 1).drop("_down"), "score")
+    folder, report = folder or run_folder(spark, "exports"), []
+    for name, (table, total) in tables.items():
+        for kind, back in export(write_sized(spark, table, name), os.path.join(folder, name)).items():
+            report.append(back.agg(F.lit(name).alias("export"), F.lit(kind).alias("format"), F.count("*").alias("row_count"),
+                                   F.lit(len(back.columns)).alias("column_count"), F.sum(total).alias("control_total")))
+    return reduce(DataFrame.unionByName, report)
+
+
 def plateau_signal(spark: SparkSession, data_dir: str) -> DataFrame:
     return rs.plateau_signal(ranked(spark, data_dir))
 

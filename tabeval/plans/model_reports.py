@@ -8,6 +8,9 @@ downstream work does not repeat the fit.
 
 from __future__ import annotations
 
+import datetime as dt
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,7 +21,8 @@ from tabeval.operators import models as md
 from tabeval.operators import splits as sp
 from tabeval.operators.features import rule_score as rule_expr
 from tabeval.plans.data import CATEGORICAL_FEATURES, KEY, LABEL, REVENUE, SCALED_FEATURES, TIME_COL, clean, labelled_split
-from tabeval.sources.tables import run_folder, write_sized
+from tabeval.sources.tables import output_root, run_folder, write_sized
+from tabeval.sources.versions import upsert
 
 MLP_ARCHITECTURES = {"mlp_shallow": (32,), "mlp_wide": (64, 32), "mlp_deep": (128, 64)}
 GRID = (
@@ -296,36 +300,35 @@ def select_then_refit(spark: SparkSession, data_dir: str) -> DataFrame:
     return results[0].unionByName(results[1]).select("fitted_on", "split", "rows", "positives", "auc")
 
 
-def evaluate_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
+def evaluate_candidates(spark: SparkSession, data_dir: str, results: str | None = None) -> DataFrame:
     """Majority baseline, logistic regression and boosted trees on train and validation; test is withheld.
 
-    Row-level scores and one result row per candidate are written under the
-    shared output folder; the returned table holds metrics per candidate and split.
+    The versioned table ``results``, or one in the shared output folder, keeps one row for each
+    candidate, which a rerun replaces. Row-level scores go to a new folder, named in that row. Returns
+    the metrics of each candidate and split.
     """
     frame, _ = _frame(spark, data_dir)
     seen = frame.where(F.col("split") != "test")
     rate = seen.where(F.col("split") == "train").agg(F.avg(F.col(LABEL).cast("double"))).collect()[0][0]
-    base = seen.select(KEY, "split", F.lit(rate).alias("probability"), F.lit("majority_baseline").alias("candidate_id"))
+    label = F.col(LABEL).cast("double").alias("label")
     logit_model, tree_model = md.run_concurrently([lambda: md.fit_logistic(seen, LABEL),
                                                    lambda: md.fit_gbt_classifier(seen, LABEL, early_stop=False, max_iter=40)])
-    logit = _prob(logit_model, seen).withColumn("candidate_id", F.lit("logistic"))
-    trees = _prob(tree_model, seen).withColumn("candidate_id", F.lit("boosted_trees"))
-    scores = base.unionByName(logit).unionByName(trees)
-    folder = run_folder(spark, "evaluate_candidates")
-    scores.write.partitionBy("candidate_id").parquet(f"{folder}/scores")
-    written = spark.read.parquet(f"{folder}/scores").join(seen.select(KEY, F.col(LABEL).cast("double").alias("label")), KEY)
-    s = written.withColumnRenamed("probability", "score")
-    by = ["candidate_id", "split"]
-    auc = me.roc_auc(s, by).select(*by, F.col("rows").alias("n_rows"), "positives", "auc")
-    losses = me.probability_losses(s, by).select(*by, "log_loss", "brier")
-    metrics = auc.join(losses, by)
-    result_rows = metrics.groupBy("candidate_id").agg(
-        F.map_from_entries(F.collect_list(F.struct("split", F.create_map(F.lit("auc"), F.col("auc"), F.lit("log_loss"),
-                                                                          F.col("log_loss"), F.lit("brier"), F.col("brier"))))).alias("metrics"),
-        F.max(F.when(F.col("split") == "validation", F.col("auc"))).alias("objective_score"),
-    ).withColumns({"experiment_id": F.lit("account_expansion"), "objective_metric": F.lit("val_auc"),
-                   "recorded_at": F.current_timestamp()})
-    result_rows.write.parquet(f"{folder}/results")
+    scores = seen.select(KEY, "split", label, F.lit(rate).alias("score"), F.lit("majority_baseline").alias("candidate_id"))
+    for name, model in (("logistic", logit_model), ("boosted_trees", tree_model)):
+        scored = md.positive_probability(model.transform(seen))
+        scores = scores.unionByName(scored.select(KEY, "split", label, F.col("probability").alias("score"), F.lit(name).alias("candidate_id")))
+    folder = run_folder(spark, "candidate_scores")
+    scores.write.partitionBy("candidate_id").parquet(folder)
     frame.unpersist()
-    return metrics.select("candidate_id", "split", F.col("n_rows").cast("long"), F.col("positives").cast("long"), "auc",
-                          "log_loss", "brier")
+    written, by = spark.read.parquet(folder), ["candidate_id", "split"]
+    losses = me.probability_losses(written, by).select(*by, "log_loss", "brier")
+    metrics = me.roc_auc(written, by).join(losses, by).select(*by, F.col("rows").alias("n_rows"), "positives", "auc", "log_loss", "brier")
+    metrics = write_sized(spark, metrics, "candidate_metrics")
+    measured = F.map_from_arrays(F.array(*map(F.lit, ("auc", "log_loss", "brier"))), F.array("auc", "log_loss", "brier"))
+    rows = metrics.groupBy("candidate_id").agg(
+        F.map_from_entries(F.collect_list(F.struct(F.col("split"), measured))).alias("metrics"),
+        F.max(F.when(F.col("split") == "validation", F.col("auc"))).alias("objective_score"),
+    ).withColumns({"experiment_id": F.lit("account_expansion"), "objective_metric": F.lit("val_auc"), "scores": F.lit(folder),
+                   "recorded_at": F.lit(dt.datetime.now(dt.timezone.utc))})
+    upsert(write_sized(spark, rows, "candidate_rows"), results or os.path.join(output_root(spark), "evaluated_candidates"), ["experiment_id", "candidate_id"])
+    return metrics

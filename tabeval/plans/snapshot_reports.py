@@ -11,7 +11,7 @@ from __future__ import annotations
 import datetime as dt
 import logging
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tabeval.operators import features as feat
@@ -20,7 +20,7 @@ from tabeval.operators import splits as sp
 from tabeval.operators import transforms as tr
 from tabeval.plans.data import (
     CATEGORICAL_FEATURES, KEY, LABEL, PROFILED_FEATURES, RAW, REVENUE, SCALED_FEATURES, SLICE_COLUMNS, TIME_COL, clean,
-    labelled_split, raw_snapshots, scored_rows,
+    labelled, labelled_split, raw_snapshots, scored_rows,
 )
 from tabeval.sources import snapshots as snap
 from tabeval.sources.tables import read_table, run_folder, table_path
@@ -72,7 +72,7 @@ def as_of_snapshot_view(spark: SparkSession, data_dir: str, as_of: dt.datetime =
 
 
 def time_split(spark: SparkSession, data_dir: str) -> DataFrame:
-    return labelled_split(spark, data_dir, written=False).select(KEY, TIME_COL, "position", "split")
+    return sp.time_split(labelled(spark, data_dir).select(KEY, TIME_COL), TIME_COL, KEY).select(KEY, TIME_COL, "position", "split")
 
 
 def boundary_split(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -354,13 +354,14 @@ def diagnostics_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def filter_training_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Snapshots fit for training. They are written; the log says how many were dropped."""
-    counts = Observation("training_rows")
-    judged = raw_snapshots(spark, data_dir).select(
-        KEY, "account_id", TIME_COL, "contract_value_t0", "avg_weekly_active_users", "seat_count", sp.usable_for_training().alias("_usable"))
+    raw = raw_snapshots(spark, data_dir)
     path = run_folder(spark, "training_rows")
-    judged.observe(counts, F.count("*").alias("rows"), F.count_if(~F.col("_usable")).alias("dropped")).where("_usable").drop("_usable").write.parquet(path)
-    logging.getLogger(__name__).warning("dropped %(dropped)d of %(rows)d snapshots before training", counts.get)
-    return spark.read.parquet(path)
+    raw.where(sp.usable_for_training()).select(
+        KEY, "account_id", TIME_COL, "contract_value_t0", "avg_weekly_active_users", "seat_count").write.parquet(path)
+    kept = spark.read.parquet(path)
+    rows = raw.count()
+    logging.getLogger(__name__).warning("dropped %d of %d snapshots before training", rows - kept.count(), rows)
+    return kept
 
 
 def select_features(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -195,23 +195,7 @@ def read_dataset(spark: SparkSession, path: str, fmt: str = "parquet", schema: T
     return df
 
 
-def export_tables(tables: dict[str, DataFrame], out_dir: str, fmt: str = "csv") -> dict[str, str]:
-    """Write result tables as headered CSV or JSON lines, one folder per table."""
-    paths = {}
-    for name, df in tables.items():
-        path = os.path.join(out_dir, name)
-        writer = df.write.mode("errorifexists")
-        if fmt == "csv":
-            writer.option("header", True).csv(path)
-        elif fmt == "json":
-            writer.json(path)
-        else:
-            raise ValueError(f"unknown format {fmt!r}")
-        paths[name] = path
-    return paths
-
-
 __all__ = [
     "SCHEMAS", "clean_snapshots", "clean_values", "drop_resent_copies", "ingest_snapshots", "freeze_batches",
-    "verify_manifests", "require_verified", "as_of_view", "read_dataset", "export_tables", "schema_hash",
+    "verify_manifests", "require_verified", "as_of_view", "read_dataset", "schema_hash",
 ]

@@ -85,14 +85,3 @@ def test_results_do_not_depend_on_partitioning(spark):
     for g, r in zip(["a", "b"], a):
         sub = pdf[pdf.g == g]
         assert r[3] == pytest.approx(brute_auc(sub.label.tolist(), sub.score.tolist()))
-
-
-def test_poisson_weights_are_deterministic_with_mean_one(spark):
-    df = spark.range(20000).select(F.col("id").alias("row_id"))
-    w = df.select(K.poisson_weight(7, F.lit(3), F.col("row_id")).alias("w"))
-    mean, var = w.agg(F.avg("w"), F.var_pop("w")).collect()[0]
-    assert mean == pytest.approx(1.0, abs=0.03)
-    assert var == pytest.approx(1.0, abs=0.05)
-    again = df.repartition(5).select("row_id", K.poisson_weight(7, F.lit(3), F.col("row_id")).alias("w"))
-    x = dict(df.select("row_id", K.poisson_weight(7, F.lit(3), F.col("row_id")).alias("w")).collect())
-    assert all(x[r] == v for r, v in again.collect())
