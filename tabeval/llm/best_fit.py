@@ -10,7 +10,7 @@ from __future__ import annotations
 import struct
 import zlib
 from collections.abc import Iterator
-from functools import lru_cache, reduce
+from functools import reduce
 
 import numpy as np
 import pandas as pd
@@ -18,35 +18,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tabeval.llm.storage import number_in_order, stored
+from tabeval.llm.word_pairs import encoder
 
 # Documents and gaps that one task sweeps, about.
 SHARE = 20_000
 
 
-@lru_cache(maxsize=2)
-def encoder(spec: str):
-    """A function from texts to their ids as little-endian 32-bit integers, for vocabularies that drop white space.
-
-    No token then reaches over white space, and words that were seen lately are looked up.
-    """
-    from tokenizers import Tokenizer
-
-    tokenizer, known = Tokenizer.from_str(spec), {}
-
-    def encode(texts: list[str]) -> Iterator[bytes]:
-        cut = [text.replace("\n", " ").replace("\t", " ").split(" ") for text in texts]
-        if len(known) > 500_000:
-            known.clear()
-        new = list(set().union(*cut) - known.keys())
-        once = {}
-        for word, found in zip(new, tokenizer.encode_batch_fast(new, add_special_tokens=False)):
-            (known if len(word) <= 64 else once)[word] = struct.pack(f"<{len(found.ids)}I", *found.ids)
-        for words in cut:
-            yield b"".join([known[word] if word in known else once[word] for word in words])
-
-    return encode
-
-
 def cut_long(docs: DataFrame, doc_id: str, text: str, tokenizer: str, window: int, end_id: int) -> DataFrame:
     """Tokenize documents, each with ``end_id`` after it, and cut those longer than ``window`` into pieces of that length.
 
@@ -61,10 +38,10 @@ def cut_long(docs: DataFrame, doc_id: str, text: str, tokenizer: str, window: in
         encode, end = encoder(spec), struct.pack("<I", end_id)
         for texts in batches:
             rows = []
-            for first in range(0, len(texts), 500):
-                for data in encode(texts.iloc[first:first + 500].fillna("").tolist()):
-                    pieces = range(0, len(data) + 4, 4 * window)
-                    rows.append([{"length": len(p) // 4, "ids_crc32": zlib.crc32(p)} for p in ((data + end)[i:i + 4 * window] for i in pieces)])
+            for value in texts:
+                data = encode(value) + end
+                pieces = [data[i:i + 4 * window] for i in range(0, len(data), 4 * window)]
+                rows.append([{"length": len(p) // 4, "ids_crc32": zlib.crc32(p)} for p in pieces])
             yield pd.Series(rows, dtype=object)
 
     pieces = docs.select(F.col(doc_id).alias("doc_id"), F.posexplode(cut(F.col(text))).alias("piece", "_cut"))

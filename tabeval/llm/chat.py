@@ -54,6 +54,9 @@ def parse(formatted: str) -> list[tuple[str, str, int, int]]:
 
 
 def returns_intact(turn: Turn, rendered: str) -> bool:
+    """Whether the parser gets ``turn`` back and no reader of control strings sees another start or end."""
+    if (rendered.count(START), rendered.count(END)) != (1, 1):
+        return False
     try:
         return [(role, text) for role, text, _, _ in parse(rendered)] == [turn]
     except ValueError:
@@ -61,7 +64,7 @@ def returns_intact(turn: Turn, rendered: str) -> bool:
 
 
 def render(turns: list[Turn]) -> str:
-    """Render turns, escaping only those that don't come back from the parser as they went in."""
+    """Render turns, escaping those that don't come back from the parser as they went in or hold control strings."""
     parts = []
     for role, text in turns:
         rendered = f"{START}{role}\n{text}{END}\n"
