@@ -20,6 +20,7 @@ import zlib
 from collections import defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 import pandas as pd
@@ -38,6 +39,8 @@ SWEEPS = 3
 PART_BYTES = 32_000_000
 CHUNK_CHARACTERS = 6_000_000
 CHUNK_TEXTS = 10_000
+TURNS = 4
+BUSY = 4  # times the usual number of customers
 
 
 def chunks(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -129,6 +132,7 @@ def merge_counts(rows: pd.DataFrame) -> pd.DataFrame:
 
 PAIRS = "part int, salt int, contexts binary, words binary, runs binary, word binary"
 COUNTS = f"{PAIRS}, count binary"
+SEATED = "part int, tables binary, guests binary, parent binary, seen binary"
 
 
 @dataclass
@@ -258,8 +262,8 @@ def seat_parent(reports: DataFrame, totals: Totals, random_state: int) -> tuple[
 def fit(restaurants: DataFrame, parts: int, rounds: int = 1) -> tuple[DataFrame, Totals]:
     """Seat all customers, ``rounds`` times for a better parent restaurant and then for good.
 
-    Returns the pairs of each part with their ``tables``, a sum over seatings, what the parent has of each of ``words``, and ``seen``, how
-    often it occurs in training; and the totals.
+    Returns for each part the ``tables`` of its pairs, a sum over seatings, what the parent has of each of its words, and ``seen``, how
+    often that occurs in training; and the totals.
     """
     def first(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -290,11 +294,24 @@ def fit(restaurants: DataFrame, parts: int, rounds: int = 1) -> tuple[DataFrame,
         answers, totals = seat_parent(restaurants.groupBy("part").cogroup(answers.groupBy("part")).applyInPandas(again, REPORTS), totals, number)
 
     def finish(rows: pd.DataFrame, answers: pd.DataFrame) -> pd.DataFrame:
-        _, tables, parent = seat(rows, answers, rounds + 1)
-        return rows.assign(tables=[pack(sum(tables))], **parent)
+        part, tables, parent = seat(rows, answers, rounds + 1)
+        return pd.DataFrame({"part": part.number, "tables": [pack(sum(tables))], **parent})
 
-    columns = f"{COUNTS}, tables binary, guests binary, parent binary, seen binary"
-    return stored_alone(restaurants.groupBy("part").cogroup(answers.groupBy("part")).applyInPandas(finish, columns), "seated"), totals
+    return stored_alone(restaurants.groupBy("part").cogroup(answers.groupBy("part")).applyInPandas(finish, SEATED), "seated"), totals
+
+
+def copies_of_busy_parts(restaurants: DataFrame) -> dict[int, int]:
+    """How many tasks each part with several times the usual number of customers is to be scored by.
+
+    Together these are fewer than a quarter of the parts; all others have one.
+    """
+    def tell(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            yield pd.DataFrame({"part": batch["part"], "customers": [float(unpack(c).sum()) for c in batch["count"]]})
+
+    customers = stored(restaurants.select("part", "count").mapInPandas(tell, "part int, customers double"), "customers")
+    usual = customers.agg(F.avg("customers")).first()[0] or 1.0
+    return {r["part"]: 1 + int(r["customers"] / usual / BUSY) for r in customers.where(F.col("customers") >= BUSY * max(usual, 1.0)).collect()}
 
 
 def score_texts(docs: DataFrame, doc_id: str, text: str, held_out: str) -> DataFrame:
@@ -316,17 +333,21 @@ def score_texts(docs: DataFrame, doc_id: str, text: str, held_out: str) -> DataF
     counts = docs.mapInPandas(train, COUNTS)
     if salts > 1:
         counts = counts.groupBy("part", "salt").applyInPandas(merge_counts, COUNTS)
-    seated, totals = fit(stored_alone(counts.groupBy("part").applyInPandas(merge_counts, COUNTS), "restaurants"), parts)
+    restaurants = stored_alone(counts.groupBy("part").applyInPandas(merge_counts, COUNTS), "restaurants")
+    seated, totals = fit(restaurants, parts)
+    copies = copies_of_busy_parts(restaurants)
 
     def look_up(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for chunk in chunks(batches):
             ids = chunk["doc_id"].to_numpy(np.int64)
-            yield pd.DataFrame(count_pairs(chunk["text"].tolist(), parts)).assign(salt=int(ids[0]) % salts, ids=ids.tobytes())
+            asked = pd.DataFrame(count_pairs(chunk["text"].tolist(), parts)).assign(ids=ids.tobytes())
+            yield asked.assign(salt=[int(ids[0]) % copies.get(part, 1) for part in asked["part"]])
 
     def score(asked: pd.DataFrame, known: pd.DataFrame) -> pd.DataFrame:
         out = []
         if len(asked):
-            row = known.iloc[0]
+            # What was counted and how it was seated are two rows.
+            row = known.bfill().iloc[0]
             contexts, words = (np.frombuffer(row[c], np.uint64) for c in ("contexts", "words"))
             part, seen = Part(row), unpack(row["seen"])
             keys, scores = part.context << 32 | part.word, np.log10(part.probabilities(row, totals))
@@ -340,11 +361,17 @@ def score_texts(docs: DataFrame, doc_id: str, text: str, held_out: str) -> DataF
             out.append(sums[sums["n_tokens"] > 0])
         return pd.concat(out) if out else pd.DataFrame(columns=["doc_id", "n_tokens", "n_known", "base", "score"], dtype=float)
 
-    asked = docs.select("doc_id", "text").mapInPandas(look_up, f"{COUNTS}, text binary, ids binary")
-    copies = seated.withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
-    partial = asked.groupBy("part", "salt").cogroup(copies.groupBy("part", "salt")).applyInPandas(
-        score, "doc_id long, n_tokens double, n_known double, base double, score double")
-    scores = partial.groupBy("doc_id").agg(*(F.sum(c).alias(c) for c in ("n_tokens", "n_known", "base", "score")))
+    number = F.coalesce(F.create_map(*(F.lit(x) for pair in copies.items() for x in pair))[F.col("part")], F.lit(1)) if copies else F.lit(1)
+    known = restaurants.drop("salt").unionByName(seated, allowMissingColumns=True).withColumn("salt", F.explode(F.sequence(F.lit(0), number - 1)))
+
+    def scored(turn: int) -> DataFrame:
+        asked = docs.where(F.pmod(F.xxhash64("doc_id"), F.lit(TURNS)) == turn).select("doc_id", "text").mapInPandas(look_up, f"{COUNTS}, text binary, ids binary")
+        partial = asked.groupBy("part", "salt").cogroup(known.groupBy("part", "salt")).applyInPandas(
+            score, "doc_id long, n_tokens double, n_known double, base double, score double")
+        return stored_alone(partial.groupBy("doc_id").agg(*(F.sum(c).alias(c) for c in ("n_tokens", "n_known", "base", "score"))), "scores")
+
+    # Texts take turns, so that the word pairs of a quarter of them lie on disk at a time.
+    scores = reduce(DataFrame.union, [scored(turn) for turn in range(TURNS)])
     spread = float(np.log10(totals.words + 0.1 * (totals.vocabulary + 1)))
     kept = docs.groupBy("doc_id").agg(F.max("held_out").alias("held_out"))
     return scores.join(kept, "doc_id").select(
