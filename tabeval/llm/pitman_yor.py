@@ -39,7 +39,7 @@ SWEEPS = 3
 PART_BYTES = 32_000_000
 CHUNK_CHARACTERS = 6_000_000
 CHUNK_TEXTS = 10_000
-TURNS = 4
+TURNS = 2
 BUSY = 4  # times the usual number of customers
 
 
@@ -370,7 +370,7 @@ def score_texts(docs: DataFrame, doc_id: str, text: str, held_out: str) -> DataF
             score, "doc_id long, n_tokens double, n_known double, base double, score double")
         return stored_alone(partial.groupBy("doc_id").agg(*(F.sum(c).alias(c) for c in ("n_tokens", "n_known", "base", "score"))), "scores")
 
-    # Texts take turns, so that the word pairs of a quarter of them lie on disk at a time.
+    # Texts take turns, so that the word pairs of only half of them lie on disk at a time.
     scores = reduce(DataFrame.union, [scored(turn) for turn in range(TURNS)])
     spread = float(np.log10(totals.words + 0.1 * (totals.vocabulary + 1)))
     kept = docs.groupBy("doc_id").agg(F.max("held_out").alias("held_out"))
