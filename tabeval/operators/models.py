@@ -29,7 +29,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tabeval.functions.columns import finite
-from tabeval.functions.kernels import exact_quantiles, scalar_row
+from tabeval.functions.kernels import exact_quantiles, grouped_auc, scalar_row
 from tabeval.operators.transforms import to_long
 
 T = TypeVar("T")
@@ -62,6 +62,19 @@ class Preprocessor:
                 out[f"cat__{c}__{k}"] = F.coalesce((v == F.lit(k)).cast("double"), F.lit(0.0))
         return out
 
+    def tree_columns(self) -> dict[str, Column]:
+        """Imputed features for trees: numbers as they are, a category as its place in the vocabulary, -1 if train has none such."""
+        out = {c: F.coalesce(finite(F.col(c).cast("double")), F.lit(self.medians.get(c))) for c in self.numeric}
+        for c in self.categorical:
+            seen = F.array(*map(F.lit, self.vocab.get(c, []))).cast("array<string>")
+            out[c] = (F.array_position(seen, F.coalesce(F.col(c).cast("string"), F.lit(self.modes.get(c)))) - 1).cast("double")
+            out[c] = F.coalesce(out[c], F.lit(-1.0))
+        return out
+
+    @property
+    def most_categories(self) -> int:
+        return max(map(len, self.vocab.values()), default=0)
+
     @property
     def output_columns(self) -> list[str]:
         return list(self.columns())
@@ -74,7 +87,7 @@ def fit_preprocessor(df: DataFrame, numeric: Sequence[str], categorical: Sequenc
     if numeric:
         long = to_long(train, [], numeric)
         med = exact_quantiles(long, "value", [0.5], groups=["feature"]).collect()
-        prep.medians = {r["feature"]: r["q_0"] for r in med}
+        prep.medians = dict.fromkeys(numeric, 0.0) | {r["feature"]: r["q_0"] for r in med}  # 0 where train has no value at all
         imputed = {c: F.coalesce(finite(F.col(c).cast("double")), F.lit(prep.medians.get(c))) for c in numeric}
         stats = scalar_row(train, **{f"m{i}": F.avg(e) for i, e in enumerate(imputed.values())},
                            **{f"s{i}": F.stddev_pop(e) for i, e in enumerate(imputed.values())})
@@ -103,6 +116,26 @@ def with_features(df: DataFrame, prep: Preprocessor, out: str = "features") -> D
     return VectorAssembler(inputCols=list(cols), outputCol=out, handleInvalid="keep").transform(wide)
 
 
+def with_tree_features(df: DataFrame, prep: Preprocessor, booleans: Sequence[str] = (), out: str = "features") -> DataFrame:
+    """Add a vector for tree models, whose columns know which features are categories.
+
+    A split then separates two sets of categories at once, which takes many splits on indicators.
+    Categories that train doesn't have share a number of their own. The model needs more bins than
+    the longest vocabulary has entries.
+    """
+    columns = prep.tree_columns() | {c: F.coalesce(F.col(c).cast("double"), F.lit(0.0)) for c in booleans}
+    inputs = []
+    for name, column in columns.items():
+        if name in prep.vocab:
+            size = len(prep.vocab[name])
+            kind = {"ml_attr": {"type": "nominal", "name": name, "num_vals": size + 1}}
+            column = F.when(column < 0, F.lit(float(size))).otherwise(column).alias(f"tree__{name}", metadata=kind)
+        inputs.append(column.alias(f"tree__{name}") if name not in prep.vocab else column)
+    wide = df.select("*", *inputs)
+    assembled = VectorAssembler(inputCols=[f"tree__{c}" for c in columns], outputCol=out, handleInvalid="keep").transform(wide)
+    return assembled.drop(*(f"tree__{c}" for c in columns))
+
+
 def positive_probability(df: DataFrame, col: str = "probability", name: str = "probability") -> DataFrame:
     return df.withColumn(name, vector_to_array(F.col(col))[1])
 
@@ -132,7 +165,7 @@ def fit_ridge(df: DataFrame, label: str, alpha: float = 2.0, split_col: str = "s
     alpha · std(y) / n on the train rows.
     """
     train = df.where((F.col(split_col) == "train") & F.col(label).isNotNull())
-    stats = scalar_row(train, n=F.count(F.lit(1)), s=F.stddev_samp(label))
+    stats = scalar_row(train, n=F.count(F.lit(1)), s=F.stddev_pop(label))
     n, s = stats["n"], stats["s"] or 1.0
     lr = LinearRegression(featuresCol=features, labelCol=label, regParam=alpha * s / max(n, 1), elasticNetParam=0.0,
                           standardization=False, solver="normal", fitIntercept=True)
@@ -142,16 +175,44 @@ def fit_ridge(df: DataFrame, label: str, alpha: float = 2.0, split_col: str = "s
 
 
 def fit_gbt_classifier(df: DataFrame, label: str, split_col: str = "split", features: str = "features", max_iter: int = 60,
-                       max_depth: int = 3, step: float = 0.1, subsample: float = 0.8, seed: int = 7, early_stop: bool = True):
-    """Boosted trees; with ``early_stop`` the validation split stops boosting once its loss stops improving."""
-    fit_rows = df.where(F.col(split_col).isin("train", "validation") if early_stop else F.col(split_col) == "train")
+                       max_depth: int = 3, step: float = 0.1, subsample: float = 0.8, seed: int = 7, bins: int = 32):
+    """Boosted trees for a 0/1 label, fitted on train; ``best_prefix`` tells how many of them to keep."""
     gbt = GBTClassifier(featuresCol=features, labelCol=label, maxIter=max_iter, maxDepth=max_depth, stepSize=step,
-                        subsamplingRate=subsample, seed=seed)
-    if early_stop:
-        fit_rows = fit_rows.withColumn("_is_val", F.col(split_col) == "validation")
-        gbt.setValidationIndicatorCol("_is_val")
-        gbt.set(gbt.validationTol, 0.0)
-    return gbt.fit(fit_rows.withColumn(label, F.col(label).cast("double")))
+                        subsamplingRate=subsample, seed=seed, maxBins=max(bins, 32))
+    return gbt.fit(df.where(F.col(split_col) == "train").withColumn(label, F.col(label).cast("double")))
+
+
+def with_prefix_scores(df: DataFrame, model, features: str = "features", out: str = "prefix_scores") -> DataFrame:
+    """Add the probabilities that the first tree of a boosted ensemble gives, the first two, and so on, in one pass."""
+    kept, total, sums = df.columns, F.lit(0.0), []
+    for i, (tree, weight) in enumerate(zip(model.trees, model.treeWeights)):
+        df = tree.setFeaturesCol(features).setPredictionCol(f"_tree{i}").transform(df)
+        sums.append(weight * F.col(f"_tree{i}"))
+    margins = F.aggregate(F.array(*sums), F.array().cast("array<double>"),
+                          lambda done, x: F.concat(done, F.array(F.coalesce(F.try_element_at(done, F.lit(-1)), total) + x)))
+    return df.select(*kept, F.transform(margins, lambda m: 1 / (1 + F.exp(-2 * m))).alias(out))
+
+
+def best_prefix(scored: DataFrame, label: str, scores: str = "prefix_scores", buckets: int = 1000) -> tuple[int, float | None]:
+    """How many trees give the best AUC on ``scored``, the fewest on ties, and that AUC; None with one class.
+
+    Counts by bucket of the probability bound the AUC of every prefix. Only those whose bounds reach
+    the best lower bound are then ranked row by row.
+    """
+    long = scored.select(F.col(label).cast("double").alias("label"), F.posexplode(scores).alias("trees", "score"))
+    counts = (long.groupBy("trees", F.floor(F.col("score") * buckets).alias("bucket"))
+              .agg(F.sum("label").alias("pos"), F.sum(1 - F.col("label")).alias("neg")).toPandas())  # at most buckets x trees rows
+    low, high = {}, {}
+    for trees, of in counts.sort_values("bucket").groupby("trees"):
+        pairs = of["pos"].sum() * of["neg"].sum()
+        if not pairs:
+            return len(low) + 1, None
+        low[trees] = (of["pos"] * (of["neg"].cumsum() - of["neg"])).sum() / pairs
+        high[trees] = low[trees] + (of["pos"] * of["neg"]).sum() / pairs
+    close = [trees for trees, auc in high.items() if auc >= max(low.values())]
+    aucs = grouped_auc(long.where(F.col("trees").isin(close)), ["trees"]).select("trees", "auc").collect()
+    trees, auc = max(((r["trees"], r["auc"]) for r in aucs), key=lambda found: (found[1], -found[0]))
+    return trees + 1, auc
 
 
 def fit_gbt_regressor(df: DataFrame, label: str, split_col: str = "split", features: str = "features", weight: str | None = None,

@@ -7,6 +7,7 @@ job per column.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, Window
@@ -16,6 +17,7 @@ from pyspark.sql import types as T
 from tabeval.functions.columns import finite, is_floating
 from tabeval.functions.kernels import exact_quantiles, grouped_auc, pearson, prefix_sums
 from tabeval.operators.transforms import to_long
+from tabeval.sources.tables import write_sized
 
 
 def infer_problem_type(df: DataFrame) -> DataFrame:
@@ -230,40 +232,38 @@ def univariate_auc(df: DataFrame, features: Sequence[str], label: str, by: Seque
 def spearman_matrix(df: DataFrame, features: Sequence[str]) -> DataFrame:
     """Absolute Spearman correlation for every ordered pair, on rows where both are present.
 
-    Each unordered pair keeps its own rows, so ranks are computed per pair: the
-    values are counted per (pair, side, value), mid-ranks come from the
-    running-count kernel, and the Pearson correlation of the ranks is one
-    aggregate per pair.
+    A value is ranked once, with one running count for each other feature: that of the rows where
+    the other is present too. So a value has a rank for each pair, without a copy of the rows for
+    each. Means and variances of ranks follow from the counts; only their products need the rows.
     """
-    spark = df.sparkSession
     feats = list(features)
-    pairs = [(a, b) for i, a in enumerate(feats) for b in feats[i + 1:]]
-    wide = df.select(*[finite(F.col(f).cast("double")).alias(f) for f in feats])
-    stacks = [
-        F.struct(F.lit(a).alias("a"), F.lit(b).alias("b"), F.col(a).alias("x"), F.col(b).alias("y"))
-        for a, b in pairs
-    ]
-    long = wide.select(F.explode(F.array(*stacks)).alias("p")).select("p.*")
-    long = long.where(F.col("x").isNotNull() & F.col("y").isNotNull())
-
-    # Both sides of every pair are ranked in one pass of the running-count kernel.
-    sides = long.select("a", "b", F.lit("x").alias("side"), F.col("x").alias("v")).unionByName(
-        long.select("a", "b", F.lit("y").alias("side"), F.col("y").alias("v")))
-    counts = sides.groupBy("a", "b", "side", "v").agg(F.count(F.lit(1)).alias("_c"))
-    cum = prefix_sums(counts, ["v"], {"_below": "_c"}, groups=["a", "b", "side"])
-    mid = cum.select("a", "b", "side", "v", (F.col("_below") + (F.col("_c") + 1) / 2.0).alias("r"))
-
-    def midranks(side: str) -> DataFrame:
-        return mid.where(F.col("side") == side).select("a", "b", F.col("v").alias(side), F.col("r").alias(f"r{side}"))
-
-    ranked = long.join(midranks("x"), ["a", "b", "x"]).join(midranks("y"), ["a", "b", "y"])
-    rho = ranked.groupBy("a", "b").agg(F.coalesce(F.abs(pearson(F.col("rx"), F.col("ry"))), F.lit(0.0)).alias("rho"))
-    every = spark.createDataFrame(pairs, "a string, b string")
-    rho = every.join(rho, ["a", "b"], "left").select("a", "b", F.coalesce("rho", F.lit(0.0)).alias("rho"))
-    both = rho.select(F.col("a").alias("feature_a"), F.col("b").alias("feature_b"), "rho").unionByName(
-        rho.select(F.col("b").alias("feature_a"), F.col("a").alias("feature_b"), "rho")
-    )
-    return both
+    wide = df.select(*[finite(F.col(f).cast("double")).alias(f) for f in feats]).withColumn("_row", F.monotonically_increasing_id())
+    present = [F.col(f).isNotNull().cast("int").alias(f"n{i}") for i, f in enumerate(feats)]
+    counted = wide.select(*feats, *present).unpivot([f"n{i}" for i in range(len(feats))], feats, "feature", "value").where("value is not null")
+    counts = counted.groupBy("feature", "value").agg(*[F.sum(f"n{i}").alias(f"n{i}") for i in range(len(feats))])
+    below = prefix_sums(counts, ["value"], {f"b{i}": f"n{i}" for i in range(len(feats))}, groups=["feature"])
+    ranks = write_sized(df.sparkSession, below.select(
+        "feature", "value", F.array(*[F.col(f"n{i}") for i in range(len(feats))]).alias("n"),
+        F.array(*[F.col(f"b{i}") + (F.col(f"n{i}") + 1) / 2 for i in range(len(feats))]).alias("r")), "ranks")
+
+    squares = ranks.groupBy("feature").agg(*[F.sum(F.col("n")[i]).alias(f"n{i}") for i in range(len(feats))],
+                                           *[F.sum(F.col("n")[i] * F.col("r")[i] * F.col("r")[i]).alias(f"s{i}") for i in range(len(feats))])
+    of = {r["feature"]: r for r in squares.collect()}  # a row for each feature
+    long = wide.unpivot(["_row"], feats, "feature", "value").where("value is not null").join(ranks.select("feature", "value", "r"), ["feature", "value"])
+    rows = long.groupBy("_row").agg(*[F.max(F.when(F.col("feature") == f, F.col("r"))).alias(f"r{i}") for i, f in enumerate(feats)])
+    pairs = [(i, j) for i in range(len(feats)) for j in range(i + 1, len(feats))]
+    products = rows.agg(F.count("*"), *[F.sum(F.col(f"r{i}")[j] * F.col(f"r{j}")[i]).alias(f"p{i}_{j}") for i, j in pairs]).first()
+
+    found = []
+    for i, j in pairs:
+        rho, a, b = 0.0, of.get(feats[i]), of.get(feats[j])
+        if a and b and (n := a[f"n{j}"]):
+            mean = (n + 1) / 2
+            spread = max(a[f"s{j}"] / n - mean**2, 0.0) * max(b[f"s{i}"] / n - mean**2, 0.0)
+            # Ranks are multiples of a half, so a variance that isn't 0 is far above rounding.
+            rho = abs(products[f"p{i}_{j}"] / n - mean**2) / math.sqrt(spread) if spread > 1e-9 * mean**2 else 0.0
+        found += [(feats[i], feats[j], rho), (feats[j], feats[i], rho)]
+    return df.sparkSession.createDataFrame(found, "feature_a string, feature_b string, rho double")
 
 
 def average_linkage(features: Sequence[str], rho: dict[tuple[str, str], float], cut: float = 0.30) -> list[tuple[str, int, int]]:

@@ -30,6 +30,7 @@ SCALED_FEATURES = (
 # Numeric features that are profiled for drift, correlation and AUC screening.
 PROFILED_FEATURES = SCALED_FEATURES + ("support_tickets_90d", "feature_adoption_count")
 CATEGORICAL_FEATURES = ("region", "industry", "plan_tier", "segment")
+BOOLEAN_FEATURES = ("has_exec_sponsor", "is_sales_touched", "multi_product", "previous_expansion")
 SLICE_COLUMNS = ("region", "industry", "plan_tier", "segment", "has_exec_sponsor", "multi_product")
 SEGMENT_COLUMNS = ("region", "plan_tier", "segment")
 

@@ -10,17 +10,19 @@ from __future__ import annotations
 
 import datetime as dt
 import os
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tabeval.functions.kernels import ordered_position
 from tabeval.operators import baselines as bl
 from tabeval.operators import features as feat
 from tabeval.operators import metrics as me
 from tabeval.operators import models as md
 from tabeval.operators import splits as sp
 from tabeval.operators.features import rule_score as rule_expr
-from tabeval.plans.data import CATEGORICAL_FEATURES, KEY, LABEL, REVENUE, SCALED_FEATURES, TIME_COL, clean, labelled_split
+from tabeval.plans.data import BOOLEAN_FEATURES, CATEGORICAL_FEATURES, KEY, LABEL, REVENUE, SCALED_FEATURES, TIME_COL, clean, labelled_split
 from tabeval.sources.tables import output_root, run_folder, write_sized
 from tabeval.sources.versions import upsert
 
@@ -132,12 +134,72 @@ def fit_hurdle(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def fit_gbt_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
-    frame, _ = _frame(spark, data_dir, scale=False)
-    model = md.fit_gbt_classifier(frame, LABEL, early_stop=True)
-    scored = _prob(model, frame.where(F.col("split") != "test")).withColumn("trees", F.lit(model.getNumTrees))
-    out = _write(spark, scored, "fit_gbt_classifier")
+    """Boosted trees for expansion, cut after the tree from which on the validation AUC gets no better."""
+    rows = labelled_split(spark, data_dir)
+    prep = md.fit_preprocessor(rows, SCALED_FEATURES, CATEGORICAL_FEATURES)
+    frame = write_sized(spark, md.with_tree_features(rows, prep, BOOLEAN_FEATURES).select(KEY, "split", LABEL, "features"), "model_frame")
+    scored = md.with_prefix_scores(frame.where(F.col("split") != "test"), md.fit_gbt_classifier(frame, LABEL, bins=prep.most_categories + 2))
+    scored = write_sized(spark, scored.select(KEY, "split", LABEL, "prefix_scores"), "prefix_scores")
+    trees, _ = md.best_prefix(scored.where(F.col("split") == "validation"), LABEL)
+    return _write(spark, scored.select(KEY, "split", F.col("prefix_scores")[trees - 1].alias("probability"), F.lit(trees).alias("trees")), "fit_gbt_classifier")
+
+
+def preprocess(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Features of all splits for linear models (scaled, an indicator per category) and for trees (unscaled, a code per category).
+
+    Everything is learned from train. One row for each snapshot, variant and feature; indicators that are 0 are left out.
+    """
+    rows = labelled_split(spark, data_dir)
+    prep = md.fit_preprocessor(rows, SCALED_FEATURES, CATEGORICAL_FEATURES)
+    linear = {name.split("__", 1)[1]: column for name, column in prep.columns().items() if name.startswith("num__")}
+    for c in CATEGORICAL_FEATURES:
+        linear |= {f"{c}={k}": F.nullif(prep.columns()[f"cat__{c}__{k}"], F.lit(0.0)) for k in prep.vocab[c]}
+    flags = {c: F.col(c).cast("double") for c in BOOLEAN_FEATURES}
+    told = [F.struct(F.lit(variant).alias("variant"), F.lit(name).alias("feature"), column.cast("double").alias("value"))
+            for variant, columns in (("linear", linear | flags), ("tree", prep.tree_columns() | flags)) for name, column in columns.items()]
+    return _write(spark, rows.select(KEY, "split", F.explode(F.filter(F.array(*told), lambda f: f["value"].isNotNull())).alias("_f")).select(KEY, "split", "_f.*"), "preprocess")
+
+
+def score_open_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Accounts whose outcome is still open, ranked by the expansion probability of their latest snapshot.
+
+    The model and all it needs to know of features come from the labelled snapshots alone.
+    """
+    rows = write_sized(spark, clean(spark, data_dir), "clean").withColumn("split", F.when(F.col("is_labelled"), "train").otherwise("open"))
+    prep = md.fit_preprocessor(rows, SCALED_FEATURES, CATEGORICAL_FEATURES)
+    frame = write_sized(spark, md.with_features(rows.where(F.col("split") == "train"), prep).select("split", LABEL, "features"), "model_frame").persist()
+    model = md.fit_logistic(frame, LABEL, C=1.0)
     frame.unpersist()
-    return out
+    kept = [KEY, TIME_COL, "region", "segment", "contract_value_t0"]
+    needed = [c for c in dict.fromkeys([*kept, *SCALED_FEATURES, *CATEGORICAL_FEATURES])]
+    latest = (rows.where(F.col("split") == "open").groupBy("account_id")
+              .agg(F.max_by(F.struct(*needed), F.struct(TIME_COL, KEY)).alias("_s")).select("account_id", "_s.*"))
+    scored = md.positive_probability(model.transform(md.with_features(latest, prep))).select("account_id", *kept, "probability")
+    scored = write_sized(spark, scored.withColumn("_down", -F.col("probability")), "open_accounts")
+    ranked = ordered_position(scored, ["_down", "account_id"], name="rank")
+    return _write(spark, ranked.select("account_id", *kept, "probability", (F.col("rank") + 1).alias("rank")), "ranked_accounts")
+
+
+def grouped_cross_validation(spark: SparkSession, data_dir: str, folds: int = 5) -> DataFrame:
+    """AUC of logistic regression in each of ``folds`` folds of train that share no account, with mean and spread.
+
+    A fold's model and its preprocessing come from the other folds.
+    """
+    train = labelled_split(spark, data_dir).where(F.col("split") == "train").withColumn("fold", md.fold_of(F.col("account_id"), folds))
+    train = write_sized(spark, train.select("fold", "account_id", KEY, LABEL, *SCALED_FEATURES, *CATEGORICAL_FEATURES), "account_folds")
+
+    def score(fold: int) -> DataFrame:
+        rows = train.withColumn("split", F.when(F.col("fold") == fold, "held").otherwise("train"))
+        frame = write_sized(spark, md.with_features(rows, md.fit_preprocessor(rows, SCALED_FEATURES, CATEGORICAL_FEATURES)).select("fold", "split", LABEL, "features"), "model_frame")
+        model = md.fit_logistic(frame, LABEL, C=1.0)
+        return md.positive_probability(model.transform(frame.where(F.col("split") == "held"))).select(
+            "fold", F.col(LABEL).cast("double").alias("label"), F.col("probability").alias("score"))
+
+    scored = reduce(DataFrame.unionByName, md.run_concurrently([lambda k=k: score(k) for k in range(folds)]))
+    sizes = train.groupBy("fold").agg(F.countDistinct("account_id").alias("accounts"), F.count("*").alias("rows"), F.sum(F.col(LABEL).cast("long")).alias("positives"))
+    found = write_sized(spark, sizes.join(me.roc_auc(scored, ["fold"]).select("fold", "auc"), "fold", "left"), "fold_aucs")
+    mean, spread = found.agg(F.avg("auc"), F.stddev_pop("auc")).first()
+    return found.withColumns({"mean_auc": F.lit(mean).cast("double"), "std_auc": F.lit(spread).cast("double")})
 
 
 def fit_gbt_regressor(spark: SparkSession, data_dir: str, recency: bool = True) -> DataFrame:
@@ -237,8 +299,7 @@ def grid_select(spark: SparkSession, data_dir: str) -> DataFrame:
     val = frame.where(F.col("split") == "validation")
 
     def fit_one(cfg):
-        model = md.fit_gbt_classifier(frame, LABEL, max_iter=cfg["max_iter"], max_depth=cfg["max_depth"], step=cfg["step"],
-                                      early_stop=False)
+        model = md.fit_gbt_classifier(frame, LABEL, max_iter=cfg["max_iter"], max_depth=cfg["max_depth"], step=cfg["step"])
         auc = _split_auc(_prob(model, val), frame, cfg["config"]).collect()[0]["auc"]
         return float(auc) if auc is not None else None
 
@@ -312,7 +373,7 @@ def evaluate_candidates(spark: SparkSession, data_dir: str, results: str | None
     rate = seen.where(F.col("split") == "train").agg(F.avg(F.col(LABEL).cast("double"))).collect()[0][0]
     label = F.col(LABEL).cast("double").alias("label")
     logit_model, tree_model = md.run_concurrently([lambda: md.fit_logistic(seen, LABEL),
-                                                   lambda: md.fit_gbt_classifier(seen, LABEL, early_stop=False, max_iter=40)])
+                                                   lambda: md.fit_gbt_classifier(seen, LABEL, max_iter=40)])
     scores = seen.select(KEY, "split", label, F.lit(rate).alias("score"), F.lit("majority_baseline").alias("candidate_id"))
     for name, model in (("logistic", logit_model), ("boosted_trees", tree_model)):
         scored = md.positive_probability(model.transform(seen))
