@@ -3,29 +3,25 @@
 Ordered statistics (positions in time order, ROC curves, exact quantiles,
 ECDF ranks) need running sums over a sort order. A window that is not
 partitioned, or is partitioned only by a hot key, sends every row of that key
-to one task. ``prefix_sums`` instead cuts the ordering into balanced buckets
-whose boundaries come from a bounded sample of the sort key, numbers rows
-inside each ``(group, bucket)`` with an ordinary window and adds the totals of
-all earlier buckets of the group. Bucket edges only affect balance, never the
-result, so everything here is exact.
+to one task. ``prefix_sums`` instead range-sorts the rows over all tasks, sums
+inside each range as it is written, and adds the totals of all earlier ranges of
+the group. Ranges only affect balance, never the result, so everything here is exact.
 """
 
 from __future__ import annotations
 
-import math
+from collections.abc import Iterator, Mapping, Sequence
 from functools import reduce
-from collections.abc import Mapping, Sequence
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-_TEMPORAL = (T.TimestampType, T.TimestampNTZType, T.DateType)
+from tabeval.sources.tables import run_folder
 
-# Rows one bucket of the running-sum kernel should hold, and the most buckets.
-ROWS_PER_BUCKET = 2_000_000
-MAX_BUCKETS = 1024
-SAMPLE_PER_BUCKET = 64
+_TEMPORAL = (T.TimestampType, T.TimestampNTZType, T.DateType)
 
 def estimated_bytes(df: DataFrame) -> int:
     """Catalyst's size estimate of the optimized plan (no job is run); huge when unknown."""
@@ -42,97 +38,60 @@ def _literal(value, dtype: T.DataType) -> Column:
     return F.lit(value).cast(dtype)
 
 
-def _bucket_expr(key: Column, bounds: list[Column]) -> Column:
-    """Number of boundaries <= key, by a balanced tree of comparisons."""
-
-    def rec(lo: int, hi: int) -> Column:
-        if lo == hi:
-            return F.lit(lo)
-        mid = (lo + hi) // 2
-        return F.when(key < bounds[mid], rec(lo, mid)).otherwise(rec(mid + 1, hi))
-
-    return rec(0, len(bounds))
-
-
-def _bucket_bounds(df: DataFrame, keys: Sequence[str], n: int, n_buckets: int, seed: int) -> list[Column]:
-    """Sample the composite key and return sorted struct literals as boundaries."""
-    fields = {f.name: f.dataType for f in df.schema.fields}
-    frac = min(1.0, n_buckets * SAMPLE_PER_BUCKET / max(n, 1))
-    sel = [F.col(k).cast("string").alias(k) if isinstance(fields[k], _TEMPORAL) else F.col(k) for k in keys]
-    sample = df.select(*sel).sample(False, frac, seed).collect()
-    if not sample:
-        return []
-
-    def sort_key(row):
-        # Spark's ascending order: NULL first, strings by UTF-8 bytes.
-        out = []
-        for k in keys:
-            v = row[k]
-            if isinstance(v, str):
-                v = v.encode("utf-8")
-            out.append((False, 0) if v is None else (True, v))
-        return tuple(out)
-
-    rows = sorted(sample, key=sort_key)
-    picks = []
-    step = len(rows) / n_buckets
-    last = None
-    for i in range(1, n_buckets):
-        r = rows[min(len(rows) - 1, int(i * step))]
-        sk = sort_key(r)
-        if sk != last:
-            picks.append(r)
-            last = sk
-    bounds = []
-    for r in picks:
-        bounds.append(F.struct(*[_literal(r[k], fields[k]).alias(k) for k in keys]))
-    return bounds
-
-
-def prefix_sums(
-    df: DataFrame,
-    order: Sequence[str],
-    sums: Mapping[str, str | Column],
-    groups: Sequence[str] = (),
-    inclusive: bool = False,
-    rows_per_bucket: int = ROWS_PER_BUCKET,
-    seed: int = 11,
-) -> DataFrame:
+def range_sorted(df: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Sort ``df`` over all tasks and add ``_range``, the number of each row's task.
+
+    Spark samples the keys and deals even ranges; a hot group is spread over as many as it fills.
+    """
+    return df.repartitionByRange(*keys).sortWithinPartitions(*keys).withColumn("_range", F.spark_partition_id())
+
+
+def prefix_sums(df: DataFrame, order: Sequence[str], sums: Mapping[str, str | Column], groups: Sequence[str] = (),
+                inclusive: bool = False) -> DataFrame:
     """Add running sums of ``sums`` within ``groups`` in ascending ``order``.
 
-    ``order`` must be a total, non-null order within each group. With
-    ``inclusive=False`` each sum covers the rows strictly before the row.
+    ``order`` must be a total order within each group; nulls come first. With ``inclusive=False`` each
+    sum covers the rows strictly before the row. Sums of whole numbers are ``long``, others ``double``.
     """
-    groups = list(groups)
-    order = list(order)
-    names = list(sums)
-    base = df.withColumns({f"_v_{k}": (F.col(v) if isinstance(v, str) else v) for k, v in sums.items()})
-    parallel = max(2, int(base.sparkSession.conf.get("spark.sql.shuffle.partitions", "8")))
-    n = base.count()
-    # At least one bucket per shuffle partition, more when buckets would be large.
-    n_buckets = min(MAX_BUCKETS, max(parallel, math.ceil(n / rows_per_bucket)))
-    bounds = _bucket_bounds(base, groups + order, n, n_buckets, seed) if n_buckets > 1 else []
-    if bounds:
-        key = F.struct(*[F.col(k) for k in groups + order])
-        base = base.withColumn("_bucket", _bucket_expr(key, bounds))
-    else:
-        base = base.withColumn("_bucket", F.lit(0))
-
-    frame = (Window.unboundedPreceding, Window.currentRow if inclusive else -1)
-    w = Window.partitionBy(*groups, "_bucket").orderBy(*order).rowsBetween(*frame)
-    out = base.withColumns({f"_in_{k}": F.coalesce(F.sum(f"_v_{k}").over(w), F.lit(0)) for k in names})
-    if bounds:
-        totals = base.groupBy(*groups, "_bucket").agg(*[F.sum(f"_v_{k}").alias(f"_t_{k}") for k in names])
-        wt = Window.partitionBy(*groups).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
-        offsets = totals.select(
-            *groups, "_bucket", *[F.coalesce(F.sum(f"_t_{k}").over(wt), F.lit(0)).alias(f"_o_{k}") for k in names]
-        )
-        out = out.join(offsets, on=groups + ["_bucket"], how="left")
-        out = out.withColumns({k: F.col(f"_in_{k}") + F.coalesce(F.col(f"_o_{k}"), F.lit(0)) for k in names})
-        out = out.drop(*[f"_o_{k}" for k in names])
-    else:
-        out = out.withColumns({k: F.col(f"_in_{k}") for k in names})
-    return out.drop("_bucket", *[f"_v_{k}" for k in names], *[f"_in_{k}" for k in names])
+    groups, names, columns = list(groups), list(sums), df.columns
+    values = {f"_v_{k}": F.coalesce(F.col(v) if isinstance(v, str) else v, F.lit(0)) for k, v in sums.items()}
+    rows = df.withColumns(values)
+    whole = {k: isinstance(rows.schema[f"_v_{k}"].dataType, T.IntegralType) for k in names}
+    rows = rows.withColumns({f"_v_{k}": F.col(f"_v_{k}").cast("long" if whole[k] else "double") for k in names})
+    rows = range_sorted(rows, [*groups, *order]).withColumn("_group", F.xxhash64(*groups) if groups else F.lit(0).cast("long"))
+
+    def running(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        last, totals = None, dict.fromkeys(names, 0)
+        for batch in batches:
+            if not batch.num_rows:
+                continue
+            group = batch["_group"].to_numpy()
+            starts = np.flatnonzero(np.append(group[0] != last, group[1:] != group[:-1]))
+            lengths = np.diff(np.append(starts, len(group)))
+            for k in names:
+                place, value = batch.schema.get_field_index(f"_v_{k}"), batch[f"_v_{k}"].to_numpy()
+                done = np.cumsum(value)
+                # What was summed up before a group began is taken off again; the first rows may go on with the last group.
+                base = np.repeat((done - value)[starts], lengths)
+                done -= np.concatenate([np.full(len(group) - len(base), -totals[k], value.dtype), base])
+                batch = batch.set_column(place, f"_v_{k}", pa.array(done if inclusive else done - value))
+                totals[k] = done[-1]
+            last = group[-1]
+            yield batch
+
+    parts = [f"_p_{k}" for k in names]
+    rows = rows.withColumns({p: F.col(f"_v_{k}") for p, k in zip(parts, names)})
+    path = run_folder(df.sparkSession, "running_sums")
+    rows.mapInArrow(running, rows.schema).write.parquet(path)
+    written = df.sparkSession.read.schema(rows.schema).parquet(path)
+    # A range begins with what earlier ones have of its first group; all its other groups begin in it.
+    before = Window.partitionBy("_group").orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    totals = written.groupBy("_group", "_range").agg(*[F.sum(p).alias(p) for p in parts])
+    offsets = totals.select(F.col("_group").alias("_g"), F.col("_range").alias("_r"), *[F.sum(p).over(before).alias(f"_o_{k}") for p, k in zip(parts, names)])
+    offsets = offsets.where(F.col(f"_o_{names[0]}").isNotNull())
+    out = written.join(offsets, (F.col("_group") == F.col("_g")) & (F.col("_range") == F.col("_r")), "left")
+    kept = [F.col(f"`{c}`") for c in columns if c not in names]
+    return out.select(*kept, *[(F.col(f"_v_{k}") + F.coalesce(f"_o_{k}", F.lit(0))).alias(k) for k in names])
 
 
 def ordered_position(df: DataFrame, order: Sequence[str], groups: Sequence[str] = (), name: str = "position") -> DataFrame:

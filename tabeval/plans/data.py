@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from tabeval.operators.splits import label_splits
 from tabeval.sources.snapshots import RAW_COLUMNS, clean_snapshots
-from tabeval.sources.tables import read_table, write_sized
+from tabeval.sources.tables import read_table, run_folder
 
 TIME_COL = "snapshot_date"
 KEY = "row_id"
@@ -49,7 +49,9 @@ def labelled(spark: SparkSession, root: str) -> DataFrame:
     Reports make several passes over them; each then reads the columns it needs from files instead
     of cleaning and removing copies again.
     """
-    return write_sized(spark, clean(spark, root).where(F.col("is_labelled")), "labelled")
+    path = run_folder(spark, "labelled")
+    clean(spark, root).where(F.col("is_labelled")).write.parquet(path)
+    return spark.read.parquet(path)
 
 
 def labelled_split(spark: SparkSession, root: str) -> DataFrame:

@@ -19,29 +19,46 @@ def brute_auc(y, s):
     return total / (len(pos) * len(neg))
 
 
-def test_prefix_sums_do_not_depend_on_bucket_size(spark):
+@pytest.fixture
+def many_ranges(spark):
+    """Small tables are cut into as many ranges and batches as large ones."""
+    changed = {"spark.sql.adaptive.coalescePartitions.enabled": "false", "spark.sql.shuffle.partitions": "31", "spark.sql.execution.arrow.maxRecordsPerBatch": "17"}
+    before = {k: spark.conf.get(k) for k in changed}
+    for k, v in changed.items():
+        spark.conf.set(k, v)
+    yield
+    for k, v in before.items():
+        spark.conf.set(k, v)
+
+
+def check_prefix_sums(spark):
     rng = np.random.default_rng(1)
     # One group holds most rows and many ties in the first order key.
-    g = np.where(rng.random(3000) < 0.7, "hot", rng.choice(["a", "b", "c"], 3000))
+    g = np.where(rng.random(3000) < 0.7, "hot", rng.choice(["a", "b", "c", None], 3000))
     t = rng.integers(0, 20, 3000)
     pdf = pd.DataFrame({"g": g, "t": t.astype("int64"), "k": np.arange(3000, dtype="int64"), "v": rng.integers(0, 5, 3000)})
     df = spark.createDataFrame(pdf)
-    single = K.prefix_sums(df, ["t", "k"], {"s": "v"}, groups=["g"]).toPandas()
-    bucketed = K.prefix_sums(df, ["t", "k"], {"s": "v"}, groups=["g"], rows_per_bucket=97).toPandas()
-    a = single.sort_values("k").reset_index(drop=True)
-    b = bucketed.sort_values("k").reset_index(drop=True)
     pdf = pdf.sort_values(["g", "t", "k"])
-    pdf["expect"] = pdf.groupby("g")["v"].cumsum() - pdf["v"]
-    pdf = pdf.sort_values("k").reset_index(drop=True)
-    assert (a["s"] == pdf["expect"]).all()
-    assert (b["s"] == pdf["expect"]).all()
+    pdf["expect"] = pdf.groupby("g", dropna=False)["v"].cumsum() - pdf["v"]
+    pdf = pdf.sort_values("k")
+    before = K.prefix_sums(df, ["t", "k"], {"s": "v", "half": F.col("v") / 2}, groups=["g"]).toPandas().sort_values("k")
+    assert before["s"].tolist() == pdf["expect"].tolist() and (before["half"] * 2).tolist() == pdf["expect"].tolist()
+    upto = K.prefix_sums(df, ["t", "k"], {"s": "v"}, groups=["g"], inclusive=True).toPandas().sort_values("k")
+    assert upto["s"].tolist() == (pdf["expect"] + pdf["v"]).tolist()
 
 
-def test_bounds_are_even_for_rows_in_time_order(spark):
-    rows = spark.range(40_000, numPartitions=8)
-    bounds = K._bucket_bounds(rows, ["id"], 40_000, 8, seed=3)
-    sizes = [r["count"] for r in rows.groupBy(K._bucket_expr(F.struct("id"), bounds).alias("b")).count().collect()]
-    assert len(sizes) == 8 and max(sizes) < 2 * 40_000 / 8
+def test_prefix_sums_in_one_range(spark):
+    check_prefix_sums(spark)
+
+
+def test_prefix_sums_do_not_depend_on_ranges_and_batches(spark, many_ranges):
+    check_prefix_sums(spark)
+
+
+def test_ranges_are_even_for_rows_in_time_order(spark, many_ranges):
+    rows = K.range_sorted(spark.range(40_000, numPartitions=8), ["id"])
+    sizes = [r["count"] for r in rows.groupBy("_range").count().collect()]
+    assert len(sizes) == 31 and max(sizes) < 2 * 40_000 / 31
 
 
 def test_exact_quantiles_match_numpy_linear(spark):
