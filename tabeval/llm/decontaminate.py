@@ -25,11 +25,19 @@ def words(text: str | Column) -> Column:
     return F.filter(F.split(F.lower(F.coalesce(text, F.lit(""))), r"[^\p{L}\p{M}\p{N}]+"), lambda w: w != "")
 
 
-def shingles(of: Column, make) -> Column:
-    """``make`` of every run of five words; of all words together if there are fewer, and nothing if there are none."""
-    return F.transform(F.array(of), lambda w: F.when(F.size(w) >= SHINGLE_WORDS, F.transform(
-        F.sequence(F.lit(1), F.greatest(F.size(w) - SHINGLE_WORDS + 1, F.lit(1))), lambda i: make(F.slice(w, i, SHINGLE_WORDS))))
-        .when(F.size(w) > 0, F.array(make(w))).otherwise(F.array()))[0]
+def shingles(of: Column, make, short: tuple[int, ...] = ()) -> Column:
+    """``make`` of every run of five words; of all words together if there are fewer, and nothing if there are none.
+
+    Runs of the lengths in ``short`` are added.
+    """
+    def runs(w: Column, length: int) -> Column:
+        return F.transform(F.sequence(F.lit(1), F.greatest(F.size(w) - length + 1, F.lit(1))), lambda i: make(F.slice(w, i, length)))
+
+    def all_runs(w: Column) -> Column:
+        long = F.when(F.size(w) >= SHINGLE_WORDS, runs(w, SHINGLE_WORDS)).when(F.size(w) > 0, F.array(make(w))).otherwise(F.array())
+        return F.concat(long, *(F.when(F.size(w) > n, runs(w, n)).otherwise(F.array()) for n in short)) if short else long
+
+    return F.transform(F.array(of), all_runs)[0]
 
 
 def joined(run: Column) -> Column:
@@ -51,20 +59,22 @@ def signatures(items: DataFrame) -> DataFrame:
 def contained_items(docs: DataFrame, doc_id: str, text: str, items: DataFrame, item_id: str, item_text: str) -> DataFrame:
     """Pairs of documents and the items they contain: ``doc_id``, ``item_id``, ``containment`` (0.8 to 1).
 
-    Upper and lower case and punctuation don't matter. Texts of fewer than five words are one
-    shingle, which only an equal short text has. Null and blank texts match nothing. Repeated ids
+    Upper and lower case and punctuation don't matter. An item of fewer than five words is one
+    shingle; for such items, documents have shingles of their lengths too. Null and blank texts match nothing. Repeated ids
     count as one document or item with the shingles of all its rows.
     """
+    lengths = items.select(F.size(words(item_text)).alias("n")).where(F.col("n").between(1, SHINGLE_WORDS - 1)).distinct().collect()
+    short = tuple(sorted(r["n"] for r in lengths))  # four at most
     items = (items.select(F.col(item_id).alias("item_id"), F.explode(shingles(words(item_text), joined)).alias("s"))
              .groupBy("item_id").agg(F.collect_set("s").alias("shingles")))
     items = stored(items, "benchmark_items")
     wanted = stored(signatures(items), "benchmark_signatures")
     docs = docs.select(F.col(doc_id).alias("doc_id"), F.col(text).alias("text"))
-    hashes = docs.select("doc_id", F.explode(shingles(words("text"), lambda run: F.xxhash64(joined(run)))).alias("hash"))
+    hashes = docs.select("doc_id", F.explode(shingles(words("text"), lambda run: F.xxhash64(joined(run)), short)).alias("hash"))
     pairs = stored(hashes.join(wanted, "hash").select("doc_id", "item_id").distinct(), "benchmark_candidates")
 
     found = docs.join(pairs.select("doc_id").distinct(), "doc_id", "left_semi")
-    inside = found.select("doc_id", F.explode(F.array_distinct(shingles(words("text"), joined))).alias("s"))
+    inside = found.select("doc_id", F.explode(F.array_distinct(shingles(words("text"), joined, short))).alias("s"))
     parts = items.select("item_id", F.size("shingles").alias("n"), F.explode("shingles").alias("s"))
     shared = (inside.join(parts, "s").select("doc_id", "item_id", "n", "s").distinct()
               .groupBy("doc_id", "item_id").agg((F.count("*") / F.first("n")).alias("containment")))

@@ -126,7 +126,10 @@ def quality(docs: DataFrame, doc_id: str, text: str, sample_rows: int = 20_000)
     counted = rows.groupBy("votes").count().toPandas()  # at most 3^7 patterns
     patterns = counted["votes"].to_numpy()[:, None] // 3 ** np.arange(LABELLERS) % 3
     good = dict(zip(counted["votes"], estimate_labels(patterns, counted["count"].to_numpy(float))))
-    sample = rows.orderBy(F.xxhash64("doc_id")).limit(sample_rows).select("votes", "traits").toPandas()
+    # The smallest hashes are below a bound that a few more than the sample meet, so little else is sorted or sent.
+    share = 1.2 * (sample_rows + 100) / max(int(counted["count"].sum()), 1)
+    bound = min(int(share * 2**64) - 2**63, 2**63 - 1)
+    sample = rows.where(F.xxhash64("doc_id") <= bound).orderBy(F.xxhash64("doc_id")).limit(sample_rows).select("votes", "traits").toPandas()
     x = np.array(sample["traits"].tolist(), np.float32).reshape(-1, BUCKETS)
     weights = fit_logistic(x, sample["votes"].map(good).to_numpy(float))
 

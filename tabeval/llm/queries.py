@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tabeval.llm import best_fit, chat, decontaminate, merkle, packing, pitman_yor, quality, shards, simhash, top_k, toxicity, vector_codes
@@ -14,6 +14,7 @@ from tabeval.sources.tables import read_table
 
 WINDOW = 2048
 END_OF_DOCUMENT = 1
+REJECTED = 0.5  # a document that is as probably toxic as this is rejected
 
 
 def vocabulary_file(folder: str | None = None) -> str:
@@ -69,14 +70,13 @@ def group_near_duplicates(spark: SparkSession, tables: str) -> DataFrame:
 def score_toxicity(spark: SparkSession, tables: str) -> DataFrame:
     """Probabilities of the toxicity categories for every document, and whether it is to be rejected."""
     docs = read_table(spark, tables, "documents")
-    return toxic_documents(docs, read_table(spark, tables, "labels")).select("doc_id", "insult", "veiled", F.col("toxic").alias("toxicity"), "rejected")
+    found = docs.select("doc_id", toxicity_of(docs, read_table(spark, tables, "labels")).alias("_t"))
+    return found.select("doc_id", "_t.insult", "_t.veiled", F.col("_t.toxic").alias("toxicity"), (F.col("_t.toxic") >= REJECTED).alias("rejected"))
 
 
-def toxic_documents(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """``docs`` with a probability for each toxicity category and ``rejected``."""
-    model = toxicity.fit_toxicity(docs, "doc_id", "text", labels, "doc_id", "toxic")
-    scores = docs.withColumn("_scores", toxicity.toxicity("text", model))
-    return scores.select(*docs.columns, "_scores.*", (F.col("_scores.toxic") >= 0.5).alias("rejected"))
+def toxicity_of(docs: DataFrame, labels: DataFrame) -> Column:
+    """The probabilities of the toxicity categories for a row of ``docs``, from the documents that have ``labels``."""
+    return toxicity.toxicity("text", toxicity.fit_toxicity(docs, "doc_id", "text", labels, "doc_id", "toxic"))
 
 
 def score_quality(spark: SparkSession, tables: str) -> DataFrame:

@@ -142,7 +142,7 @@ def test_items_are_found_in_long_documents(spark):
             (7, filler + " " + item.replace("w29", "changed"))]
     items = spark.createDataFrame([(10, item), (11, "Yes, no!"), (12, None), (13, " ")], "item_id int, text string")
     found = decontaminate.contained_items(spark.createDataFrame(docs, "doc_id int, text string"), "doc_id", "text", items, "item_id", "text").collect()
-    assert {(r["doc_id"], r["item_id"]): round(r["containment"], 4) for r in found} == {(1, 10): 1.0, (5, 11): 1.0, (7, 10): round(25 / 26, 4)}
+    assert {(r["doc_id"], r["item_id"]): round(r["containment"], 4) for r in found} == {(1, 10): 1.0, (5, 11): 1.0, (6, 11): 1.0, (7, 10): round(25 / 26, 4)}
 
 
 def test_largest_products_equal_brute_force(spark):
