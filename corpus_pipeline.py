@@ -2,6 +2,9 @@
 
 Every stage takes (session, documents, folder of tables) and returns the documents it keeps, with
 their columns; the last returns packed pieces. Each is written before the next one reads it.
+
+A null text counts as an empty one. Rows that share a ``doc_id`` are judged together from the quality
+stage on: they all stay or all go. Columns that a stage doesn't read pass through it, whatever they are called.
 """
 
 from __future__ import annotations
@@ -16,12 +19,12 @@ from tabeval.sources.tables import read_table
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
     """Documents that the toxicity chain, trained on the labelled ones, doesn't reject."""
-    return queries.toxic_documents(docs, read_table(spark, tables, "labels")).where("not rejected").select(docs.columns)
+    return docs.where(queries.toxicity_of(docs, read_table(spark, tables, "labels"))["toxic"] < queries.REJECTED)
 
 
 def drop_poor(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
     """Documents that the quality scorer takes for proper prose."""
-    poor = quality.quality(docs, "doc_id", "text").where("quality < 0.5").select("doc_id")
+    poor = stored(quality.quality(docs, "doc_id", "text").where("quality < 0.5").select("doc_id").distinct(), "poor")
     return docs.join(poor, "doc_id", "left_anti").select(docs.columns)
 
 
