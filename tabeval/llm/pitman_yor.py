@@ -16,7 +16,6 @@ customers, so that each part knows the parent's probability of every word it is
 
 from __future__ import annotations
 
-import zlib
 from collections import defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -25,6 +24,7 @@ from functools import reduce
 import numpy as np
 import pandas as pd
 import xxhash
+import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -68,11 +68,11 @@ def stored_alone(df: DataFrame, job: str) -> DataFrame:
 def pack(values: np.ndarray) -> bytes:
     """Whole numbers from 0 on, compressed, in as few bytes each as the largest needs, after that number of bytes."""
     kind = np.min_scalar_type(int(values.max(initial=0)))
-    return zlib.compress(bytes([kind.itemsize]) + values.astype(kind).tobytes(), 1)
+    return zstandard.compress(bytes([kind.itemsize]) + values.astype(kind).tobytes(), 1)
 
 
 def unpack(packed: bytes) -> np.ndarray:
-    plain = zlib.decompress(packed)
+    plain = zstandard.decompress(packed)
     return np.frombuffer(plain, f"u{plain[0]}", offset=1).astype(np.int64)
 
 
