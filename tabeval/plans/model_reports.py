@@ -260,7 +260,10 @@ def fit_rbf_svm(spark: SparkSession, data_dir: str, components: int = 100) -> Da
     prep = md.fit_preprocessor(lab, SCALED_FEATURES, CATEGORICAL_FEATURES)
     # The prepared inputs are written first, so each random feature is a short expression over plain columns.
     wide = write_sized(spark, lab.withColumns(prep.columns()).select(KEY, "split", LABEL, *prep.output_columns), "rbf_inputs")
-    rff, cols = md.random_fourier_features(wide, prep.output_columns, n_components=components)
+    # The kernel's width follows from the variance of all inputs together.
+    values = F.array(*[F.col(f"`{c}`") for c in prep.output_columns])
+    spread = wide.select(F.explode(values).alias("x")).agg(F.var_pop("x")).first()[0] or 1.0
+    rff, cols = md.random_fourier_features(wide, prep.output_columns, n_components=components, gamma=1 / (len(prep.output_columns) * spread))
     from pyspark.ml.feature import VectorAssembler
 
     frame = VectorAssembler(inputCols=cols, outputCol="features").transform(rff).select(KEY, "split", LABEL, "features")

@@ -56,13 +56,17 @@ def freeze_snapshot_batches(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def verify_snapshot_manifests(spark: SparkSession, data_dir: str, fail_on_mismatch: bool = False) -> DataFrame:
-    """Verification report of every manifest; with ``fail_on_mismatch`` the run fails naming bad batches."""
+    """Verification report of every manifest. Batches that don't verify are named, in the log or, with ``fail_on_mismatch``, in an error."""
     report = snap.verify_manifests(read_table(spark, data_dir, "snapshot_manifests"), raw_snapshots(spark, data_dir))
     path = run_folder(spark, "verify")
     report.write.parquet(path)
     written = spark.read.parquet(path)
-    if fail_on_mismatch:
+    try:
         snap.require_verified(written)
+    except snap.SnapshotVerificationError as error:
+        if fail_on_mismatch:
+            raise
+        logging.getLogger(__name__).error("%s", error)
     return written
 
 

@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
+import pytest
+
 from tabeval.plans import history_reports, model_reports, snapshot_reports
+from tabeval.sources.snapshots import SnapshotVerificationError
 from tabeval.sources.tables import read_table
 from tabeval.sources.versions import read_version
 
@@ -31,3 +34,11 @@ def test_both_formats_of_an_export_hold_the_same(spark, small_dir, tmp_path):
     for name in ("leaderboard", "run_metrics", "cycle_ledger"):
         assert found.loc[name, "csv"].equals(found.loc[name, "json"]) and found.loc[name, "csv"]["row_count"] > 0
     assert found.loc["leaderboard", "csv"]["row_count"] == history_reports.leaderboard(spark, small_dir).count()
+
+
+def test_stale_manifests_fail_the_run_by_name(spark, mid_dir):
+    report = snapshot_reports.verify_snapshot_manifests(spark, mid_dir)
+    stale = [r["batch_id"] for r in report.where("not verified").orderBy("batch_id").collect()]
+    assert stale
+    with pytest.raises(SnapshotVerificationError, match=", ".join(stale)):
+        snapshot_reports.verify_snapshot_manifests(spark, mid_dir, fail_on_mismatch=True)
