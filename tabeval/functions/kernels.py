@@ -94,6 +94,29 @@ def prefix_sums(df: DataFrame, order: Sequence[str], sums: Mapping[str, str | Co
     return out.select(*kept, *[(F.col(f"_v_{k}") + F.coalesce(f"_o_{k}", F.lit(0))).alias(k) for k in names])
 
 
+def running_aggregates(df: DataFrame, order: Sequence[str], groups: Sequence[str], maxima: Mapping[str, Column] | None = None,
+                       counts: Mapping[str, Column] | None = None) -> DataFrame:
+    """Add, for every row, aggregates over its group's rows up to it in ascending ``order`` (a total order, nulls first).
+
+    ``maxima`` may be structs, so the latest of something is the maximum of (time, what is to be known of it); nulls
+    don't count. ``counts`` are sums of whole numbers. A hot group is worked on by as many tasks as it fills.
+    """
+    maxima, counts, groups = dict(maxima or {}), dict(counts or {}), list(groups)
+    made = {**{k: (F.max, v) for k, v in maxima.items()}, **{k: (F.sum, v.cast("long")) for k, v in counts.items()}}
+    path = run_folder(df.sparkSession, "running_aggregates")
+    range_sorted(df.withColumns({k: v for k, (_, v) in made.items()}), [*groups, *order]).write.parquet(path)
+    rows = df.sparkSession.read.parquet(path)
+    inside = Window.partitionBy(*groups, "_range").orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    earlier = Window.partitionBy(*[f"_g{i}" for i in range(len(groups))]).orderBy("_r").rowsBetween(Window.unboundedPreceding, -1)
+    totals = rows.groupBy(*[F.col(g).alias(f"_g{i}") for i, g in enumerate(groups)], F.col("_range").alias("_r")).agg(
+        *[f(k).alias(f"_t_{k}") for k, (f, _) in made.items()])
+    totals = totals.select(*[f"_g{i}" for i in range(len(groups))], "_r", *[f(f"_t_{k}").over(earlier).alias(f"_o_{k}") for k, (f, _) in made.items()])
+    same = reduce(lambda a, b: a & b, [F.col(g).eqNullSafe(F.col(f"_g{i}")) for i, g in enumerate(groups)], F.col("_range") == F.col("_r"))
+    found = rows.withColumns({f"_i_{k}": f(k).over(inside) for k, (f, _) in made.items()}).join(totals, same, "left")
+    values = {k: F.greatest(f"_o_{k}", f"_i_{k}") for k in maxima} | {k: F.coalesce(f"_o_{k}", F.lit(0)) + F.coalesce(f"_i_{k}", F.lit(0)) for k in counts}
+    return found.select(*[F.col(f"`{c}`") for c in df.columns if c not in made], *[v.alias(k) for k, v in values.items()])
+
+
 def ordered_position(df: DataFrame, order: Sequence[str], groups: Sequence[str] = (), name: str = "position") -> DataFrame:
     """0-based position of each row in ``order`` within ``groups`` (order must be total)."""
     out = prefix_sums(df, order, {name: F.lit(1).cast("long")}, groups=groups)

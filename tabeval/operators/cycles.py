@@ -87,6 +87,26 @@ def cycle_streaks(progress: DataFrame) -> DataFrame:
     )
 
 
+def experiment_status(cycles: DataFrame, streaks: DataFrame, leaders: DataFrame, frozen: DataFrame, scorecards: DataFrame) -> DataFrame:
+    """Where each experiment stands: its last cycle and state, leader, frozen candidates, holdout access and latest grade.
+
+    ``leaders`` has one row for an experiment. What is missing is null; no frozen candidate gives an empty list.
+    """
+    once, when = dedupe_cycles(cycles), F.struct("started_at", "cycle_id")
+    last = once.groupBy("experiment_id").agg(F.count("*").alias("cycles"), F.max_by(F.struct("cycle_id", "completion_marker"), when).alias("_last"))
+    last = last.select("experiment_id", "cycles", F.col("_last.cycle_id").alias("cycle_id"), F.col("_last.completion_marker").alias("_marker"))
+    grades = once.join(scorecards.select("experiment_id", "cycle_id", "grade"), ["experiment_id", "cycle_id"]).groupBy("experiment_id").agg(
+        F.max_by("grade", when).alias("grade"))
+    kept = frozen.groupBy("experiment_id").agg(F.array_sort(F.collect_set("candidate_id")).alias("_frozen"), F.min("holdout_read_at").alias("holdout_read_at"))
+    found = last.join(streaks.select("experiment_id", "cycle_id", "last_success", "state"), ["experiment_id", "cycle_id"], "left")
+    for more in (leaders.select("experiment_id", F.col("candidate_id").alias("leader"), F.col("objective_score").alias("leader_score")), kept, grades):
+        found = found.join(more, "experiment_id", "left")
+    completed = F.col("holdout_read_at").isNotNull() | F.col("_marker").eqNullSafe(COMPLETION_MARKERS[1])
+    return found.select("experiment_id", "cycles", F.col("cycle_id").alias("last_cycle"), "last_success",
+                        F.when(completed, "completed").otherwise(F.col("state")).alias("status"), "leader", "leader_score",
+                        F.coalesce("_frozen", F.array().cast("array<string>")).alias("frozen"), "holdout_read_at", "grade")
+
+
 def _json_number(text: Column, field: str) -> Column:
     return F.get_json_object(text, f"$.{field}").try_cast("double")
 

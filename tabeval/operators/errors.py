@@ -213,3 +213,49 @@ def error_overlap(scored: DataFrame, group: str, run: str = "run_id", key: str =
         F.count_if(F.col("_a") & ~F.col("_b")).alias("only_a_wrong"), F.count_if(~F.col("_a") & F.col("_b")).alias("only_b_wrong"),
     )
     return counts.withColumn("overlap", F.try_divide("both_wrong", F.col("both_wrong") + F.col("only_a_wrong") + F.col("only_b_wrong")))
+
+
+def weak_slices(scored: DataFrame, run: str, columns: Sequence[str], least_rows: int = 30, top: int = 10, threshold: float = 0.5) -> DataFrame:
+    """Values of one or two of ``columns`` whose rows hold the most errors beyond the run's usual rate.
+
+    Rows are first counted by all columns together; only these counts are then summed up by every pair. A slice of two
+    columns that is no smaller than one of its columns alone tells nothing new and is left out.
+    """
+    wrong = F.count_if((F.col("score") >= threshold) != (F.col("label") == 1))
+    cells = scored.groupBy(run, *columns).agg(F.count("*").alias("rows"), wrong.alias("errors"))
+    total = cells.groupBy(run).agg(F.sum("rows").alias("_rows"), F.sum("errors").alias("_errors"))
+    values = {c: F.col(c).cast("string") for c in columns}
+    none, names = F.lit(None).cast("string"), ("column_a", "value_a", "column_b", "value_b")
+
+    def slice_of(*parts: Column) -> Column:
+        return F.struct(*[part.alias(name) for part, name in zip(parts, names)])
+
+    singles = [F.when(v.isNotNull(), slice_of(F.lit(c), v, none, none)) for c, v in values.items()]
+    pairs = [F.when(values[a].isNotNull() & values[b].isNotNull(), slice_of(F.lit(a), values[a], F.lit(b), values[b]))
+             for i, a in enumerate(columns) for b in columns[i + 1:]]
+    slices = (cells.select(run, "rows", "errors", F.explode(F.array_compact(F.array(*singles, *pairs))).alias("_s"))
+              .groupBy(run, "_s").agg(F.sum("rows").alias("rows"), F.sum("errors").alias("errors")).where(F.col("rows") >= least_rows).select(run, "_s.*", "rows", "errors"))
+    single = slices.where("column_b is null")
+    for side in "ab":
+        alone = single.select(run, F.col("column_a").alias(f"column_{side}"), F.col("value_a").alias(f"value_{side}"), F.col("rows").alias(f"_{side}"))
+        slices = slices.join(alone, [run, f"column_{side}", f"value_{side}"], "left")
+    new = F.col("column_b").isNull() | ((F.col("rows") < F.col("_a")) & (F.col("rows") < F.col("_b")))
+    # Whole numbers, so that equal excesses tie exactly.
+    excess = F.col("errors").cast("decimal(19,0)") * F.col("_rows") - F.col("rows").cast("decimal(19,0)") * F.col("_errors")
+    judged = slices.where(new).join(total, run).withColumn("_excess", excess).where("_excess > 0")
+    ranked = judged.withColumn("rank", F.row_number().over(Window.partitionBy(run).orderBy(F.desc("_excess"), *names))).where(F.col("rank") <= top)
+    return ranked.select(run, F.col("rank").cast("int"), *names, "rows", "errors", (F.col("errors") / F.col("rows")).alias("error_rate"),
+                         (F.col("errors") - F.col("rows") * (F.col("_errors") / F.col("_rows"))).alias("excess_errors"))
+
+
+def sharing_runs(scored: DataFrame, run: str, key: str, task: str, least: int) -> DataFrame:
+    """Pairs (run_a, run_b) of one task that scored at least ``least`` rows both; a run scores a row once.
+
+    Runs mostly score whole evaluation sets. So there are few different sets of runs that share a row, and
+    pairs are made for each set, not for each row.
+    """
+    sets = scored.groupBy(task, key).agg(F.array_sort(F.collect_list(run)).alias("_runs")).where(F.size("_runs") > 1)
+    counted = sets.groupBy(task, "_runs").agg(F.count("*").alias("_n"))
+    first = counted.select("_n", "_runs", F.posexplode("_runs").alias("_at", "run_a"))
+    pairs = first.select("_n", "run_a", F.explode(F.slice("_runs", F.col("_at") + 2, F.size("_runs"))).alias("run_b"))
+    return pairs.groupBy("run_a", "run_b").agg(F.sum("_n").alias("_n")).where(F.col("_n") >= least).select("run_a", "run_b")

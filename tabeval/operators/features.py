@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tabeval.functions.columns import bool01, clip, finite, nan_to_null, qualify, zero_if_undefined
-from tabeval.functions.kernels import scalar_literals
+from tabeval.functions.kernels import running_aggregates, scalar_literals
 
 FEATURE_NAME = re.compile(r"^[a-z0-9][a-z0-9_.-]*$")
 UNARY_OPS = ("log1p", "sqrt", "square", "clip")
@@ -155,6 +155,34 @@ def indicator_features(df: DataFrame, rules: Mapping[str, tuple[str, str, object
     return df.withColumns(cols)
 
 
+def history_features(df: DataFrame, key: str, account: str, time_col: str, loaded_col: str, usage: str, outcome: str, outcome_days: int = 90) -> DataFrame:
+    """What was known of a row's account at the row's own time: earlier rows, the last of them, and their outcomes.
+
+    An earlier row is known from the later of its two times on, its outcome ``outcome_days`` after it. So
+    every row becomes up to three events in time, and one running aggregate over them answers all rows.
+    """
+    time, loaded = F.col(time_col), F.col(loaded_col)
+    row = F.struct(time.alias("time"), F.col(key).alias("row"), F.col(usage).alias("usage"))
+    seen = F.greatest(loaded, time + F.expr("interval 1 microsecond"))  # a row at the same time is no earlier one
+    told = F.greatest(loaded, time + F.expr(f"interval {outcome_days} days"))
+    none = F.lit(None)
+
+    def event(at: Column, order: int, last: Column, result: Column) -> Column:
+        return F.struct(at.alias("_when"), F.lit(order).alias("_order"), last.alias("_last"), result.cast("int").alias("_result"))
+
+    no_row = F.when(F.lit(False), row)
+    events = F.array(event(seen, 0, row, none), F.when(F.col(outcome).isNotNull(), event(told, 1, no_row, F.col(outcome))), event(time, 2, no_row, none))
+    rows = df.select(key, account, time_col, usage, F.explode(F.array_compact(events)).alias("_e")).select(key, account, time_col, usage, "_e.*")
+    found = running_aggregates(rows, ["_when", "_order", key], [account],
+                               maxima={"_known": F.col("_last")},
+                               counts={"history_rows": (F.col("_order") == 0).cast("int"), "known_outcomes": F.col("_result").isNotNull().cast("int"),
+                                       "_positive": F.coalesce("_result", F.lit(0))}).where(F.col("_order") == 2)
+    return found.select(key, account, time_col, "history_rows", F.col("_known.row").alias("last_row_id"),
+                        F.expr(f"cast(extract(day from ({time_col} - _known.time)) as bigint)").alias("days_since_last"),
+                        (F.col(usage) - F.col("_known.usage")).alias("usage_change"), "known_outcomes",
+                        F.try_divide(F.col("_positive"), F.col("known_outcomes")).alias("past_expansion_rate"))
+
+
 def transform_target(y: Column, anchor: Column) -> dict[str, Column]:
     """Forward target transforms against an anchor value."""
     return {

@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tabeval.functions.columns import INF
+from tabeval.functions.kernels import ordered_position
 
 # Model families that count as baselines, beside ids containing "baseline".
 BASELINE_FAMILIES = ("rule_based", "constant")
@@ -117,19 +118,24 @@ def leaderboard(current: DataFrame, top: int = 5) -> DataFrame:
     )
 
 
-def interval_width(hyperparameters: Column, objective_metric: Column) -> Column:
-    """hi - lo of the first positive ``*_ci_95`` interval, the objective's own key first."""
+def interval(hyperparameters: Column, objective_metric: Column) -> Column:
+    """The first ``*_ci_95`` interval with a width above 0 as (lo, hi), the objective's own key first."""
     hp = F.from_json(hyperparameters, "map<string,string>", {"allowNonNumericNumbers": "true"})
     entries = F.filter(F.map_entries(hp), lambda e: e["key"].endswith("_ci_95"))
 
-    def width(e):
+    def bounds(e):
         b = F.from_json(e["value"], "array<double>")
-        return F.when(F.size(b) == 2, F.get(b, 1) - F.get(b, 0))
+        return F.when(F.size(b) == 2, F.struct(F.get(b, 0).alias("lo"), F.get(b, 1).alias("hi")))
+
+    found = F.transform(entries, lambda e: F.struct(e["key"].alias("k"), bounds(e).alias("b")))
+    wide = F.filter(found, lambda s: (s["b"]["hi"] > s["b"]["lo"]) & ~F.isnan(s["b"]["hi"]))
+    own = F.filter(wide, lambda s: s["k"] == F.concat(objective_metric, F.lit("_ci_95")))
+    return F.coalesce(F.get(own, 0)["b"], F.get(wide, 0)["b"])
 
-    widths = F.transform(entries, lambda e: F.struct(e["key"].alias("k"), width(e).alias("w")))
-    positive = F.filter(widths, lambda s: s["w"] > 0)
-    own = F.filter(positive, lambda s: s["k"] == F.concat(objective_metric, F.lit("_ci_95")))
-    return F.coalesce(F.get(own, 0)["w"], F.get(positive, 0)["w"])
+
+def interval_width(hyperparameters: Column, objective_metric: Column) -> Column:
+    found = interval(hyperparameters, objective_metric)
+    return found["hi"] - found["lo"]
 
 
 def with_widths(ranked: DataFrame) -> DataFrame:
@@ -226,3 +232,66 @@ def value_capture(pool_value: Column, current: DataFrame, ranked: DataFrame) ->
     gain = F.when(F.col("baseline_value") == 0, F.lit(0.0)).otherwise(100.0 * extra / F.col("baseline_value"))
     return j.select("experiment_id", "winner_id", "baseline_id", "winner_value", "baseline_value",
                     extra.alias("extra_value"), gain.alias("gain_pct"))
+
+
+def validation_erosion(results: DataFrame, every: int = 5) -> DataFrame:
+    """After every ``every`` results of an experiment: does the leader's interval still lie above the runner-up?
+
+    A result counts from its own look at the validation split until the candidate's next one. That span of
+    checks is cut into the nodes of a binary tree, which keep their two best results; a check then only reads
+    the nodes above it. So the work grows with n log n, and no task gets a whole experiment.
+    """
+    scored = dedupe_results(results).where(~_blank(F.col("candidate_id")) & F.col("objective_score").isNotNull() & ~_non_finite(F.col("objective_score")))
+    looks = ordered_position(scored.select("experiment_id", "candidate_id", "seq", "objective_score"), ["seq"], ["experiment_id"], "_from")
+    looks = ordered_position(looks, ["seq"], ["experiment_id", "candidate_id"], "_turn")
+    by = ["experiment_id", "candidate_id", "_turn"]
+    later = looks.select("experiment_id", "candidate_id", (F.col("_turn") - 1).alias("_turn"), F.col("_from").alias("_until"))
+    checks = looks.where((F.col("_from") + 1) % every == 0).select("experiment_id", F.floor((F.col("_from") + 1) / every).alias("check"))
+    last = checks.groupBy("experiment_id").agg(F.max("check").alias("_last"))
+    # Result number i (from 0) is seen by checks floor(i / every) + 1 and later, until the check that sees its successor.
+    spans = looks.join(later, by, "left").join(last, "experiment_id").select(
+        "experiment_id", F.struct((-F.col("objective_score")).alias("down"), "seq", "candidate_id").alias("result"), "_last",
+        (F.floor(F.col("_from") / every) + 1).alias("a"), F.coalesce(F.floor(F.col("_until") / every) + 1, F.col("_last") + 1).alias("b"))
+    levels = F.sequence(F.lit(0), F.ceil(F.log2(F.col("_last") + 1)).cast("int"))
+    nodes = spans.where("a < b").withColumn("level", F.explode(levels)).withColumn("size", F.expr("shiftleft(1L, level)"))
+    nodes = nodes.withColumns({"l": F.ceil(F.col("a") / F.col("size")), "r": F.floor(F.col("b") / F.col("size"))}).where("l < r")
+    ends = F.array_compact(F.array(F.when(F.col("l") % 2 == 1, F.col("l")), F.when(F.col("r") % 2 == 1, F.col("r") - 1)))
+    nodes = nodes.select("experiment_id", "result", "level", F.explode(F.array_distinct(ends)).alias("node"))
+
+    def two_best(rows: DataFrame, *by: str) -> DataFrame:
+        return rows.withColumn("place", F.row_number().over(Window.partitionBy(*by).orderBy("result"))).where("place <= 2")
+
+    above = checks.join(last, "experiment_id").withColumn("level", F.explode(levels)).select(
+        "experiment_id", "check", "level", F.expr("shiftright(check, level)").alias("node"))
+    seen = above.join(two_best(nodes, "experiment_id", "level", "node").drop("place"), ["experiment_id", "level", "node"])
+    best = two_best(seen, "experiment_id", "check").groupBy("experiment_id", "check").agg(
+        F.min(F.when(F.col("place") == 1, F.col("result"))).alias("_1"), F.min(F.when(F.col("place") == 2, F.col("result"))).alias("_2"))
+    bounds = scored.select("experiment_id", "seq", interval(F.col("hyperparameters"), F.col("objective_metric")).alias("_i"))
+    found = best.withColumn("seq", F.col("_1.seq")).join(bounds, ["experiment_id", "seq"]).select(
+        "experiment_id", (F.col("check") * every).alias("looks"), F.col("_1.candidate_id").alias("leader"), (-F.col("_1.down")).alias("leader_score"),
+        (-F.col("_2.down")).alias("runner_up_score"), "_i.lo", "_i.hi")
+    return found.withColumn("trustworthy", F.col("runner_up_score") < F.col("lo"))
+
+
+def checked_claims(claims: DataFrame, results: DataFrame, tolerance: float = 0.00006) -> DataFrame:
+    """``claims`` (experiment_id, candidate, claimed_score, ...) with the recorded score and a ``status``.
+
+    ``replaced`` means that an older result of the candidate agrees. Scores are compared through buckets as wide as
+    the tolerance: the smallest and largest score of a claim's own and its two neighbouring buckets decide.
+    """
+    by = ["experiment_id", "candidate"]
+    known = dedupe_results(results).select("experiment_id", F.col("candidate_id").alias("candidate"), "seq", F.nanvl("objective_score", F.lit(None)).alias("score"))
+    latest = known.groupBy(*by).agg(F.max_by(F.struct("score"), "seq").alias("_latest"))
+    bucket = F.floor(F.col("score") / tolerance)
+    ranges = known.where("score is not null").groupBy(*by, bucket.alias("_bucket")).agg(F.min("score").alias("_low"), F.max("score").alias("_high"))
+    near = claims.where("claimed_score is not null").select(*by, "claimed_score").distinct()
+    near = near.withColumn("_bucket", F.explode(F.transform(F.array(*map(F.lit, (-1, 0, 1))), lambda d: F.floor(F.col("claimed_score") / tolerance) + d)))
+
+    def agrees(recorded: str) -> Column:
+        return F.abs(F.col("claimed_score") - F.col(recorded)) < tolerance
+
+    agreeing = near.join(ranges, [*by, "_bucket"]).where(agrees("_low") | agrees("_high")).select(*by, "claimed_score").distinct().withColumn("_once", F.lit(True))
+    found = claims.join(latest, by, "left").join(agreeing, [*by, "claimed_score"], "left").withColumn("recorded_score", F.col("_latest.score"))
+    status = (F.when(F.col("_latest").isNull(), "unknown_candidate").when(F.col("claimed_score").isNull(), "no_number")
+              .when(agrees("recorded_score"), "current").when(F.col("_once"), "replaced").otherwise("contradicted"))
+    return found.select(*claims.columns, "recorded_score", status.alias("status"))

@@ -82,5 +82,12 @@ def scored_rows(spark: SparkSession, root: str, task: str | None = None, eval_se
     return s.select("run_id", "candidate_id", KEY, "eval_set", "task", "label", "score")
 
 
+def distinct_scores(spark: SparkSession, root: str, table: str, task: str = "classification") -> DataFrame:
+    """Rows of ``table`` that have a score, each (run_id, row_id) pair once: the one with the smallest ``score_id``."""
+    scored = read_table(spark, root, table).where((F.col("task") == task) & F.col("score").isNotNull())
+    first = scored.groupBy("run_id", KEY).agg(F.min_by(F.struct("eval_set", "label", "score"), "score_id").alias("_kept"))
+    return first.select("run_id", KEY, "_kept.*")
+
+
 RUN_SET = ["run_id", "eval_set"]
 RAW = RAW_COLUMNS

@@ -217,3 +217,21 @@ def cycle_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
 def scan_run_artifacts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Results, cycle summaries and scorecards from the files of all experiments, with unreadable files flagged."""
     return scan_artifacts(read_table(spark, data_dir, "run_artifacts"))
+
+
+def experiment_status(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where every experiment stands."""
+    leaders = rs.leaderboard(current_results(spark, data_dir), top=1)
+    return cy.experiment_status(_cycles(spark, data_dir), cycle_streaks(spark, data_dir), leaders, _frozen(spark, data_dir),
+                                read_table(spark, data_dir, "cycle_scorecards"))
+
+
+def validation_erosion(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each experiment's leader stood clear of the runner-up after every five results."""
+    return rs.validation_erosion(_results(spark, data_dir))
+
+
+def verify_journal_claims(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every score in the journals' result tables, checked against the recorded results."""
+    claims = tx.journal_result_rows(tx.split_sections(_docs(spark, data_dir))).withColumnRenamed("score", "claimed_score")
+    return rs.checked_claims(claims, _results(spark, data_dir))

@@ -202,6 +202,82 @@ def grouped_cross_validation(spark: SparkSession, data_dir: str, folds: int = 5)
     return found.withColumns({"mean_auc": F.lit(mean).cast("double"), "std_auc": F.lit(spread).cast("double")})
 
 
+def _aucs(scored: DataFrame, by: list[str]) -> DataFrame:
+    named = scored.select(*by, F.col(LABEL).cast("double").alias("label"), F.col("probability").alias("score"))
+    return me.roc_auc(named, by)
+
+
+def sanity_probes(spark: SparkSession, data_dir: str, folds: int = 5) -> DataFrame:
+    """Three AUCs that tell whether an evaluation is too good to be true. Test rows are never used.
+
+    ``shuffled_target``: the usual model, fitted and scored on labels dealt out at random within each split, finds
+    nothing. ``memorization``: how far an account's earlier labels alone get. ``time_shift``: how well validation rows
+    can be told from train rows, by models that didn't see the row.
+    """
+    seen = labelled_split(spark, data_dir).where(F.col("split") != "test")
+    prep = md.fit_preprocessor(seen, [*SCALED_FEATURES, "account_age_days"], CATEGORICAL_FEATURES)
+    frame = md.with_features(seen, prep).select(KEY, "account_id", "split", LABEL, "features")
+    frame = write_sized(spark, frame.withColumns({"_fold": md.fold_of(F.col(KEY), folds), "_random": F.xxhash64(F.lit(29), KEY)}), "model_frame")
+    from pyspark.ml.feature import VectorSlicer
+
+    usual = [i for i, name in enumerate(prep.output_columns) if name != "num__account_age_days"]
+
+    def shuffled() -> DataFrame:
+        places = ordered_position(frame.select("split", KEY), [KEY], ["split"], "_place")
+        dealt = ordered_position(frame.select("split", LABEL, "_random", KEY), ["_random", KEY], ["split"], "_place").select("split", "_place", LABEL)
+        rows = frame.drop(LABEL, "split").join(places.join(dealt, ["split", "_place"]), KEY)
+        rows = write_sized(spark, VectorSlicer(inputCol="features", outputCol="_usual", indices=usual).transform(rows).select("split", LABEL, F.col("_usual").alias("features")), "model_frame")
+        return md.positive_probability(md.fit_logistic(rows, LABEL, C=1.0).transform(rows.where("split = 'validation'"))).select(
+            F.lit("shuffled_target").alias("probe"), LABEL, "probability")
+
+    def remembered() -> DataFrame:
+        train = frame.where("split = 'train'")
+        usual_rate = train.agg(F.avg(LABEL)).first()[0]
+        rates = train.groupBy("account_id").agg(F.avg(LABEL).alias("_rate"))
+        return frame.where("split = 'validation'").join(rates, "account_id", "left").select(
+            F.lit("memorization").alias("probe"), LABEL, F.coalesce("_rate", F.lit(usual_rate)).alias("probability"))
+
+    def told_apart(fold: int) -> DataFrame:
+        rows = frame.select("_fold", "features", (F.col("split") == "validation").cast("long").alias(LABEL),
+                            F.when(F.col("_fold") == fold, "held").otherwise("train").alias("split"))
+        return md.positive_probability(md.fit_logistic(rows, LABEL, C=1.0).transform(rows.where("split = 'held'"))).select(
+            F.lit("time_shift").alias("probe"), LABEL, "probability")
+
+    probes = md.run_concurrently([shuffled, remembered, *[lambda k=k: told_apart(k) for k in range(folds)]])
+    return _aucs(write_sized(spark, reduce(DataFrame.unionByName, probes), "probes"), ["probe"]).select("probe", "rows", "auc")
+
+
+def feature_ablation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each feature adds to the validation score, for whether an account expands and for how much.
+
+    Both models are fitted again without each single feature; a category goes with all its indicators.
+    """
+    frame, prep = _frame(spark, data_dir)
+    seen, names = frame.where(F.col("split") != "test"), prep.output_columns
+    from pyspark.ml.feature import VectorSlicer
+
+    def score(target: str, dropped: str) -> DataFrame:
+        left = [i for i, name in enumerate(names) if name != f"num__{dropped}" and not name.startswith(f"cat__{dropped}__")]
+        rows = VectorSlicer(inputCol="features", outputCol="_left", indices=left).transform(seen).drop("features").withColumnRenamed("_left", "features")
+        held = F.col("split") == "validation"
+        if target == LABEL:
+            found = md.positive_probability(md.fit_logistic(rows, LABEL, C=1.0).transform(rows.where(held)), name="score")
+        else:
+            rows = rows.where(F.col(REVENUE).isNotNull())
+            found = md.fit_ridge(rows, REVENUE, alpha=2.0).transform(rows.where(held)).withColumnRenamed("prediction", "score")
+        return found.select(F.lit(target).alias("target"), F.lit(dropped).alias("dropped"), F.col(target).cast("double").alias("label"), "score")
+
+    features = ["none", *SCALED_FEATURES, *CATEGORICAL_FEATURES]
+    scored = reduce(DataFrame.unionByName, md.run_concurrently([lambda t=t, d=d: score(t, d) for t in (LABEL, REVENUE) for d in features]))
+    scored, by = write_sized(spark, scored, "ablation_scores"), ["target", "dropped"]
+    frame.unpersist()
+    values = me.roc_auc(scored.where(F.col("target") == LABEL), by).select(*by, F.lit("auc").alias("metric"), F.col("auc").alias("value")).unionByName(
+        me.regression_metrics(scored.where(F.col("target") == REVENUE), by).select(*by, F.lit("r2").alias("metric"), F.col("r2").alias("value")))
+    values = write_sized(spark, values, "ablation")
+    full = values.where("dropped = 'none'").select("target", F.col("value").alias("_full"))
+    return values.join(full, "target").select(*by, "metric", "value", (F.col("_full") - F.col("value")).alias("loss"))
+
+
 def fit_gbt_regressor(spark: SparkSession, data_dir: str, recency: bool = True) -> DataFrame:
     """Boosted trees on the revenue target with optional half-life recency weights on train rows."""
     frame, _ = _frame(spark, data_dir, scale=False)

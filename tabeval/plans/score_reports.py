@@ -7,12 +7,15 @@ measured in one pass.
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tabeval.operators import calibration as cal
 from tabeval.operators import errors as err
 from tabeval.operators import metrics as me
-from tabeval.plans.data import KEY, PROFILED_FEATURES, RUN_SET, SEGMENT_COLUMNS, TIME_COL, clean, raw_snapshots, scored_rows
+from tabeval.plans.data import KEY, PROFILED_FEATURES, RUN_SET, SEGMENT_COLUMNS, TIME_COL, clean, distinct_scores, raw_snapshots, scored_rows
 from tabeval.sources.snapshots import clean_values
 from tabeval.sources.tables import read_table, run_folder, write_sized
 
@@ -86,17 +89,16 @@ def bootstrap_r2(spark: SparkSession, data_dir: str, replicates: int = BOOTSTRAP
 def paired_bootstrap(spark: SparkSession, data_dir: str, replicates: int = BOOTSTRAP_REPLICATES, min_shared: int = 50) -> DataFrame:
     """Paired comparison of runs of one task that share at least ``min_shared`` validation rows: AUC, or R squared for amounts.
 
-    Run pairs are found from per-row run lists; the pair table is one row per
-    (pair, shared row), which is the input the paired resampling needs.
+    Rows that the same runs scored are counted together, so pairs with enough shared rows are known
+    before any two scores are joined.
     """
     v = scored_rows(spark, data_dir, eval_set="validation", tables=("scored_rows", "validation_scores")).select("run_id", KEY, "task", "label", "score")
-    a, b = v.alias("a"), v.alias("b")
-    shared = a.join(b, (F.col("a.row_id") == F.col("b.row_id")) & (F.col("a.task") == F.col("b.task")) & (F.col("a.run_id") < F.col("b.run_id"))).select(
-        F.col("a.run_id").alias("run_a"), F.col("b.run_id").alias("run_b"), F.when(F.col("a.task") == CLS, "auc").otherwise("r2").alias("metric"),
-        F.col("a.row_id").alias(KEY), F.col("a.label").alias("label"), F.col("a.score").alias("score_a"), F.col("b.score").alias("score_b"),
-    )
-    counts = shared.groupBy("run_a", "run_b", "metric").agg(F.count(F.lit(1)).alias("shared_rows")).where(F.col("shared_rows") >= min_shared)
-    pairs = write_sized(spark, shared.join(counts.select("run_a", "run_b"), ["run_a", "run_b"], "left_semi"), "run_pairs")
+    v = write_sized(spark, v, "validation_pairs")
+    kept = write_sized(spark, err.sharing_runs(v, "run_id", KEY, "task", min_shared), "sharing_runs")
+    one = v.join(kept, F.col("run_id") == F.col("run_a")).select("run_a", "run_b", KEY, "label", F.col("score").alias("score_a"),
+                                                                 F.when(F.col("task") == CLS, "auc").otherwise("r2").alias("metric"))
+    pairs = one.join(v.select(F.col("run_id").alias("run_b"), KEY, F.col("score").alias("score_b")), ["run_b", KEY])
+    pairs = write_sized(spark, pairs, "run_pairs")
     auc, r2 = (me.paired_bootstrap(pairs.where(F.col("metric") == m), m, n=replicates, seed=BOOTSTRAP_SEED) for m in ("auc", "r2"))
     return pairs.groupBy("run_a", "run_b", "metric").agg(F.count(F.lit(1)).alias("shared_rows")).join(auc.unionByName(r2), ["run_a", "run_b"], "left").select(
         "run_a", "run_b", "metric", F.col("shared_rows").cast("long"), "mean_diff", "lo", "hi", "share_a_better")
@@ -221,3 +223,34 @@ def score_holdout_with_reasons(spark: SparkSession, data_dir: str) -> DataFrame:
     path = run_folder(spark, "holdout_scores")
     out.write.parquet(path)
     return spark.read.parquet(path)
+
+
+def weak_slices(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Account groups in which a classification run errs most beyond its usual rate."""
+    columns = ("region", "industry", "plan_tier", "segment", *ACCOUNT_FLAGS)
+    accounts = clean_values(raw_snapshots(spark, data_dir)).select(KEY, *columns)
+    return err.weak_slices(distinct_scores(spark, data_dir, "validation_scores").join(accounts, KEY), "run_id", columns)
+
+
+def choose_thresholds(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each run's decision threshold, chosen on validation rows, and how it does on test rows where these may be read."""
+    scored = distinct_scores(spark, data_dir, "scored_rows")
+    chosen = write_sized(spark, cal.best_thresholds(scored.where("eval_set = 'validation'"), ["run_id"]), "thresholds")
+    readable = score_holdout_with_reasons(spark, data_dir).where("status = 'ok'").select("run_id").distinct()
+    test = scored.where("eval_set = 'test'").join(readable, "run_id", "left_semi").join(chosen.where("threshold is not null").select("run_id", "threshold"), "run_id")
+    hit, positive = F.col("score") >= F.col("threshold"), F.col("label") == 1
+    found = test.groupBy("run_id").agg(F.count("*").alias("test_rows"), *[F.coalesce(F.try_divide(F.count_if(hit & positive), F.count_if(of)), F.lit(0.0)).alias(name)
+                                                                         for name, of in (("test_precision", hit), ("test_recall", positive))])
+    return chosen.join(found, "run_id", "left").select("run_id", F.col("rows").alias("validation_rows"), "threshold", F.col("best_f1").alias("validation_f1"),
+                                                       "default_f1", "test_rows", "test_precision", "test_recall")
+
+
+def calibrate_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Calibrated probabilities, each from a curve that didn't see its row; the log tells each run's Brier score before and after."""
+    scored = distinct_scores(spark, data_dir, "validation_scores").select("run_id", KEY, "label", "score")
+    done = write_sized(spark, cal.calibrate(scored, ["run_id"], KEY), "calibrated")
+    brier = [F.avg((F.col(c) - F.col("label")) ** 2).alias(c) for c in ("score", "calibrated")]
+    losses = write_sized(spark, done.groupBy("run_id").agg(*brier), "calibration_losses")
+    for run in losses.orderBy("run_id").toLocalIterator():
+        logging.getLogger(__name__).warning("Brier score of %s: %s before calibration, %s after", *run)
+    return done.select("run_id", KEY, "score", "calibrated")

@@ -371,3 +371,17 @@ def filter_training_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 def select_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every snapshot with the columns a model may use: no labels, and not the incumbent's score."""
     return sp.select_features(raw_snapshots(spark, data_dir), KEY, [LABEL, REVENUE, "health_score"])
+
+
+INDICATORS = {"is_enterprise": ("segment", "==", "enterprise"), "adoption_high": ("feature_adoption_count", ">=", 4),
+              "pro_or_business": ("plan_tier", "in", ("pro", "business"))}
+
+
+def indicator_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """0/1 features from simple business rules; 0 where a value is missing."""
+    return feat.indicator_features(raw_snapshots(spark, data_dir), INDICATORS).select(KEY, *INDICATORS)
+
+
+def account_history_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each snapshot's account history as it was known on that day."""
+    return feat.history_features(clean(spark, data_dir), KEY, "account_id", TIME_COL, "loaded_at", "avg_weekly_active_users", LABEL)

@@ -172,30 +172,7 @@ def as_of_view(df: DataFrame, as_of: dt.datetime | str, time_col: str = "loaded_
     return df.where(F.col(time_col) <= lit).withColumn("as_of", lit)
 
 
-def read_dataset(spark: SparkSession, path: str, fmt: str = "parquet", schema: T.StructType | None = None,
-                 required: tuple[str, ...] = (), time_col: str | None = None, time_format: str | None = None) -> DataFrame:
-    """Read CSV (with header), JSON or Parquet; fail if a required column is absent."""
-    reader = spark.read
-    if schema is not None:
-        reader = reader.schema(schema)
-    if fmt == "csv":
-        df = reader.option("header", True).option("inferSchema", schema is None).csv(path)
-    elif fmt == "json":
-        df = reader.json(path)
-    elif fmt == "parquet":
-        df = reader.parquet(path)
-    else:
-        raise ValueError(f"unknown format {fmt!r}")
-    missing = [c for c in required if c not in df.columns]
-    if missing:
-        raise ValueError(f"missing required columns: {missing}")
-    if time_col is not None and not isinstance(df.schema[time_col].dataType, (T.TimestampType, T.TimestampNTZType)):
-        parsed = F.try_to_timestamp(F.col(time_col), F.lit(time_format)) if time_format else F.col(time_col).try_cast("timestamp_ntz")
-        df = df.withColumn(time_col, parsed.cast("timestamp_ntz"))
-    return df
-
-
 __all__ = [
     "SCHEMAS", "clean_snapshots", "clean_values", "drop_resent_copies", "ingest_snapshots", "freeze_batches",
-    "verify_manifests", "require_verified", "as_of_view", "read_dataset", "schema_hash",
+    "verify_manifests", "require_verified", "as_of_view", "schema_hash",
 ]
