@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tabeval.llm.byte_pairs import Remembered
-from tabeval.llm.linear import fit_logistic, predict
+from tabeval.llm.linear import Traits, fit_sparse, sigmoid
 from tabeval.llm.storage import stored
 
 # Common English insults.
@@ -47,42 +47,42 @@ class ToxicityChain:
     vocabulary: dict[str, int]
     weights: list[np.ndarray]
 
-    def rows(self, texts: pd.Series, known: Remembered) -> np.ndarray:
-        x = np.zeros((len(texts), len(self.vocabulary)), np.float32)
-        for row, text in zip(x, texts):
-            row[list(set(chain.from_iterable(map(known.__getitem__, tokens(text)))))] = 1
-        return x
+    def rows(self, texts: pd.Series, known: Remembered) -> Traits:
+        return Traits.of([set(chain.from_iterable(map(known.__getitem__, tokens(text)))) for text in texts], len(self.vocabulary))
 
     def lookup(self) -> Remembered:
         at = self.vocabulary
         return Remembered(lambda token: tuple(at[f] for f in features(token) if f in at))
 
-    def probabilities(self, x: np.ndarray) -> np.ndarray:
+    def probabilities(self, x: Traits) -> np.ndarray:
         """A column for each category, each computed from the ones before it."""
+        found = []
         for weights in self.weights:
-            x = np.hstack([x, predict(x, weights)[:, None].astype(np.float32)])
-        return x[:, len(self.vocabulary):]
+            found.append(sigmoid(x.times(weights)))
+            x = x.beside(found[-1])
+        return np.column_stack(found)
 
 
-def fit_chain(x: np.ndarray, labels: np.ndarray, folds: np.ndarray) -> list[np.ndarray]:
+def fit_chain(x: Traits, labels: np.ndarray, folds: np.ndarray) -> list[np.ndarray]:
     """One classifier for each column of ``labels``; later ones are trained on out-of-fold probabilities of earlier ones."""
     models = []
     for k, y in enumerate(labels.T):
-        models.append(fit_logistic(x, y))
+        models.append(fit_sparse(x, y))
         if k < labels.shape[1] - 1:
-            apart = np.zeros(len(y), np.float32)
+            apart = np.zeros(len(y))
             for fold in range(FOLDS):
-                apart[folds == fold] = predict(x[folds == fold], fit_logistic(x[folds != fold], y[folds != fold]))
-            x = np.hstack([x, apart[:, None]])
+                held = folds == fold
+                apart[held] = sigmoid(x.where(held).times(fit_sparse(x.where(~held), y[~held])))
+            x = x.beside(apart)
     return models
 
 
 def fit_toxicity(docs: DataFrame, doc_id: str, text: str, labels: DataFrame, label_id: str, toxic: str,
-                 sample_rows: int = 20_000, vocabulary: int = 192, least_documents: int = 4) -> ToxicityChain:
+                 sample_rows: int = 20_000, least_lift: float = 4, least_documents: int = 3) -> ToxicityChain:
     """Train on at most ``sample_rows`` labelled documents, chosen by a hash of their ids.
 
-    The vocabulary holds the features that tell toxic documents apart best, among those that at least
-    ``least_documents`` toxic ones have. Labels that are null or have no document are left out.
+    The vocabulary holds every feature that at least ``least_documents`` toxic documents have and that is at least
+    ``least_lift`` times as frequent in toxic ones as in others. Labels that are null or have no document are left out.
     Without any toxic document the chain finds nothing toxic.
     """
     chosen = (labels.select(F.col(label_id).alias("_id"), F.col(toxic).cast("int").alias("toxic")).where("_id is not null and toxic is not null")
@@ -101,10 +101,9 @@ def fit_toxicity(docs: DataFrame, doc_id: str, text: str, labels: DataFrame, lab
     counts = sample.mapInPandas(count, "feature string, toxic int, n long")
     counts = counts.groupBy("feature").agg(F.sum(F.col("n") * F.col("toxic")).alias("bad"), F.sum(F.col("n") * (1 - F.col("toxic"))).alias("good"))
     n_bad, n = sample.agg(F.count_if(F.col("toxic") > 0), F.count("*")).first()
-    share = F.col("bad") / F.lit(float(max(n_bad, 1)))
-    lift = F.log2(share / ((F.col("good") + 0.5) / F.lit(float(n - n_bad + 1))))
-    best = counts.where(F.col("bad") >= least_documents).orderBy(F.desc(share * lift), "feature").limit(vocabulary)
-    known = {row["feature"]: i for i, row in enumerate(best.collect())}
+    lift = F.col("bad") / F.lit(float(max(n_bad, 1))) / ((F.col("good") + 0.5) / F.lit(float(n - n_bad + 1)))
+    telling = counts.where((F.col("bad") >= least_documents) & (lift >= least_lift)).select("feature")
+    known = {row["feature"]: i for i, row in enumerate(telling.orderBy("feature").collect())}  # the sample bounds this
 
     model = ToxicityChain(known, [])
 
@@ -118,9 +117,7 @@ def fit_toxicity(docs: DataFrame, doc_id: str, text: str, labels: DataFrame, lab
 
     rows = sample.select((F.col("toxic") > 0).cast("int").alias("toxic"), F.pmod(F.xxhash64("_id"), F.lit(FOLDS)).alias("fold"), described("text").alias("d"))
     rows = rows.select("toxic", "fold", "d.*").toPandas()  # the sample bounds this
-    x = np.zeros((len(rows), len(known)), np.float32)
-    for row, hits in zip(x, rows["hits"]):
-        row[hits] = 1
+    x = Traits.of(rows["hits"], len(known))
     toxic_rows, insults = rows["toxic"].to_numpy(float), rows["insult"].to_numpy(float)
     model.weights = fit_chain(x, np.column_stack([toxic_rows * insults, toxic_rows * (1 - insults), toxic_rows]), rows["fold"].to_numpy())
     return model

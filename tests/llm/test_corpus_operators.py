@@ -13,7 +13,7 @@ import pytest
 import xxhash
 from pyspark.sql import functions as F
 
-from tabeval.llm import chat, components, decontaminate, packing, pitman_yor, quality, shards, simhash, storage, token_counts, top_k, toxicity
+from tabeval.llm import chat, components, decontaminate, linear, packing, pitman_yor, quality, shards, simhash, storage, token_counts, top_k, toxicity
 
 # Made-up texts: empty, blank, special and control strings, odd white space, signs outside the basic plane.
 ODD = [None, "", " ", "a", "<|endoftext|>", "x<|endoftext|> y", "two  spaces   and\n\n  lines \n x", "don't we'll 'S", "naïve café 日本語 😀😀",
@@ -201,6 +201,24 @@ def test_held_out_toxic_documents_are_rejected(spark):
     assert all((found[i] >= 0.5) == (len(plain) <= i < 900) for i in found)
 
 
+def test_every_telling_word_counts(spark):
+    # Made up: 400 invented bad words, each in four labelled texts and in one without a label.
+    words = [f"zq{i:03d}" for i in range(400)]
+    docs = [(5 * i + k, f"the cat sat {w} there") for i, w in enumerate(words) for k in range(5)] + [(9000 + i, "the cat sat there and slept") for i in range(1800)]
+    labels = spark.createDataFrame([(i, int(i < 9000)) for i, _ in docs if i >= 9000 or i % 5], "doc_id long, toxic int")
+    docs = spark.createDataFrame(docs, "doc_id long, text string")
+    model = toxicity.fit_toxicity(docs, "doc_id", "text", labels, "doc_id", "toxic")
+    found = docs.where("doc_id % 5 = 0 or doc_id >= 9000").select("doc_id", toxicity.toxicity("text", model)["toxic"].alias("p")).collect()
+    assert {r["doc_id"] for r in found if r["p"] >= 0.5} == {5 * i for i in range(400)}
+
+
+def test_sparse_and_dense_regressions_agree():
+    random = np.random.default_rng(3)
+    x, y = (random.random((300, 12)) < 0.2).astype(float), (random.random(300) < 0.3).astype(float)
+    sparse = linear.fit_sparse(linear.Traits.of([np.flatnonzero(row) for row in x], 12), y)
+    assert np.allclose(sparse, linear.fit_logistic(x, y), atol=1e-4)
+
+
 def test_junk_is_told_from_prose_without_labels(spark):
     random = np.random.default_rng(1)
     words = ["the", "of", "to", "It", "a"] * 6 + ["".join(random.choice(list("aeioulnrst"), 6)) + end for end in ("", "", "", ",", ".") * 20]
