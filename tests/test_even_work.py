@@ -35,6 +35,10 @@ def test_numbers_of_one_feature_are_scaled_in_many_tasks(spark, no_estimates):
     assert largest_share(transforms.standardize(long_rows(spark, F.col("id").cast("double")))) < 0.3
 
 
+def test_categories_of_one_feature_are_encoded_in_many_tasks(spark, no_estimates):
+    assert largest_share(transforms.one_hot(long_rows(spark, (F.col("id") % 5).cast("string")), "id")) < 0.3
+
+
 def test_running_sums_leave_rows_where_they_were_written(spark, no_estimates):
     plan = prefix_sums(spark.range(1000), ["id"], {"s": F.lit(1)})._jdf.queryExecution().executedPlan().toString()
     assert "SortMergeJoin" not in plan
