@@ -31,6 +31,10 @@ def long_rows(spark, value):
     return rows.select("id", "split", F.lit("only").alias("feature"), value.alias("value"))
 
 
+def test_numbers_of_one_feature_are_filled_in_many_tasks(spark, no_estimates):
+    assert largest_share(transforms.impute_median(long_rows(spark, F.nullif(F.col("id") % 50, F.lit(7)).cast("double")))) < 0.3
+
+
 def test_numbers_of_one_feature_are_scaled_in_many_tasks(spark, no_estimates):
     assert largest_share(transforms.standardize(long_rows(spark, F.col("id").cast("double")))) < 0.3
 
