@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tabeval.functions.kernels import prefix_sums
 from tabeval.operators import transforms
+from tabeval.sources.tables import write_sized
 
 
 @pytest.fixture
@@ -31,6 +32,12 @@ def long_rows(spark, value):
     return rows.select("id", "split", F.lit("only").alias("feature"), value.alias("value"))
 
 
+def test_written_tables_of_some_megabytes_are_read_by_several_tasks(spark):
+    large = write_sized(spark, spark.range(800_000, numPartitions=8).select(F.rand(1).alias("x")), "large")
+    small = write_sized(spark, spark.range(800, numPartitions=8).select(F.rand(1).alias("x")), "small")
+    assert large.rdd.getNumPartitions() > 1 == small.rdd.getNumPartitions()
+
+
 def test_numbers_of_one_feature_are_filled_in_many_tasks(spark, no_estimates):
     assert largest_share(transforms.impute_median(long_rows(spark, F.nullif(F.col("id") % 50, F.lit(7)).cast("double")))) < 0.3
 
