@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from tabeval.functions.kernels import prefix_sums
-from tabeval.operators import transforms
+from tabeval.operators import models, transforms
 from tabeval.sources.tables import write_sized
 
 
@@ -53,3 +54,11 @@ def test_categories_of_one_feature_are_encoded_in_many_tasks(spark, no_estimates
 def test_running_sums_leave_rows_where_they_were_written(spark, no_estimates):
     plan = prefix_sums(spark.range(1000), ["id"], {"s": F.lit(1)})._jdf.queryExecution().executedPlan().toString()
     assert "SortMergeJoin" not in plan
+
+
+def test_random_features_approximate_the_kernel_in_one_vector(spark):
+    x = np.random.default_rng(4).normal(size=(20, 2))
+    df = spark.createDataFrame(x.tolist(), "a double, b double")
+    found = np.array([r["features"].toArray() for r in models.random_fourier_features(df, ["a", "b"], n_components=20_000, gamma=0.5).collect()])
+    exact = np.exp(-0.5 * ((x[:, None] - x[None]) ** 2).sum(-1))
+    assert np.abs(found @ found.T - exact).max() < 0.05
