@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from tabeval.functions.kernels import prefix_sums
 from tabeval.operators import models, transforms
 from tabeval.sources.tables import write_sized
+from tabeval.streaming.activity import content_fingerprint
 
 
 @pytest.fixture
@@ -62,3 +63,8 @@ def test_random_features_approximate_the_kernel_in_one_vector(spark):
     found = np.array([r["features"].toArray() for r in models.random_fourier_features(df, ["a", "b"], n_components=20_000, gamma=0.5).collect()])
     exact = np.exp(-0.5 * ((x[:, None] - x[None]) ** 2).sum(-1))
     assert np.abs(found @ found.T - exact).max() < 0.05
+
+
+def test_fingerprints_take_32_bytes(spark):
+    size = spark.range(1).select(F.length(content_fingerprint(["id"]))).first()[0]
+    assert size == 32
