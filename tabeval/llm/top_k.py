@@ -34,23 +34,25 @@ def best_of_block(query: np.ndarray, ids: np.ndarray, vectors: np.ndarray, order
 
     ``order`` lists the rows by each component. The lists are read from the end that adds most, all
     to the same depth, and every row met is scored. A row not met yet can't score more than the
-    components at that depth give together; reading stops once that can't reach the k-th best.
+    components at that depth give together; reading stops once that can't reach the k-th best, or
+    once every row was met.
     """
     rows, used = len(vectors), np.flatnonzero(query)
-    lists = np.where(query[used] > 0, order[::-1, used], order[:, used])
-    met, scores = np.zeros(rows, bool), np.zeros(rows, np.int64)
+    up, met, scores = query[used] > 0, np.zeros(rows, bool), np.zeros(rows, np.int64)
     met[ids == skip] = True
     found, depth, step = np.empty(0, np.int64), 0, max(16, 2 * k)
-    while depth < rows:
+    while depth < rows and not met.all():
         upto = min(rows, depth + step) if len(used) else rows
-        fresh = np.unique(lists[depth:upto]) if len(used) else np.arange(rows)
-        fresh = fresh[~met[fresh]]
+        lists = np.where(up, order[::-1][depth:upto, used], order[depth:upto, used])
+        seen = met.copy()
+        seen[lists if len(used) else slice(None)] = True
+        fresh = np.flatnonzero(seen & ~met)
         met[fresh] = True
         scores[fresh] = vectors[fresh] @ query
         found = np.concatenate([found, fresh])
         found = found[np.lexsort((ids[found], -scores[found]))[:k]]
         depth, step = upto, 2 * step
-        bound = (vectors[lists[depth - 1], used] * query[used]).sum()
+        bound = (vectors[lists[-1], used] * query[used]).sum()
         if len(found) == k and scores[found[-1]] > bound:
             break
     return found, scores[found]

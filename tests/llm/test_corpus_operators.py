@@ -240,3 +240,12 @@ def test_operators_accept_empty_tables(spark, odd):
     assert chat.format_conversations(none.withColumn("r", F.lit("")), "doc_id", "doc_id", "r", "text").count() == 0
     model = toxicity.fit_toxicity(odd, "doc_id", "text", labels, "doc_id", "toxic")
     assert odd.select(toxicity.toxicity("text", model)["toxic"].alias("p")).where("p >= 0.5").count() == 0
+
+
+def test_lists_are_read_no_further_once_every_row_was_met():
+    random = np.random.default_rng(8)
+    vectors, query = random.integers(1, 100, (60, 40)), np.ones(40, np.int64)
+    order = np.argsort(vectors, axis=0, kind="stable")
+    order[:20] = 10**6  # no such row: whoever reads on, fails
+    found, scores = top_k.best_of_block(query, np.arange(60), vectors, order, -1, 10)
+    assert scores.tolist() == sorted(vectors.sum(axis=1), reverse=True)[:10]
