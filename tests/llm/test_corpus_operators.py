@@ -181,6 +181,18 @@ def test_model_probabilities_add_up_and_learn_context(spark):
     assert len(sums) == len(known) + 2 and sums == pytest.approx(1)
 
 
+def test_long_texts_reach_the_model_in_small_batches(spark):
+    def sizes(batches):
+        for batch in batches:
+            yield pd.DataFrame({"size": [batch["text"].str.len().sum()]})
+
+    docs = spark.range(0, 400, 1, 1).select(F.repeat(F.lit("word "), 4000).alias("text"))
+    found = [r["size"] for r in pitman_yor.stored_alone(docs.mapInPandas(sizes, "size long"), "sizes").collect()]
+    assert sum(found) == 400 * 20_000 and max(found) < 3_000_000
+    batches = [pd.DataFrame({"text": ["a" * 1_000_000, None]}) for _ in range(13)]
+    assert [c["text"].str.len().sum() for c in pitman_yor.chunks(iter(batches))] == [6_000_000, 6_000_000, 1_000_000]
+
+
 def test_every_preceding_word_is_a_context(spark):
     # Made-up texts: only the long Greek word before the last one tells which it is.
     texts = [f"{'καλημέρα' if i % 2 else 'καληνύχτα'} {'ουρανός' if i % 2 else 'θάλασσα'}" for i in range(60)]
