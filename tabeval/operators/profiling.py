@@ -229,6 +229,21 @@ def univariate_auc(df: DataFrame, features: Sequence[str], label: str, by: Seque
     return auc.select(*by, "feature", F.col("rows").cast("long"), value.alias("auc"))
 
 
+# Ranks that one task sorts by row, about.
+TASK_RANKS = 500_000
+
+
+def side_by_side(ranks: DataFrame, features: Sequence[str], count: int) -> DataFrame:
+    """One row for each ``_row`` with the ranks ``r`` of its features as columns ``r0``, ``r1`` and so on.
+
+    Arrays are grouped by sorting, so all ranks that a task has lie in its memory. They are dealt over
+    as many tasks as ``count``, their number, asks for before that.
+    """
+    tasks = max(ranks.sparkSession.sparkContext.defaultParallelism, 1 + count // TASK_RANKS) if count > TASK_RANKS else 1
+    return ranks.select("_row", "feature", "r").repartition(tasks, "_row").groupBy("_row").agg(
+        *[F.max(F.when(F.col("feature") == f, F.col("r"))).alias(f"r{i}") for i, f in enumerate(features)])
+
+
 def spearman_matrix(df: DataFrame, features: Sequence[str]) -> DataFrame:
     """Absolute Spearman correlation for every ordered pair, on rows where both are present.
 
@@ -250,7 +265,7 @@ def spearman_matrix(df: DataFrame, features: Sequence[str]) -> DataFrame:
                                            *[F.sum(F.col("n")[i] * F.col("r")[i] * F.col("r")[i]).alias(f"s{i}") for i in range(len(feats))])
     of = {r["feature"]: r for r in squares.collect()}  # a row for each feature
     long = wide.unpivot(["_row"], feats, "feature", "value").where("value is not null").join(ranks.select("feature", "value", "r"), ["feature", "value"])
-    rows = long.groupBy("_row").agg(*[F.max(F.when(F.col("feature") == f, F.col("r"))).alias(f"r{i}") for i, f in enumerate(feats)])
+    rows = side_by_side(long, feats, sum(r[f"n{feats.index(f)}"] for f, r in of.items()))
     pairs = [(i, j) for i in range(len(feats)) for j in range(i + 1, len(feats))]
     products = rows.agg(F.count("*"), *[F.sum(F.col(f"r{i}")[j] * F.col(f"r{j}")[i]).alias(f"p{i}_{j}") for i, j in pairs]).first()
 

@@ -6,7 +6,7 @@ import math
 
 import pandas as pd
 
-from tabeval.operators.profiling import spearman_matrix
+from tabeval.operators.profiling import TASK_RANKS, side_by_side, spearman_matrix
 
 
 def test_spearman_matches_pandas(spark):
@@ -25,3 +25,11 @@ def test_spearman_matches_pandas(spark):
         ranks = pair.rank(method="average")
         want = abs(ranks[a].corr(ranks[b]))
         assert math.isclose(rho, 0.0 if math.isnan(want) else want, abs_tol=1e-9), (a, b, rho, want)
+
+
+def test_more_ranks_are_sorted_by_more_tasks(spark):
+    ranks = spark.range(3000).selectExpr("id % 1000 as _row", "concat('f', id div 1000) as feature", "array(double(id)) as r")
+    rows = side_by_side(ranks, ["f0", "f1", "f2"], 40 * TASK_RANKS)
+    sizes = [len(part) for part in rows.rdd.glom().collect()]
+    assert len(sizes) > 40 and sum(sizes) == 1000 and max(sizes) < 100
+    assert all(r["r1"][0] == r["_row"] + 1000 and r["r2"][0] == r["_row"] + 2000 for r in rows.collect())
