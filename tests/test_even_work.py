@@ -40,6 +40,10 @@ def test_written_tables_of_some_megabytes_are_read_by_several_tasks(spark):
     assert large.rdd.getNumPartitions() > 1 == small.rdd.getNumPartitions()
 
 
+def test_rows_that_take_little_room_in_files_are_read_by_several_tasks(spark):
+    assert largest_share(write_sized(spark, spark.range(2_000_000, numPartitions=1).select(F.lit(1.0).alias("x")), "alike")) < 0.3
+
+
 def test_numbers_of_one_feature_are_filled_in_many_tasks(spark, no_estimates):
     assert largest_share(transforms.impute_median(long_rows(spark, F.nullif(F.col("id") % 50, F.lit(7)).cast("double")))) < 0.3
 
